@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from .. import NS
-from .text import NBSP, WS, WS_CLASS, capitalize, col, strip
+from .text import NBSP, WS, WS_CLASS, capitalize, col, let, strip
 
 SCHEDULE_LABEL = "График:"
 FORMAT_LABEL = "Формат работы:"
@@ -73,14 +73,17 @@ def salary_missing(c: str | Column) -> Column:
 
 def salary_currency(c: str | Column) -> Column:
     """Currency symbol by fixed priority, wherever it stands; '' if none; NULL if missing."""
-    t = salary_text(c)
-    expr = F.lit("")
-    for symbol, words in reversed(CURRENCIES):
-        test = t.contains(symbol)
-        for w in words:
-            test = test | t.contains(w)
-        expr = F.when(test, F.lit(symbol)).otherwise(expr)
-    return F.when(salary_missing(c), F.lit(None).cast("string")).otherwise(expr)
+
+    def pick(t: Column) -> Column:
+        expr = F.lit("")
+        for symbol, words in reversed(CURRENCIES):
+            test = t.contains(symbol)
+            for w in words:
+                test = test | t.contains(w)
+            expr = F.when(test, F.lit(symbol)).otherwise(expr)
+        return expr
+
+    return F.when(salary_missing(c), F.lit(None).cast("string")).otherwise(let(salary_text(c), pick))
 
 
 def _digits(amount: Column) -> Column:
@@ -97,32 +100,34 @@ def salary_parts(c: str | Column) -> Column:
     currency are kept; the numeric bounds drop all white space.
     """
     raw = col(c)
-    t = salary_text(raw)
-    cur = salary_currency(raw)
     p1, p2, p3, p4, p5 = SALARY_PATTERNS
-
-    def grp(p: str, i: int) -> Column:
-        return F.regexp_extract(t, p, i)
+    null_dec = F.lit(None).cast("decimal(18,0)")
 
     def sp(x: Column) -> Column:
         return F.replace(x, F.lit(" "), F.lit(""))
 
-    a1, b1 = grp(p1, 1), grp(p1, 2)
-    b2, a3, a4, s4, a5 = grp(p2, 1), grp(p3, 1), grp(p4, 1), grp(p4, 2), grp(p5, 1)
-    null_dec = F.lit(None).cast("decimal(18,0)")
-
     def out(rng: Column, lo: Column, hi: Column) -> Column:
         return F.struct(rng.alias("salary_range"), lo.alias("salary_min"), hi.alias("salary_max"))
 
-    return (
-        F.when(salary_missing(raw), out(_ns(), null_dec, null_dec))
-        .when(t.rlike(p1), out(F.concat(sp(a1), F.lit("-"), sp(b1), F.lit(" "), cur), _digits(a1), _digits(b1)))
-        .when(t.rlike(p2), out(F.concat(F.lit("до "), sp(b2), F.lit(" "), cur), null_dec, _digits(b2)))
-        .when(t.rlike(p3), out(F.concat(F.lit("от "), sp(a3), F.lit(" "), cur), _digits(a3), null_dec))
-        .when(t.rlike(p4), out(F.concat(sp(a4), F.lit(" "), s4), _digits(a4), _digits(a4)))
-        .when(t.rlike(p5), out(F.concat(sp(a5), F.lit(" "), cur), _digits(a5), _digits(a5)))
-        .otherwise(out(_ns(), null_dec, null_dec))
-    )
+    def amounts(x: Column, cur: Column) -> Column:
+        def grp(p: str, i: int) -> Column:
+            return F.regexp_extract(x, p, i)
+
+        def one(a: Column, text: Column) -> Column:
+            return out(F.concat(sp(a), text), _digits(a), _digits(a))
+
+        return (
+            F.when(x.rlike(p1), let(F.struct(grp(p1, 1).alias("a"), grp(p1, 2).alias("b")), lambda m: out(
+                F.concat(sp(m["a"]), F.lit("-"), sp(m["b"]), F.lit(" "), cur), _digits(m["a"]), _digits(m["b"]))))
+            .when(x.rlike(p2), let(grp(p2, 1), lambda b: out(F.concat(F.lit("до "), sp(b), F.lit(" "), cur), null_dec, _digits(b))))
+            .when(x.rlike(p3), let(grp(p3, 1), lambda a: out(F.concat(F.lit("от "), sp(a), F.lit(" "), cur), _digits(a), null_dec)))
+            .when(x.rlike(p4), let(F.struct(grp(p4, 1).alias("a"), grp(p4, 2).alias("s")), lambda m: one(m["a"], F.concat(F.lit(" "), m["s"]))))
+            .when(x.rlike(p5), let(grp(p5, 1), lambda a: one(a, F.concat(F.lit(" "), cur))))
+            .otherwise(out(F.lit(NS), null_dec, null_dec))
+        )
+
+    parsed = let(F.struct(salary_text(raw).alias("t"), salary_currency(raw).alias("cur")), lambda v: amounts(v["t"], v["cur"]))
+    return F.when(salary_missing(raw), out(_ns(), null_dec, null_dec)).otherwise(parsed)
 
 
 def salary_range(c: str | Column) -> Column:

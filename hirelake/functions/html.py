@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import NBSP, col, strip
+from .text import NBSP, col, let, strip
 
 # Comments, scripts and styles, each possibly unterminated at the end of the page.
 NOISE = (
@@ -55,6 +55,7 @@ def without_noise(html: str | Column) -> Column:
 def _decode_numeric(t: Column) -> Column:
     """Decode '&#NNN;' and '&#xHH;' references through their UTF-32 code point."""
     refs = F.array_distinct(F.regexp_extract_all(t, F.lit(_NUMERIC), 0))
+    refs = F.when(F.size(refs) > 0, refs)
 
     def code_point(ref: Column) -> Column:
         body = F.regexp_extract(ref, _NUMERIC, 1)
@@ -62,27 +63,29 @@ def _decode_numeric(t: Column) -> Column:
         value = F.when(is_hex, F.conv(body.substr(F.lit(2), F.length(body)), 16, 10)).otherwise(body)
         return F.decode(F.unhex(F.lpad(F.conv(value, 10, 16), 8, "0")), "UTF-32")
 
-    return F.when(
-        t.contains("&#"),
-        F.aggregate(refs, t, lambda acc, ref: F.replace(acc, ref, F.coalesce(code_point(ref), ref))),
-    ).otherwise(t)
+    decoded = F.aggregate(refs, t, lambda acc, ref: F.replace(acc, ref, F.coalesce(code_point(ref), ref)))
+    return F.coalesce(decoded, t)
 
 
 def decode_entities(c: str | Column) -> Column:
     t = col(c)
     for ref, char in ENTITIES[:-1]:
         t = F.replace(t, F.lit(ref), F.lit(char))
-    t = _decode_numeric(t)
+    t = let(t, _decode_numeric)
     return F.replace(t, F.lit("&amp;"), F.lit("&"))
 
 
+def _decoded(t: Column) -> Column:
+    return let(t, lambda x: F.when(x.contains("&"), decode_entities(x)).otherwise(x))
+
+
 def rendered_text(fragment: str | Column) -> Column:
     """Visible text of an HTML fragment, one line per block, each line stripped."""
     t = F.regexp_replace(col(fragment), r"[ \t\n\r\f]+", " ")
     t = F.regexp_replace(t, rf"(?i)</?(?:{BLOCK_TAGS})\b[^>]*>", "\n")
     t = F.regexp_replace(t, r"<[/!?a-zA-Z][^>]*>", "")
     t = F.regexp_replace(t, r"[ \t\r\f]+", " ")
-    t = F.translate(decode_entities(t), NBSP, " ")
+    t = F.translate(_decoded(t), NBSP, " ")
     lines = F.filter(F.transform(F.split(t, "\n"), lambda x: strip(x)), lambda x: x != F.lit(""))
     return F.array_join(lines, "\n")
 
@@ -91,7 +94,7 @@ def inline_text(fragment: str | Column) -> Column:
     """Visible text of an inline fragment (a tag or a link), on one line."""
     t = F.regexp_replace(col(fragment), r"<[/!?a-zA-Z][^>]*>", "")
     t = F.regexp_replace(t, r"[ \t\n\r\f]+", " ")
-    return strip(F.translate(decode_entities(t), NBSP, " "))
+    return strip(F.translate(_decoded(t), NBSP, " "))
 
 
 # ---------------------------------------------------------------- selectors
@@ -122,10 +125,9 @@ def element_inner(doc: str | Column, tag: str, opening: str, nests: bool) -> Col
     '' when there is no such element.
     """
     doc = col(doc)
+    lazy = F.regexp_extract(doc, rf"(?s){opening}(.*?)</(?i:{tag})\s*>", 1)
     if not nests:
-        return F.regexp_extract(doc, rf"(?s){opening}(.*?)</(?i:{tag})\s*>", 1)
-    rest = F.regexp_extract(doc, rf"(?s){opening}(.*)", 1)
-    pieces = F.split(rest, rf"(?=</?(?i:{tag})\b)")
+        return lazy
     start = F.struct(F.lit(1).alias("d"), F.lit(0).alias("i"), F.lit(0).alias("stop"))
 
     def step(acc: Column, piece: Column) -> Column:
@@ -136,9 +138,18 @@ def element_inner(doc: str | Column, tag: str, opening: str, nests: bool) -> Col
         stop = F.when(acc["stop"] > 0, acc["stop"]).when(closing & (d == 0), i).otherwise(F.lit(0))
         return F.struct(d.alias("d"), i.alias("i"), stop.alias("stop"))
 
-    stop = F.aggregate(pieces, start, step, lambda acc: acc["stop"])
-    keep = F.when(stop > 0, stop - 1).otherwise(F.size(pieces))
-    return F.array_join(F.slice(pieces, 1, keep), "")
+    def balanced(pieces: Column) -> Column:
+        stop = F.aggregate(pieces, start, step, lambda acc: acc["stop"])
+        keep = F.when(stop > 0, stop - 1).otherwise(F.size(pieces))
+        return F.array_join(F.slice(pieces, 1, keep), "")
+
+    def choose(short: Column) -> Column:
+        # The shortest match is right unless it holds another opening tag of the same name.
+        rest = F.regexp_extract(doc, rf"(?s){opening}(.*)", 1)
+        nested = let(F.split(rest, rf"(?=</?(?i:{tag})\b)"), balanced)
+        return F.when(short.rlike(rf"<(?i:{tag})\b"), nested).otherwise(short)
+
+    return let(lazy, choose)
 
 
 def all_elements_inner(doc: str | Column, opening_any_tag: str) -> Column:

@@ -23,6 +23,15 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``body`` on ``value`` bound once, like a SQL LET.
+
+    Writing an expression several times inside another copies its whole tree;
+    binding it to a lambda variable keeps one copy, so planning stays fast.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def strip(c: str | Column) -> Column:
     """Remove leading and trailing white space (Python's str.strip())."""
     return F.btrim(col(c), F.lit(WS))
@@ -39,8 +48,7 @@ def clean_text(c: str | Column) -> Column:
 
 def capitalize(c: str | Column) -> Column:
     """First character upper case, all others lower case (Python's str.capitalize())."""
-    c = col(c)
-    return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(c.substr(F.lit(2), F.length(c))))
+    return let(col(c), lambda x: F.concat(F.upper(F.substring(x, 1, 1)), F.lower(x.substr(F.lit(2), F.length(x)))))
 
 
 def is_blank(c: str | Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import html as H
 from ..functions.urls import canonical_url, form_encode
+from ..sources.tables import spread
 
 RESULT_LINK = H.attr_equals("a", "data-qa", "serp-item__title")
 
@@ -53,7 +54,7 @@ def page_facts(search_pages: DataFrame) -> DataFrame:
     """
     clean = H.without_noise(F.col("html"))
     tags = F.filter(H.opening_tags(clean, "a"), lambda t: t.rlike(RESULT_LINK))
-    facts = search_pages.select(
+    facts = spread(search_pages).select(
         "crawl_id", "keyword", "page_number", "status", "fetched_at",
         F.when((F.col("status") == "ok") & F.col("html").isNotNull(), F.transform(tags, _anchor_struct))
         .alias("anchors"),

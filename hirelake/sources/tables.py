@@ -48,6 +48,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_declared(spark, table_path(folder, name), TABLES[name])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores before per-row heavy work, only when it has too few partitions.
+
+    A small table stored as one row group scans as one task; a large one
+    already has many splits and is left as it is, so no shuffle is added at scale.
+    Streaming frames are left alone.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 # ---------------------------------------------------------------- posting store
 
 _VERSION = re.compile(r"^v(\d{8})$")
