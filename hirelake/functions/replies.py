@@ -25,6 +25,11 @@ def kind(v: Column) -> Column:
     return F.upper(F.regexp_extract(F.schema_of_variant(v), r"^([A-Za-z_]+)", 1))
 
 
+def is_null_value(v: Column) -> Column:
+    """TRUE for a missing value or a JSON null."""
+    return v.isNull() | F.is_variant_null(v)
+
+
 def as_variant(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
@@ -64,7 +69,7 @@ def summary_object(reply: str | Column) -> Column:
 
 def _items_of_array(arr: Column) -> Column:
     items = F.try_variant_get(arr, "$", "array<variant>")
-    texts = F.transform(items, lambda x: F.when(kind(x) != "NULL", strip(variant_text(x))))
+    texts = F.transform(items, lambda x: F.when(~is_null_value(x), strip(variant_text(x))))
     return F.filter(texts, lambda x: x.isNotNull() & (x != F.lit("")))
 
 
@@ -95,7 +100,7 @@ def summary_list(v: Column) -> Column:
         .otherwise(F.array(single))
     )
     return (
-        F.when(v.isNull() | (k == "NULL"), empty)
+        F.when(is_null_value(v), empty)
         .when(k == "ARRAY", _items_of_array(v))
         .when(k == "STRING", as_string)
         .otherwise(F.array(strip(F.to_json(v))))
@@ -105,7 +110,7 @@ def summary_list(v: Column) -> Column:
 def about_company(obj: Column) -> Column:
     """The company line: a string stripped, other values as JSON text, NS when missing or null."""
     v = as_variant(obj, "$.about_company")
-    return F.when(v.isNull() | (kind(v) == "NULL"), F.lit(NS)).otherwise(strip(variant_text(v)))
+    return F.when(is_null_value(v), F.lit(NS)).otherwise(strip(variant_text(v)))
 
 
 def or_ns(items: Column) -> Column:
