@@ -19,6 +19,7 @@ import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import enrich, render, state
 from ..session import RunParams
@@ -66,25 +67,33 @@ def publish(postings: DataFrame, params: RunParams, outbox_root: str) -> DataFra
 
 def daily_digest(postings: DataFrame, attempts: DataFrame, receipts: DataFrame, roles: list[str],
                  params: RunParams, run_dir: str, store_root: str, outbox_root: str) -> DigestResult:
+    """Run the five steps; the store is written twice: once before publishing, once purged.
+
+    Counts come from the small tables each step writes (verdicts, summaries,
+    outbox) and one aggregate over the summarised state.
+    """
     spark: SparkSession = postings.sparkSession
-    counts: dict[str, int] = {}
     resolved = _materialise(enrich.resolve_attempts(attempts), f"{run_dir}/resolved_attempts")
 
-    s1 = _materialise(state.mark_sent(postings, receipts), f"{run_dir}/state_after_receipts")
-    counts["to_judge"] = state.pending_relevance(s1, params.as_of).count()
-    s2 = _materialise(judge(s1, resolved, roles, params, run_dir), f"{run_dir}/state_after_verdicts")
-    counts["to_summarise"] = state.pending_summary(s2, params.as_of).count()
-    s3 = _materialise(summarise(s2, resolved, params, run_dir), f"{run_dir}/state_after_summaries")
-    outbox = publish(s3, params, outbox_root)
-    counts["to_publish"] = outbox.count()
-
-    before = s3.count()
-    kept_relevant = state.purge_irrelevant(s3)
-    counts["purged_irrelevant"] = before - kept_relevant.count()
-    final = state.purge_stale(kept_relevant, params.as_of)
-    path = write_state(final, store_root)
+    with_receipts = state.mark_sent(postings, receipts)
+    judged = judge(with_receipts, resolved, roles, params, run_dir)
+    summarised = _materialise(summarise(judged, resolved, params, run_dir), f"{run_dir}/state_before_publish")
+    outbox = publish(summarised, params, outbox_root)
+
+    relevant = state.keeps_relevant()
+    tally = summarised.agg(
+        F.count_if(~relevant).alias("irrelevant"),
+        F.count_if(relevant & ~state.keeps_fresh(params.as_of)).alias("stale"),
+    ).first()
+    counts = {
+        "to_judge": spark.read.parquet(f"{run_dir}/relevance_verdicts").count(),
+        "to_summarise": spark.read.parquet(f"{run_dir}/summaries").count(),
+        "to_publish": outbox.count(),
+        "purged_irrelevant": int(tally["irrelevant"]),
+        "purged_stale": int(tally["stale"]),
+    }
+    path = write_state(state.purge_store(summarised, params.as_of), store_root)
     out = read_state(spark, path)
-    counts["purged_stale"] = before - counts["purged_irrelevant"] - out.count()
     files.write_text(spark, f"{path}/_counts.json", json.dumps(counts))
     return DigestResult(out, path, outbox, counts)
 
