@@ -32,6 +32,23 @@ def let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+_MEMO: dict[tuple, object] = {}
+
+
+def memo(key: tuple, build):
+    """Build a large expression once per Spark context and reuse it.
+
+    Expressions are immutable descriptions, so sharing one between DataFrames is
+    safe; rebuilding big ones costs thousands of calls into the JVM.
+    """
+    from pyspark import SparkContext
+
+    full = (id(SparkContext._active_spark_context),) + key
+    if full not in _MEMO:
+        _MEMO[full] = build()
+    return _MEMO[full]
+
+
 def strip(c: str | Column) -> Column:
     """Remove leading and trailing white space (Python's str.strip())."""
     return F.btrim(col(c), F.lit(WS))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import NS
 from ..functions import replies as R
-from ..functions.text import strip
+from ..functions.text import memo, strip
 from . import state
 
 RETRYABLE = ["rate_limited", "network_error"]
@@ -208,16 +208,20 @@ def relevance_verdicts(pending: DataFrame, replies: DataFrame) -> DataFrame:
 def parse_summaries(pending: DataFrame, replies: DataFrame) -> DataFrame:
     """Company line and two lists per pending posting; the all-NS summary when unusable."""
     joined = pending.select("id").join(replies, "id", "left")
-    obj = R.summary_object(F.col("reply"))
+    parsed = joined.select("id", R.summary_object(F.col("reply")).alias("_obj"))
+    return parsed.select("id", *memo(("summary",), _summary_columns))
+
+
+def _summary_columns() -> list[Column]:
+    obj = F.col("_obj")
     ok = obj.isNotNull()
     ns_list = F.array(F.lit(NS))
-    return joined.select(
-        "id",
+    return [
         F.when(ok, R.about_company(obj)).otherwise(F.lit(NS)).alias("about_company"),
         F.when(ok, R.or_ns(R.summary_list(R.as_variant(obj, "$.responsibilities")))).otherwise(ns_list).alias("responsibilities"),
         F.when(ok, R.or_ns(R.summary_list(R.as_variant(obj, "$.requirements")))).otherwise(ns_list).alias("requirements"),
         ok.alias("parse_ok"),
-    )
+    ]
 
 
 def summary_lists(attempts: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import html as H
+from ..functions.text import memo
 from ..functions.urls import canonical_url, form_encode
 from ..sources.tables import spread
 
@@ -45,6 +46,12 @@ def _anchor_struct(tag: Column) -> Column:
     return F.struct(href.alias("href"))
 
 
+def _anchors() -> Column:
+    clean = H.without_noise(F.col("html"))
+    tags = F.filter(H.opening_tags(clean, "a"), lambda t: t.rlike(RESULT_LINK))
+    return F.when((F.col("status") == "ok") & F.col("html").isNotNull(), F.transform(tags, _anchor_struct))
+
+
 def page_facts(search_pages: DataFrame) -> DataFrame:
     """One row per captured search page with its result anchors parsed.
 
@@ -52,12 +59,8 @@ def page_facts(search_pages: DataFrame) -> DataFrame:
     document order with its decoded href (NULL when absent); ``n_anchors`` and
     ``n_links`` count anchors and anchors with a non-empty href.
     """
-    clean = H.without_noise(F.col("html"))
-    tags = F.filter(H.opening_tags(clean, "a"), lambda t: t.rlike(RESULT_LINK))
     facts = spread(search_pages).select(
-        "crawl_id", "keyword", "page_number", "status", "fetched_at",
-        F.when((F.col("status") == "ok") & F.col("html").isNotNull(), F.transform(tags, _anchor_struct))
-        .alias("anchors"),
+        "crawl_id", "keyword", "page_number", "status", "fetched_at", memo(("anchors",), _anchors).alias("anchors")
     )
     n_links = F.size(F.filter(F.col("anchors"), lambda a: F.coalesce(a["href"] != F.lit(""), F.lit(False))))
     return facts.select(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import NS
-from ..functions.text import clean_text, col, strip
+from ..functions.text import clean_text, col, memo, strip
 
 # The characters MarkdownV2 reserves; each gets a backslash before it.
 RESERVED = "_*[]()~`>#+-=|{}.!"
@@ -48,6 +48,10 @@ def salary_shown(salary_range: Column, salary: Column) -> Column:
 
 def render_text(link_text: str = LINK_TEXT) -> Column:
     """The message text of one ready posting, every line ended by a newline."""
+    return memo(("message", link_text), lambda: _render_text(link_text))
+
+
+def _render_text(link_text: str) -> Column:
     date = F.coalesce(F.date_format("published_at", "dd.MM.yyyy"), F.lit(NS))
     lines = [
         F.concat(F.lit("🌐 Город: "), _field("location")),
