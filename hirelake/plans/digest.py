@@ -77,7 +77,7 @@ def daily_digest(postings: DataFrame, attempts: DataFrame, receipts: DataFrame,
 
     with_receipts = state.mark_sent(postings, receipts)
     judged = judge(with_receipts, resolved, roles, params, run_dir)
-    summarised = _materialise(summarise(judged, resolved, params, run_dir), f"{run_dir}/state_before_publish")
+    summarised = read_state(spark, write_state(summarise(judged, resolved, params, run_dir), f"{run_dir}/before_publish"))
     outbox = publish(summarised, params, outbox_root)
 
     relevant = state.keeps_relevant()

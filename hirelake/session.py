@@ -26,7 +26,6 @@ def build_session(master: str = "local[*]", app_name: str = "hirelake",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
     for k, v in (extra or {}).items():
         builder = builder.config(k, v)

@@ -31,16 +31,16 @@ def _comparable(schema: T.StructType) -> list[tuple[str, str]]:
 
 
 def check_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Fail unless the files' own schema has exactly the declared columns and types."""
+    """Fail unless the files' own schema (partition columns included) has exactly the declared columns and types."""
     found = spark.read.parquet(path).schema
-    if _comparable(found) != _comparable(schema):
+    if sorted(_comparable(found)) != sorted(_comparable(schema)):
         raise SchemaMismatch(f"{path}: expected {schema.simpleString()}, found {found.simpleString()}")
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet with a declared schema after checking the files match it."""
     check_schema(spark, path, schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -115,13 +115,21 @@ def write_state(df: DataFrame, root: str, version: int | None = None) -> str:
 
     The folder counts only once Spark commits it (``_SUCCESS``), so a reader
     never sees a half-written state.  With ``version`` the folder is fixed, which
-    makes a replayed micro-batch find its own earlier output.
+    makes a replayed micro-batch find its own earlier output.  States are
+    partitioned by ``published_at``, so the day's selections read only the
+    day's files.
     """
     spark = df.sparkSession
     path = f"{root.rstrip('/')}/v{version:08d}" if version is not None else next_version_path(spark, root)
-    df.select(*[f.name for f in POSTINGS.fields]).write.mode("overwrite").parquet(path)
+    (
+        df.select(*POSTINGS.names).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        .partitionBy(STATE_PARTITION).parquet(path)
+    )
     return path
 
 
+STATE_PARTITION = "published_at"
+
+
 def read_state(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(POSTINGS).parquet(path)
+    return spark.read.schema(POSTINGS).parquet(path).select(*POSTINGS.names)
