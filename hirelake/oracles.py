@@ -104,6 +104,18 @@ SELECT DISTINCT id, rule FROM (
 )
 """
 
+SKILL_DEMAND_SQL = """
+SELECT skill, count(*)::BIGINT AS postings,
+       count(*) FILTER (WHERE is_relevant IS TRUE)::BIGINT AS relevant,
+       count(*) FILTER (WHERE sent_to_telegram IS TRUE)::BIGINT AS sent
+FROM (
+  SELECT DISTINCT id, is_relevant, sent_to_telegram, unnest(string_split(skills, ', ')) AS skill
+  FROM postings WHERE skills IS NOT NULL AND skills <> 'Не указано'
+)
+WHERE skill <> ''
+GROUP BY skill
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "canonical_urls": CANONICAL_URLS_SQL,
     "posting_ids": POSTING_IDS_SQL,
@@ -118,4 +130,5 @@ ORACLE_SQL: dict[str, str] = {
     "salary_currencies": SALARY_CURRENCIES_SQL,
     "escape_markdown": ESCAPE_MARKDOWN_SQL,
     "check_store": CHECK_STORE_SQL,
+    "skill_demand": SKILL_DEMAND_SQL,
 }

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import enrich, links, metrics, normalize, pages, render, state
+from ..operators import enrich, links, market, metrics, normalize, pages, render, state
 from ..operators.inference import RoleMatchModel, batch_inference, stamp_attempts
 from ..functions import fields as FL
 from ..functions.dates import publication_date
@@ -231,6 +231,14 @@ def check_store(spark: SparkSession, d: str) -> DataFrame:
     return state.check_store(_t(spark, d, "postings"))
 
 
+def skill_demand(spark: SparkSession, d: str) -> DataFrame:
+    return market.skill_demand(_t(spark, d, "postings"))
+
+
+def salary_by_city(spark: SparkSession, d: str) -> DataFrame:
+    return market.salary_by_city(_t(spark, d, "postings"))
+
+
 # ---------------------------------------------------------------- enrichment
 
 
