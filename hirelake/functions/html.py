@@ -90,11 +90,6 @@ def rendered_text(fragment: str | Column) -> Column:
     return F.array_join(lines, "\n")
 
 
-def inline_text(fragment: str | Column) -> Column:
-    """Visible text of an inline fragment (a tag or a link), on one line."""
-    t = F.regexp_replace(col(fragment), r"<[/!?a-zA-Z][^>]*>", "")
-    t = F.regexp_replace(t, r"[ \t\n\r\f]+", " ")
-    return strip(F.translate(_decoded(t), NBSP, " "))
 
 
 # ---------------------------------------------------------------- selectors

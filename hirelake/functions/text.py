@@ -54,8 +54,6 @@ def strip(c: str | Column) -> Column:
     return F.btrim(col(c), F.lit(WS))
 
 
-def strip_chars(c: str | Column, chars: str) -> Column:
-    return F.btrim(col(c), F.lit(chars))
 
 
 def clean_text(c: str | Column) -> Column:
@@ -67,7 +65,3 @@ def capitalize(c: str | Column) -> Column:
     """First character upper case, all others lower case (Python's str.capitalize())."""
     return let(col(c), lambda x: F.concat(F.upper(F.substring(x, 1, 1)), F.lower(x.substr(F.lit(2), F.length(x)))))
 
-
-def is_blank(c: str | Column) -> Column:
-    """TRUE for NULL, '' or only white space."""
-    return F.coalesce(strip(c) == F.lit(""), F.lit(True))

@@ -25,7 +25,6 @@ from ..operators import enrich, links, state
 from ..plans import digest
 from ..plans.ingest import candidate_postings
 from ..session import RunParams
-from ..sources import files
 from ..sources.schemas import DELIVERY_RECEIPTS, DETAIL_PAGES, MODEL_ATTEMPTS, SEARCH_PAGES
 from ..sources.tables import read_state, store_versions, write_state
 
@@ -253,6 +252,3 @@ def incremental_run(spark: SparkSession, folder: str, search_pages: DataFrame, p
     run_to_end(pages.writeStream.foreachBatch(apply), f"{out_dir}/checkpoint")
     return newest_state(spark, store_root, postings)
 
-
-def exists(spark: SparkSession, path: str) -> bool:
-    return files.exists(spark, path)
