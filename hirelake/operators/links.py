@@ -157,7 +157,7 @@ def new_detail_pages(search_pages: DataFrame, detail_pages: DataFrame, postings:
     semi join runs before any field is extracted, so known postings cost nothing.
     """
     new = new_links(search_pages, postings).select(F.col("url").alias("canonical_url")).distinct()
-    pages = detail_pages.withColumn("canonical_url", canonical_url("url"))
+    pages = spread(detail_pages).withColumn("canonical_url", canonical_url("url"))
     return pages.join(new, "canonical_url", "left_semi").select(
         "crawl_id", "url", "status", "html", "fetched_at", "canonical_url"
     )
