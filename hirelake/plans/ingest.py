@@ -14,6 +14,7 @@ import datetime as dt
 import json
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,11 +31,13 @@ class IngestResult:
     rejected_path: str
 
 
-def candidate_postings(search_pages: DataFrame, detail_pages: DataFrame, postings: DataFrame,
-                       city_forms: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(assembled rows of usable pages of new URLs, rejected pages with their reason)."""
-    candidates = links.new_detail_pages(search_pages, detail_pages, postings)
-    classified = pages.classify_pages(candidates)
+def classified_candidates(search_pages: DataFrame, detail_pages: DataFrame, postings: DataFrame) -> DataFrame:
+    """Posting pages of new URLs with their noise-free HTML and rejection reason (NULL when usable)."""
+    return pages.classify_pages(links.new_detail_pages(search_pages, detail_pages, postings))
+
+
+def split_candidates(classified: DataFrame, city_forms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(assembled rows of the usable pages, rejected pages with their reason)."""
     rejected = classified.where(F.col("reason").isNotNull()).select(
         "crawl_id", "url", "status", "fetched_at", "canonical_url", "reason"
     )
@@ -43,13 +46,29 @@ def candidate_postings(search_pages: DataFrame, detail_pages: DataFrame, posting
     return assembled, rejected
 
 
+def candidate_postings(search_pages: DataFrame, detail_pages: DataFrame, postings: DataFrame,
+                       city_forms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(assembled rows of usable pages of new URLs, rejected pages with their reason)."""
+    return split_candidates(classified_candidates(search_pages, detail_pages, postings), city_forms)
+
+
 def ingest(search_pages: DataFrame, detail_pages: DataFrame, postings: DataFrame, city_forms: DataFrame,
            run_ts: dt.datetime, store_root: str, quarantine_path: str) -> IngestResult:
-    """Insert the postings of new URLs into the store and write its next state."""
+    """Insert the postings of new URLs into the store and write its next state.
+
+    The classified candidates (noise-free HTML, without the raw page) are
+    persisted while the rejects and then the store are written, so the link
+    joins and the page cleaning run once.  Only pages of new URLs are kept.
+    """
     spark = postings.sparkSession
-    assembled, rejected = candidate_postings(search_pages, detail_pages, postings, city_forms)
-    rejected.write.mode("overwrite").parquet(quarantine_path)
-    path = write_state(state.insert_new(postings, assembled, run_ts), store_root)
+    classified = classified_candidates(search_pages, detail_pages, postings).drop("html")
+    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        assembled, rejected = split_candidates(classified, city_forms)
+        rejected.write.mode("overwrite").parquet(quarantine_path)
+        path = write_state(state.insert_new(postings, assembled, run_ts), store_root)
+    finally:
+        classified.unpersist()
     out = read_state(spark, path)
     inserted = out.count() - postings.count()
     files.write_text(spark, f"{path}/_counts.json", json.dumps({"inserted": inserted}))
