@@ -30,11 +30,3 @@ def crawl_health(search_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
         F.max("fetched_at").alias("last_at"),
     )
 
-
-def stage_counts(counts: dict[str, DataFrame]) -> DataFrame:
-    """One row per stage from one-row, one-column count frames, all computed by Spark."""
-    frames = [df.select(F.lit(stage).alias("stage"), F.col(df.columns[0]).cast("bigint").alias("rows")) for stage, df in counts.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out

@@ -29,6 +29,7 @@ class IngestResult:
     state_path: str
     inserted: int
     rejected_path: str
+    counts: dict[str, int]  # found, new, parsed, saved and bad_dates
 
 
 def classified_candidates(search_pages: DataFrame, detail_pages: DataFrame, postings: DataFrame) -> DataFrame:
@@ -67,9 +68,18 @@ def ingest(search_pages: DataFrame, detail_pages: DataFrame, postings: DataFrame
         assembled, rejected = split_candidates(classified, city_forms)
         rejected.write.mode("overwrite").parquet(quarantine_path)
         path = write_state(state.insert_new(postings, assembled, run_ts), store_root)
+        parsed = classified.where(F.col("reason").isNull()).select("canonical_url").distinct().count()
     finally:
         classified.unpersist()
     out = read_state(spark, path)
-    inserted = out.count() - postings.count()
-    files.write_text(spark, f"{path}/_counts.json", json.dumps({"inserted": inserted}))
-    return IngestResult(out, path, inserted, quarantine_path)
+    added = out.join(postings.select("id"), "id", "left_anti")
+    tally = added.agg(F.count("*").alias("saved"), F.count_if(F.col("published_at").isNull()).alias("bad_dates")).first()
+    counts = {
+        "found": links.distinct_links(search_pages).select("url").distinct().count(),
+        "new": links.new_links(search_pages, postings).select("url").distinct().count(),
+        "parsed": parsed,
+        "saved": int(tally["saved"]),
+        "bad_dates": int(tally["bad_dates"]),
+    }
+    files.write_text(spark, f"{path}/_counts.json", json.dumps(counts))
+    return IngestResult(out, path, counts["saved"], quarantine_path, counts)

@@ -384,29 +384,24 @@ def summarize_pending(spark: SparkSession, d: str) -> DataFrame:
 
 
 def run_funnel(spark: SparkSession, d: str) -> DataFrame:
-    """Row counts of one ingest-and-digest run, stage by stage, all computed by Spark."""
+    """Row counts of one ingest-and-digest run, stage by stage.
+
+    Every count is taken by Spark from the run's own tables (the cached
+    candidates, the written store, the verdict, summary and outbox tables).
+    """
     params = run_params(spark)
     root = scratch_path(spark, "run_funnel")
-    search, detail, postings = _t(spark, d, "search_pages"), _t(spark, d, "detail_pages"), _t(spark, d, "postings")
-    found = links.distinct_links(search).select("url").distinct()
-    new = links.new_links(search, postings).select("url").distinct()
-    candidates = pages.classify_pages(links.new_detail_pages(search, detail, postings))
-    parsed = candidates.where(F.col("reason").isNull()).select("canonical_url").distinct()
-    ing = _ingest.ingest(search, detail, postings, _t(spark, d, "city_forms"), params.run_ts, f"{root}/store", f"{root}/quarantine")
-    added = ing.state.join(postings.select("id"), "id", "left_anti")
+    postings = _t(spark, d, "postings")
+    known = postings.count()
+    ing = _ingest.ingest(
+        _t(spark, d, "search_pages"), _t(spark, d, "detail_pages"), postings, _t(spark, d, "city_forms"),
+        params.run_ts, f"{root}/store", f"{root}/quarantine",
+    )
     dig = _digest_on(spark, d, ing.state, f"{root}/digest")
-    one = spark.range(1)
-    counts = {
-        "known": postings.agg(F.count("*")),
-        "found": found.agg(F.count("*")),
-        "new": new.agg(F.count("*")),
-        "parsed": parsed.agg(F.count("*")),
-        "saved": added.agg(F.count("*")),
-        "bad_dates": added.agg(F.count_if(F.col("published_at").isNull())),
-    }
-    for stage in ["to_judge", "to_summarise", "to_publish", "purged_irrelevant", "purged_stale"]:
-        counts[stage] = one.select(F.lit(dig.counts[stage]).alias("n"))
-    return metrics.stage_counts(counts)
+    counts = {"known": known, **ing.counts, **dig.counts}
+    order = ["known", "found", "new", "parsed", "saved", "bad_dates", "to_judge", "to_summarise", "to_publish",
+             "purged_irrelevant", "purged_stale"]
+    return spark.createDataFrame([(stage, counts[stage]) for stage in order], "stage string, rows bigint")
 
 
 # ---------------------------------------------------------------- streams
