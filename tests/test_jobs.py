@@ -98,3 +98,16 @@ def test_stream_ingest_matches_batch_ingest(spark, sf001, tmp_dir):
     cols = ["id", "url", "title", "company", "location", "salary_range", "skills", "published_at"]
     assert rows(got, cols) == rows(batch, cols)
     assert got.where(F.col("processed_at") > dt.datetime(2026, 1, 1)).count() == got.count()
+
+
+def test_incremental_run_restarts_without_change(spark, sf001, tmp_dir):
+    t = {n: read_table(spark, sf001, n) for n in
+         ["search_pages", "postings", "model_attempts", "delivery_receipts", "city_forms", "target_roles"]}
+    roles = enrich.role_list(t["target_roles"])
+    args = (spark, sf001, t["search_pages"], t["postings"], t["model_attempts"], t["delivery_receipts"],
+            t["city_forms"], roles, DEMO_RUN, f"{tmp_dir}/inc")
+    first = rows(streams.incremental_run(*args))
+    again = streams.incremental_run(*args)
+    assert rows(again) == first
+    assert again.select("url").distinct().count() == again.count()
+    assert again.where(~F.col("is_relevant").eqNullSafe(True)).count() == 0
