@@ -50,3 +50,20 @@ def salary_by_city(postings: DataFrame) -> DataFrame:
         F.max(hi).alias("salary_max"),
         F.percentile_approx(mid, 0.5, QUANTILE_ACCURACY).alias("median_mid"),
     )
+
+
+# ---------------------------------------------------------------- DuckDB statements of the same results
+# Each states, in DuckDB SQL over the tables registered as views, what the job of
+# the same name returns for the day 2026-02-27; the tests compare the two.
+
+SKILL_DEMAND_SQL = """
+SELECT skill, count(*)::BIGINT AS postings,
+       count(*) FILTER (WHERE is_relevant IS TRUE)::BIGINT AS relevant,
+       count(*) FILTER (WHERE sent_to_telegram IS TRUE)::BIGINT AS sent
+FROM (
+  SELECT DISTINCT id, is_relevant, sent_to_telegram, unnest(string_split(skills, ', ')) AS skill
+  FROM postings WHERE skills IS NOT NULL AND skills <> 'Не указано'
+)
+WHERE skill <> ''
+GROUP BY skill
+"""

@@ -100,3 +100,15 @@ def outbox_rows(ready: DataFrame, chat_id: str, link_text: str = LINK_TEXT) -> D
     return ready.select(
         "id", F.lit(chat_id).alias("chat_id"), render_text(link_text).alias("text"), F.lit(PARSE_MODE).alias("parse_mode")
     )
+
+
+# ---------------------------------------------------------------- DuckDB statements of the same results
+# Each states, in DuckDB SQL over the tables registered as views, what the job of
+# the same name returns for the day 2026-02-27; the tests compare the two.
+
+ESCAPE_MARKDOWN_SQL = r"""
+SELECT id,
+  regexp_replace(coalesce(title, ''), '([_*\[\]()~`>#+\-=|{}.!])', '\\\1', 'g') AS title_md,
+  regexp_replace(coalesce(company, ''), '([_*\[\]()~`>#+\-=|{}.!])', '\\\1', 'g') AS company_md
+FROM postings
+"""

@@ -207,3 +207,71 @@ def check_store(postings: DataFrame) -> DataFrame:
         postings.select("id", F.explode(F.array_compact(broken)).alias("rule"))
         .distinct()
     )
+
+
+# ---------------------------------------------------------------- DuckDB statements of the same results
+# Each states, in DuckDB SQL over the tables registered as views, what the job of
+# the same name returns for the day 2026-02-27; the tests compare the two.
+
+# Python's str.isspace() characters, in RE2 syntax.
+_WS = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+_POSTING_COLS = (
+    "id, url, title, company, location, salary, salary_range, description, experience, employment_type, "
+    "schedule, working_hours, work_format, skills, published_date, published_at, processed_at, is_relevant, "
+    "summary_duties, summary_requirements, summary_company, sent_to_telegram"
+)
+
+PENDING_RELEVANCE_SQL = """
+SELECT id, title, description FROM postings
+WHERE is_relevant IS NULL AND published_at = DATE '2026-02-27'
+"""
+
+PENDING_SUMMARY_SQL = """
+SELECT id, description FROM postings
+WHERE is_relevant AND published_at = DATE '2026-02-27'
+  AND (summary_duties IS NULL OR summary_requirements IS NULL OR summary_company IS NULL)
+"""
+
+READY_TO_PUBLISH_SQL = """
+SELECT id, title, company, location, salary, salary_range, experience, employment_type, schedule,
+       working_hours, work_format, published_at, summary_duties, summary_requirements, summary_company, url
+FROM postings
+WHERE is_relevant AND published_at = DATE '2026-02-27' AND sent_to_telegram = FALSE
+  AND summary_duties IS NOT NULL AND summary_requirements IS NOT NULL AND summary_company IS NOT NULL
+"""
+
+PURGE_IRRELEVANT_SQL = f"SELECT {_POSTING_COLS} FROM postings WHERE is_relevant IS TRUE"
+
+PURGE_STALE_SQL = f"""
+SELECT {_POSTING_COLS} FROM postings
+WHERE NOT coalesce(sent_to_telegram = FALSE AND processed_at < TIMESTAMPTZ '2026-02-27 00:00:00+00', FALSE)
+"""
+
+PURGE_STORE_SQL = f"""
+SELECT {_POSTING_COLS} FROM postings
+WHERE is_relevant IS TRUE
+  AND NOT coalesce(sent_to_telegram = FALSE AND processed_at < TIMESTAMPTZ '2026-02-27 00:00:00+00', FALSE)
+"""
+
+MARK_SENT_SQL = f"""
+WITH sent AS (SELECT DISTINCT posting_id AS sent_id FROM delivery_receipts WHERE ok IS TRUE),
+marked AS (
+  SELECT p.* EXCLUDE (sent_to_telegram),
+         CASE WHEN s.sent_id IS NOT NULL THEN TRUE ELSE p.sent_to_telegram END AS sent_to_telegram
+  FROM postings p LEFT JOIN sent s ON p.id = s.sent_id
+)
+SELECT {_POSTING_COLS} FROM marked
+"""
+
+CHECK_STORE_SQL = rf"""
+SELECT DISTINCT id, rule FROM (
+  SELECT id, 'url_not_canonical' AS rule FROM postings
+  WHERE contains(url, '?') OR regexp_matches(url, '^{_WS}|{_WS}$')
+  UNION ALL SELECT id, 'id_mismatch' FROM postings WHERE id IS DISTINCT FROM sha256(url)
+  UNION ALL SELECT id, 'sent_not_ready' FROM postings WHERE sent_to_telegram IS TRUE AND
+      (is_relevant IS NOT TRUE OR summary_duties IS NULL OR summary_requirements IS NULL OR summary_company IS NULL)
+  UNION ALL SELECT id, 'summary_unjudged' FROM postings WHERE is_relevant IS NOT TRUE AND
+      (summary_duties IS NOT NULL OR summary_requirements IS NOT NULL OR summary_company IS NOT NULL)
+)
+"""
