@@ -245,3 +245,52 @@ def verdicts_for(postings: DataFrame, attempts: DataFrame, as_of: dt.date) -> Da
 def summaries_for(postings: DataFrame, attempts: DataFrame, as_of: dt.date) -> DataFrame:
     replies = latest_replies(resolve_attempts(attempts), "summary")
     return parse_summaries(state.pending_summary(postings, as_of), replies)
+
+
+# ---------------------------------------------------------------- DuckDB statements of the same results
+# Each states, in DuckDB SQL over the tables registered as views, what the job of
+# the same name returns; the tests compare the two.
+
+_REPLY_TEXT = """CASE WHEN json_valid({body}) AND json_type({body}, '$.candidates[0].content.parts[0].text') = 'VARCHAR'
+       THEN json_extract_string({body}, '$.candidates[0].content.parts[0].text') ELSE '' END"""
+
+_DISTINCT_ATTEMPTS = """
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id, attempt
+      ORDER BY attempted_at, outcome, body NULLS FIRST, posting_id, task, http_status NULLS FIRST) AS rn
+    FROM model_attempts) WHERE rn = 1
+"""
+
+RESOLVE_ATTEMPTS_SQL = f"""
+WITH d AS ({_DISTINCT_ATTEMPTS}),
+f AS (
+  SELECT request_id, min(posting_id) AS posting_id, min(task) AS task,
+         min(attempt) FILTER (WHERE outcome IN ('ok', 'http_error', 'other_error') OR attempt >= 3) AS final_attempt
+  FROM d GROUP BY request_id)
+SELECT f.request_id, f.posting_id, f.task, f.final_attempt IS NOT NULL AS final,
+       f.final_attempt::INTEGER AS final_attempt, x.outcome,
+       CASE WHEN f.final_attempt IS NULL THEN NULL
+            WHEN x.outcome = 'ok' THEN {_REPLY_TEXT.format(body="x.body")} ELSE '' END AS reply,
+       (SELECT count(*) FROM d WHERE d.request_id = f.request_id
+          AND (f.final_attempt IS NULL OR d.attempt <= f.final_attempt))::INTEGER AS attempts
+FROM f LEFT JOIN d x ON x.request_id = f.request_id AND x.attempt = f.final_attempt
+"""
+
+RESPONSE_TEXT_SQL = f"""
+SELECT request_id, attempt, {_REPLY_TEXT.format(body="body")} AS text
+FROM (SELECT request_id, attempt, min(body) AS body FROM model_attempts WHERE outcome = 'ok' GROUP BY ALL)
+"""
+
+RETRY_SCHEDULE_SQL = f"""
+WITH r AS ({RESOLVE_ATTEMPTS_SQL}),
+top AS (
+  SELECT request_id, max(attempt) AS attempt FROM model_attempts GROUP BY request_id),
+latest AS (
+  SELECT m.request_id, t.attempt, max(m.attempted_at) AS last_at
+  FROM model_attempts m JOIN top t ON m.request_id = t.request_id AND m.attempt = t.attempt
+  GROUP BY ALL)
+SELECT r.request_id, r.posting_id, r.task, least(l.attempt + 1, 3)::INTEGER AS next_attempt,
+       l.last_at + to_seconds(2 * l.attempt) AS due_at
+FROM r JOIN latest l ON r.request_id = l.request_id
+WHERE NOT r.final
+"""
