@@ -224,3 +224,64 @@ def approx_distinct_links(search_pages: DataFrame, relative_error: float = 0.01)
         F.count("*").cast("bigint").alias("links"),
         F.approx_count_distinct("url", rsd=relative_error).cast("double").alias("approx_urls"),
     )
+
+
+# ---------------------------------------------------------------- DuckDB statements of the same results
+# Each states, in DuckDB SQL over the tables registered as views, what the job of
+# the same name returns; the tests compare the two.
+
+# Python's str.isspace() characters, in RE2 syntax.
+_WS = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def _canonical_sql(c: str) -> str:
+    return (f"CASE WHEN regexp_matches({c}, '^{_WS}*$') THEN NULL "
+            f"ELSE regexp_replace(split_part({c}, '?', 1), '^{_WS}+|{_WS}+$', '', 'g') END")
+
+
+_RESULT_ANCHORS = r"""
+  SELECT crawl_id, keyword, page_number, status, fetched_at,
+         CASE WHEN status = 'ok' AND html IS NOT NULL THEN list_transform(
+           list_filter(regexp_extract_all(regexp_replace(html,
+             '(?s)<!--.*?(?:-->|$)|<script\b[^>]*>.*?(?:</script\s*>|$)|<style\b[^>]*>.*?(?:</style\s*>|$)', '', 'g'),
+             '<[aA]\b[^>]*>'),
+             lambda t: regexp_matches(t, '\s(?i:data-qa)\s*=\s*(?:"serp-item__title"|''serp-item__title'')')),
+           lambda t: CASE WHEN regexp_matches(t, '\s(?i:href)\s*=\s*"') THEN
+             replace(replace(replace(replace(replace(regexp_extract(t, '\s(?i:href)\s*=\s*"([^"]*)"', 1),
+               '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&#39;', ''''), '&amp;', '&') END)
+         END AS hrefs
+  FROM search_pages
+"""
+
+HARVEST_LINKS_SQL = f"""
+WITH p AS ({_RESULT_ANCHORS}),
+e AS (SELECT crawl_id, keyword, page_number, fetched_at, unnest(hrefs) AS href,
+             unnest(generate_series(0, len(hrefs) - 1)) AS pos FROM p WHERE len(hrefs) > 0)
+SELECT crawl_id, keyword, page_number, pos::INTEGER AS pos, href, fetched_at FROM e
+WHERE href IS NOT NULL AND href <> ''
+"""
+
+_KEPT_PAGES = f"""
+WITH p AS ({_RESULT_ANCHORS}),
+f AS (SELECT *, coalesce(len(hrefs), 0) AS n_anchors,
+             coalesce(len(list_filter(hrefs, lambda h: coalesce(h <> '', FALSE))), 0) AS n_links FROM p),
+s AS (SELECT *, min(CASE WHEN status = 'timeout' OR (status = 'ok' AND n_anchors = 0)
+                            OR (status = 'ok' AND page_number > 0 AND n_links = 0) THEN page_number END)
+               OVER (PARTITION BY crawl_id, keyword) AS cutoff FROM f)
+SELECT crawl_id, keyword, page_number, fetched_at, n_links::BIGINT AS n_links, hrefs FROM s
+WHERE status = 'ok' AND (cutoff IS NULL OR page_number < cutoff)
+"""
+
+PAGINATION_CUTOFF_SQL = f"SELECT crawl_id, keyword, page_number, fetched_at, n_links FROM ({_KEPT_PAGES})"
+
+DISTINCT_LINKS_SQL = f"""
+SELECT DISTINCT crawl_id, url FROM (
+  SELECT crawl_id, {_canonical_sql("href")} AS url FROM (
+    SELECT crawl_id, unnest(hrefs) AS href FROM ({_KEPT_PAGES}) WHERE len(hrefs) > 0))
+WHERE url IS NOT NULL AND url <> ''
+"""
+
+NEW_LINKS_SQL = f"""
+SELECT crawl_id, url FROM ({DISTINCT_LINKS_SQL})
+WHERE url NOT IN (SELECT {_canonical_sql("url")} FROM postings WHERE {_canonical_sql("url")} IS NOT NULL)
+"""
