@@ -37,64 +37,77 @@ def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
 
 
 def clean_text_job(spark: SparkSession, d: str) -> DataFrame:
+    """Title, company and description of each raw export with no-break spaces made spaces and edges stripped."""
     raw = _t(spark, d, "raw_exports")
     return raw.select("url", *[clean_text(c).alias(c) for c in ("title", "company", "description")])
 
 
 def canonical_urls(spark: SparkSession, d: str) -> DataFrame:
+    """Each distinct captured posting URL with its canonical link (text before the first '?', stripped)."""
     return normalize.canonical_urls(_t(spark, d, "detail_pages").select("url").distinct())
 
 
 def posting_ids(spark: SparkSession, d: str) -> DataFrame:
+    """Each distinct captured posting URL with the posting number that follows '/vacancy/'."""
     return normalize.posting_ids(_t(spark, d, "detail_pages").select("url").distinct())
 
 
 def extract_cities(spark: SparkSession, d: str) -> DataFrame:
+    """The city named in each raw export's publication line, capitalised, before mapping to its nominative form."""
     raw = _t(spark, d, "raw_exports")
     return raw.select("url", "publication_line", FL.city_text("publication_line").alias("city_text"))
 
 
 def publication_dates(spark: SparkSession, d: str) -> DataFrame:
+    """Each raw export's Russian date text parsed into a date (NULL when not a real date)."""
     raw = _t(spark, d, "raw_exports")
     return raw.select("url", "published_date", publication_date("published_date").alias("published_at"))
 
 
 def salary_currencies(spark: SparkSession, d: str) -> DataFrame:
+    """The currency of each raw export's salary text, by fixed symbol priority."""
     raw = _t(spark, d, "raw_exports")
     return raw.select("url", "salary", FL.salary_currency("salary").alias("currency"))
 
 
 def salary_ranges(spark: SparkSession, d: str) -> DataFrame:
+    """Each raw export's salary as normalised range text and numeric lower and upper bounds."""
     raw = _t(spark, d, "raw_exports")
     return raw.select("url", "salary", FL.salary_parts("salary").alias("p")).select("url", "salary", "p.*")
 
 
 def normalize_skills(spark: SparkSession, d: str) -> DataFrame:
+    """Each raw export's comma-separated skill list stripped and re-joined with ', '."""
     raw = _t(spark, d, "raw_exports")
     return raw.select("url", "skills", FL.skills_clean("skills").alias("skills_clean"))
 
 
 def normalize_schedules(spark: SparkSession, d: str) -> DataFrame:
+    """Each raw export's schedule text after its label."""
     raw = _t(spark, d, "raw_exports")
     return raw.select("url", "schedule", FL.schedule_clean("schedule").alias("schedule_clean"))
 
 
 def normalize_hours(spark: SparkSession, d: str) -> DataFrame:
+    """Each raw export's working hours without their label."""
     raw = _t(spark, d, "raw_exports")
     return raw.select("url", "working_hours", FL.hours_clean("working_hours").alias("hours_clean"))
 
 
 def normalize_formats(spark: SparkSession, d: str) -> DataFrame:
+    """Each raw export's work format without its label, capitalised."""
     raw = _t(spark, d, "raw_exports")
     return raw.select("url", "work_format", FL.format_clean("work_format").alias("format_clean"))
 
 
 def normalize_cities(spark: SparkSession, d: str) -> DataFrame:
+    """Each stored posting's location mapped to the nominative city name."""
     p = _t(spark, d, "postings").select("id", "location")
     return normalize.normalize_cities(p, _t(spark, d, "city_forms")).select("id", "location", "city")
 
 
 def assemble_postings(spark: SparkSession, d: str) -> DataFrame:
+    """The raw exports turned into cleaned fifteen-field posting records."""
     return normalize.assemble_postings(_t(spark, d, "raw_exports"), _t(spark, d, "city_forms"))
 
 
@@ -102,14 +115,17 @@ def assemble_postings(spark: SparkSession, d: str) -> DataFrame:
 
 
 def pending_relevance(spark: SparkSession, d: str) -> DataFrame:
+    """The day's postings still awaiting a relevance verdict."""
     return state.pending_relevance(_t(spark, d, "postings"), run_params(spark).as_of)
 
 
 def pending_summary(spark: SparkSession, d: str) -> DataFrame:
+    """The day's relevant postings with a summary column missing."""
     return state.pending_summary(_t(spark, d, "postings"), run_params(spark).as_of)
 
 
 def ready_to_publish(spark: SparkSession, d: str) -> DataFrame:
+    """The day's relevant, fully summarised postings not yet sent."""
     return state.ready_to_publish(_t(spark, d, "postings"), run_params(spark).as_of)
 
 
@@ -117,42 +133,52 @@ def ready_to_publish(spark: SparkSession, d: str) -> DataFrame:
 
 
 def search_frontier(spark: SparkSession, d: str) -> DataFrame:
+    """The search page URLs to crawl: every distinct term with its page numbers."""
     return links.search_frontier(_t(spark, d, "search_terms"), run_params(spark).mode)
 
 
 def harvest_links(spark: SparkSession, d: str) -> DataFrame:
+    """Every result-link href on the captured search pages, with its position."""
     return links.harvest_links(_t(spark, d, "search_pages"))
 
 
 def pagination_cutoff(spark: SparkSession, d: str) -> DataFrame:
+    """The usable search pages of each crawl and term, before the first page that stopped it."""
     return links.pagination_cutoff(_t(spark, d, "search_pages"))
 
 
 def distinct_links(spark: SparkSession, d: str) -> DataFrame:
+    """Per crawl, the distinct canonical posting links on usable search pages."""
     return links.distinct_links(_t(spark, d, "search_pages"))
 
 
 def new_links(spark: SparkSession, d: str) -> DataFrame:
+    """Per crawl, the canonical links the posting store does not hold yet."""
     return links.new_links(_t(spark, d, "search_pages"), _t(spark, d, "postings"))
 
 
 def new_detail_pages(spark: SparkSession, d: str) -> DataFrame:
+    """Captured posting pages of new links, all statuses kept, before any field is extracted."""
     return links.new_detail_pages(_t(spark, d, "search_pages"), _t(spark, d, "detail_pages"), _t(spark, d, "postings"))
 
 
 def link_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Link and distinct-URL counts per page, per (crawl, term) and per crawl."""
     return links.link_counts(_t(spark, d, "search_pages"))
 
 
 def keyword_yield(spark: SparkSession, d: str) -> DataFrame:
+    """Per search term: usable pages, links, and distinct, new and term-unique URLs."""
     return links.keyword_yield(_t(spark, d, "search_pages"), _t(spark, d, "postings"))
 
 
 def approx_distinct_links(spark: SparkSession, d: str) -> DataFrame:
+    """Per search term: link rows and a sketch estimate of distinct canonical URLs."""
     return links.approx_distinct_links(_t(spark, d, "search_pages"))
 
 
 def crawl_health(spark: SparkSession, d: str) -> DataFrame:
+    """Per crawl, captured search and posting pages counted by outcome."""
     return metrics.crawl_health(_t(spark, d, "search_pages"), _t(spark, d, "detail_pages"))
 
 
@@ -165,10 +191,12 @@ def valid_pages(spark: SparkSession, d: str) -> DataFrame:
 
 
 def extract_fields(spark: SparkSession, d: str) -> DataFrame:
+    """The eleven posting fields of every usable captured posting page."""
     return pages.extract_fields(_t(spark, d, "detail_pages"))
 
 
 def extract_skills(spark: SparkSession, d: str) -> DataFrame:
+    """The skill tags of every usable captured posting page, in document order."""
     return pages.extract_skills(_t(spark, d, "detail_pages"))
 
 
@@ -176,10 +204,12 @@ def extract_skills(spark: SparkSession, d: str) -> DataFrame:
 
 
 def scan_pages(spark: SparkSession, d: str) -> DataFrame:
+    """Captured posting pages read with the declared schema; broken rows go to a quarantine folder."""
     return exports.scan_pages(spark, table_path(d, "detail_pages"), scratch_path(spark, "scan_pages", "quarantine"))
 
 
 def scan_postings(spark: SparkSession, d: str) -> DataFrame:
+    """The posting store read with its declared schema (empty when it does not exist yet)."""
     return _scan_postings(spark, table_path(d, "postings"))
 
 
@@ -194,6 +224,7 @@ def write_dated_csv(spark: SparkSession, d: str) -> DataFrame:
 
 
 def write_outbox(spark: SparkSession, d: str) -> DataFrame:
+    """The run's outbox of addressed messages, written after applying receipts."""
     params = run_params(spark)
     sent = state.mark_sent(_t(spark, d, "postings"), _t(spark, d, "delivery_receipts"))
     return _digest.publish(sent, params, scratch_path(spark, "write_outbox", "outbox"))
@@ -203,6 +234,7 @@ def write_outbox(spark: SparkSession, d: str) -> DataFrame:
 
 
 def insert_new(spark: SparkSession, d: str) -> DataFrame:
+    """The store with the raw exports' unseen postings inserted; writes the next store state."""
     params = run_params(spark)
     batch = assemble_postings(spark, d)
     store = scratch_path(spark, "insert_new", "store")
@@ -211,31 +243,38 @@ def insert_new(spark: SparkSession, d: str) -> DataFrame:
 
 
 def mark_sent(spark: SparkSession, d: str) -> DataFrame:
+    """The store with delivery flags set for postings that have a successful receipt."""
     return state.mark_sent(_t(spark, d, "postings"), _t(spark, d, "delivery_receipts"))
 
 
 def purge_irrelevant(spark: SparkSession, d: str) -> DataFrame:
+    """The store without postings not judged relevant."""
     return state.purge_irrelevant(_t(spark, d, "postings"))
 
 
 def purge_stale(spark: SparkSession, d: str) -> DataFrame:
+    """The store without unsent postings processed before the day."""
     return state.purge_stale(_t(spark, d, "postings"), run_params(spark).as_of)
 
 
 def purge_store(spark: SparkSession, d: str) -> DataFrame:
+    """The store after both purges; writes the next store state."""
     out, _ = _digest.purge(_t(spark, d, "postings"), run_params(spark), scratch_path(spark, "purge_store", "store"))
     return out
 
 
 def check_store(spark: SparkSession, d: str) -> DataFrame:
+    """One row per (posting, rule) the store breaks."""
     return state.check_store(_t(spark, d, "postings"))
 
 
 def skill_demand(spark: SparkSession, d: str) -> DataFrame:
+    """Per skill tag: stored postings asking for it, judged relevant and sent."""
     return market.skill_demand(_t(spark, d, "postings"))
 
 
 def salary_by_city(spark: SparkSession, d: str) -> DataFrame:
+    """Per city and currency: postings, salaried postings, salary bounds and the median midpoint."""
     return market.salary_by_city(_t(spark, d, "postings"))
 
 
@@ -247,36 +286,44 @@ def _roles(spark: SparkSession, d: str) -> list[str]:
 
 
 def relevance_requests(spark: SparkSession, d: str) -> DataFrame:
+    """One yes-or-no relevance prompt per posting awaiting judgement."""
     pending = state.pending_relevance(_t(spark, d, "postings"), run_params(spark).as_of)
     return enrich.relevance_requests(pending, _roles(spark, d))
 
 
 def summary_requests(spark: SparkSession, d: str) -> DataFrame:
+    """One JSON-summary prompt per relevant posting whose summary is incomplete."""
     pending = state.pending_summary(_t(spark, d, "postings"), run_params(spark).as_of)
     return enrich.summary_requests(pending)
 
 
 def resolve_attempts(spark: SparkSession, d: str) -> DataFrame:
+    """Per model request, its final outcome and reply, or that it is still open."""
     return enrich.resolve_attempts(_t(spark, d, "model_attempts")).select(*enrich.RESOLVED_COLUMNS)
 
 
 def response_text(spark: SparkSession, d: str) -> DataFrame:
+    """The reply text of each successful model response envelope."""
     return enrich.response_text(_t(spark, d, "model_attempts"))
 
 
 def retry_schedule(spark: SparkSession, d: str) -> DataFrame:
+    """Open model requests with their next attempt number and when it is due."""
     return enrich.retry_schedule(_t(spark, d, "model_attempts"))
 
 
 def relevance_verdicts(spark: SparkSession, d: str) -> DataFrame:
+    """Verdicts for the day's unjudged postings from the logged relevance replies."""
     return enrich.verdicts_for(_t(spark, d, "postings"), _t(spark, d, "model_attempts"), run_params(spark).as_of)
 
 
 def parse_summaries(spark: SparkSession, d: str) -> DataFrame:
+    """Parsed summaries for the day's pending postings from the logged summary replies."""
     return enrich.summaries_for(_t(spark, d, "postings"), _t(spark, d, "model_attempts"), run_params(spark).as_of)
 
 
 def summary_lists(spark: SparkSession, d: str) -> DataFrame:
+    """The list fields of every final summary reply coerced to arrays of strings."""
     return enrich.summary_lists(_t(spark, d, "model_attempts"))
 
 
@@ -330,14 +377,17 @@ def inference_retry_loop(spark: SparkSession, d: str, max_rounds: int = 3) -> Da
 
 
 def escape_markdown(spark: SparkSession, d: str) -> DataFrame:
+    """Title and company of each stored posting with message-markup characters escaped."""
     return render.escape_fields(_t(spark, d, "postings"))
 
 
 def bullet_lists(spark: SparkSession, d: str) -> DataFrame:
+    """The stored summary lists of each posting rendered as escaped bullet lines."""
     return render.bullet_lists(_t(spark, d, "postings"))
 
 
 def render_messages(spark: SparkSession, d: str) -> DataFrame:
+    """One message text per posting ready to publish."""
     return render.render_messages(ready_to_publish(spark, d))
 
 
@@ -345,6 +395,7 @@ def render_messages(spark: SparkSession, d: str) -> DataFrame:
 
 
 def ingest_postings(spark: SparkSession, d: str) -> DataFrame:
+    """Captured pages turned into newly stored postings; writes the next store state."""
     params = run_params(spark)
     root = scratch_path(spark, "ingest_postings")
     result = _ingest.ingest(
@@ -362,10 +413,12 @@ def _digest_on(spark: SparkSession, d: str, postings: DataFrame, root: str) -> _
 
 
 def daily_digest(spark: SparkSession, d: str) -> DataFrame:
+    """The day's enrichment: receipts, verdicts, summaries, the outbox, then the purge."""
     return _digest_on(spark, d, _t(spark, d, "postings"), scratch_path(spark, "daily_digest")).state
 
 
 def judge_relevance(spark: SparkSession, d: str) -> DataFrame:
+    """The store with the day's unjudged postings judged from logged replies."""
     params = run_params(spark)
     root = scratch_path(spark, "judge_relevance")
     postings = _t(spark, d, "postings")
@@ -375,6 +428,7 @@ def judge_relevance(spark: SparkSession, d: str) -> DataFrame:
 
 
 def summarize_pending(spark: SparkSession, d: str) -> DataFrame:
+    """The store with the day's pending summaries filled from logged replies."""
     params = run_params(spark)
     root = scratch_path(spark, "summarize_pending")
     postings = _t(spark, d, "postings")
@@ -408,18 +462,22 @@ def run_funnel(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_new_links(spark: SparkSession, d: str) -> DataFrame:
+    """Unknown canonical links from a stream of search pages, once per crawl."""
     return streams.stream_new_links(spark, d, _t(spark, d, "postings"), scratch_path(spark, "stream_new_links"))
 
 
 def stream_attempts(spark: SparkSession, d: str) -> DataFrame:
+    """Final outcomes of a stream of model attempts, one row per request."""
     return streams.stream_attempts(spark, d, scratch_path(spark, "stream_attempts"))
 
 
 def stream_receipts(spark: SparkSession, d: str) -> DataFrame:
+    """The store after applying a stream of delivery receipts."""
     return streams.stream_receipts(spark, d, _t(spark, d, "postings"), scratch_path(spark, "stream_receipts"))
 
 
 def stream_ingest_pages(spark: SparkSession, d: str) -> DataFrame:
+    """The store after ingesting a stream of captured posting pages."""
     return streams.stream_ingest_pages(
         spark, d, _t(spark, d, "search_pages"), _t(spark, d, "postings"), _t(spark, d, "city_forms"),
         scratch_path(spark, "stream_ingest_pages"),
@@ -427,6 +485,7 @@ def stream_ingest_pages(spark: SparkSession, d: str) -> DataFrame:
 
 
 def incremental_run(spark: SparkSession, d: str) -> DataFrame:
+    """The store after ingesting and publishing whatever pages arrived since the last run."""
     return streams.incremental_run(
         spark, d, _t(spark, d, "search_pages"), _t(spark, d, "postings"), _t(spark, d, "model_attempts"),
         _t(spark, d, "delivery_receipts"), _t(spark, d, "city_forms"), _roles(spark, d), run_params(spark),
