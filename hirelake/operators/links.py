@@ -7,7 +7,7 @@ the distinct and the joins against the store all move only these facts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import html as H
@@ -107,15 +107,18 @@ def with_stop_flags(facts: DataFrame) -> DataFrame:
 def kept_page_facts(facts: DataFrame) -> DataFrame:
     """Page facts of the usable pages: 'ok' pages before the first stop page of their keyword.
 
-    The cutoff is a per-(crawl, keyword) minimum over page facts only, which are
-    a few numbers per page, so the window's shuffle carries no HTML.
+    The cutoff is a per-(crawl, keyword) minimum computed as a partial
+    aggregate, one row per group, then joined back; the facts are a few numbers
+    per page, so no shuffle carries HTML and no group has to sit in one task.
     """
     flagged = with_stop_flags(facts)
-    group = Window.partitionBy("crawl_id", "keyword")
-    cutoff = F.min(F.when(F.col("is_stop"), F.col("page_number"))).over(group)
+    cutoffs = flagged.groupBy("crawl_id", "keyword").agg(
+        F.min(F.when(F.col("is_stop"), F.col("page_number"))).alias("cutoff")
+    )
     return (
-        flagged.withColumn("cutoff", cutoff)
-        .where((F.col("status") == "ok") & (F.col("cutoff").isNull() | (F.col("page_number") < F.col("cutoff"))))
+        flagged.where(F.col("status") == "ok")
+        .join(cutoffs, ["crawl_id", "keyword"], "left")
+        .where(F.col("cutoff").isNull() | (F.col("page_number") < F.col("cutoff")))
         .drop("is_stop", "cutoff")
     )
 

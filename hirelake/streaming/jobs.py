@@ -138,9 +138,14 @@ def _resolve_group(key, batches: Iterator[pd.DataFrame], group_state) -> Iterato
 
 
 def resolved_attempts_stream(attempts: DataFrame) -> DataFrame:
-    """Final outcomes of a stream of attempt rows, one row per request, emitted once."""
+    """Final outcomes of a stream of attempt rows, one row per request, emitted once.
+
+    Exact copies of a row are dropped within the watermark first, so a request
+    logged many times still reaches its group as a handful of rows.
+    """
     raw = (
         attempts.withWatermark("attempted_at", WATERMARK)
+        .dropDuplicatesWithinWatermark()
         .groupBy("request_id")
         .applyInPandasWithState(_resolve_group, _RESOLVED_RAW, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
     )
