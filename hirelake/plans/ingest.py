@@ -29,7 +29,7 @@ class IngestResult:
     state_path: str
     inserted: int
     rejected_path: str
-    counts: dict[str, int]  # found, new, parsed, saved and bad_dates
+    counts: dict[str, int]  # parsed, saved and bad_dates (and found, new when asked)
 
 
 def classified_candidates(search_pages: DataFrame, detail_pages: DataFrame, postings: DataFrame) -> DataFrame:
@@ -54,12 +54,14 @@ def candidate_postings(search_pages: DataFrame, detail_pages: DataFrame, posting
 
 
 def ingest(search_pages: DataFrame, detail_pages: DataFrame, postings: DataFrame, city_forms: DataFrame,
-           run_ts: dt.datetime, store_root: str, quarantine_path: str) -> IngestResult:
+           run_ts: dt.datetime, store_root: str, quarantine_path: str, link_counts: bool = False) -> IngestResult:
     """Insert the postings of new URLs into the store and write its next state.
 
     The classified candidates (noise-free HTML, without the raw page) are
     persisted while the rejects and then the store are written, so the link
     joins and the page cleaning run once.  Only pages of new URLs are kept.
+    Counts of parsed, saved and badly dated rows are always taken; with
+    ``link_counts`` the found and new link counts are added too.
     """
     spark = postings.sparkSession
     classified = classified_candidates(search_pages, detail_pages, postings).drop("html")
@@ -74,12 +76,9 @@ def ingest(search_pages: DataFrame, detail_pages: DataFrame, postings: DataFrame
     out = read_state(spark, path)
     added = out.join(postings.select("id"), "id", "left_anti")
     tally = added.agg(F.count("*").alias("saved"), F.count_if(F.col("published_at").isNull()).alias("bad_dates")).first()
-    counts = {
-        "found": links.distinct_links(search_pages).select("url").distinct().count(),
-        "new": links.new_links(search_pages, postings).select("url").distinct().count(),
-        "parsed": parsed,
-        "saved": int(tally["saved"]),
-        "bad_dates": int(tally["bad_dates"]),
-    }
+    counts = {"parsed": parsed, "saved": int(tally["saved"]), "bad_dates": int(tally["bad_dates"])}
+    if link_counts:
+        counts["found"] = links.distinct_links(search_pages).select("url").distinct().count()
+        counts["new"] = links.new_links(search_pages, postings).select("url").distinct().count()
     files.write_text(spark, f"{path}/_counts.json", json.dumps(counts))
     return IngestResult(out, path, counts["saved"], quarantine_path, counts)

@@ -449,7 +449,7 @@ def run_funnel(spark: SparkSession, d: str) -> DataFrame:
     known = postings.count()
     ing = _ingest.ingest(
         _t(spark, d, "search_pages"), _t(spark, d, "detail_pages"), postings, _t(spark, d, "city_forms"),
-        params.run_ts, f"{root}/store", f"{root}/quarantine",
+        params.run_ts, f"{root}/store", f"{root}/quarantine", link_counts=True,
     )
     dig = _digest_on(spark, d, ing.state, f"{root}/digest")
     counts = {"known": known, **ing.counts, **dig.counts}
