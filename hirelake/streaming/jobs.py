@@ -23,7 +23,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from ..functions import replies as R
 from ..operators import enrich, links, state
 from ..plans import digest
-from ..plans.ingest import candidate_postings
+from ..plans.ingest import classified_candidates, split_candidates
 from ..session import RunParams
 from ..sources.schemas import DELIVERY_RECEIPTS, DETAIL_PAGES, MODEL_ATTEMPTS, SEARCH_PAGES
 from ..sources.tables import read_state, store_versions, write_state
@@ -209,15 +209,16 @@ def stream_ingest_pages(spark: SparkSession, folder: str, search_pages: DataFram
     def apply(batch: DataFrame, batch_id: int) -> None:
         if committed(spark, store_root, batch_id):
             return
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        current = state_before(spark, store_root, batch_id, postings)
+        classified = classified_candidates(search_pages, batch, current).drop("html")
+        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            current = state_before(spark, store_root, batch_id, postings)
-            assembled, rejected = candidate_postings(search_pages, batch, current, city_forms)
+            assembled, rejected = split_candidates(classified, city_forms)
             rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
             now = dt.datetime.now(dt.timezone.utc)
             write_state(state.insert_new(current, assembled, now), store_root, version=batch_id + 1)
         finally:
-            batch.unpersist()
+            classified.unpersist()
 
     pages = stream_table(spark, folder, name, DETAIL_PAGES).withWatermark("fetched_at", WATERMARK)
     run_to_end(pages.writeStream.foreachBatch(apply), f"{out_dir}/checkpoint")
@@ -238,10 +239,11 @@ def incremental_run(spark: SparkSession, folder: str, search_pages: DataFrame, p
     def apply(batch: DataFrame, batch_id: int) -> None:
         if committed(spark, store_root, batch_id):
             return
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        current = state.mark_sent(state_before(spark, store_root, batch_id, postings), receipts)
+        classified = classified_candidates(search_pages, batch, current).drop("html")
+        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            current = state.mark_sent(state_before(spark, store_root, batch_id, postings), receipts)
-            assembled, rejected = candidate_postings(search_pages, batch, current, city_forms)
+            assembled, rejected = split_candidates(classified, city_forms)
             rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
             scratch = f"{out_dir}/batches/{batch_id}"
             ingested = write_state(state.insert_new(current, assembled, params.run_ts), f"{scratch}/ingested")
@@ -251,7 +253,7 @@ def incremental_run(spark: SparkSession, folder: str, search_pages: DataFrame, p
             )
             write_state(result.state, store_root, version=batch_id + 1)
         finally:
-            batch.unpersist()
+            classified.unpersist()
 
     pages = stream_table(spark, folder, name, DETAIL_PAGES)
     run_to_end(pages.writeStream.foreachBatch(apply), f"{out_dir}/checkpoint")
