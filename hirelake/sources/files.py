@@ -39,3 +39,10 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def signature(spark: SparkSession, path: str) -> tuple[int, int]:
+    """(modification time, length) of a path, which changes whenever it is rewritten."""
+    fs, p = _fs(spark, path)
+    status = fs.getFileStatus(p)
+    return int(status.getModificationTime()), int(status.getLen())

@@ -30,11 +30,21 @@ def _comparable(schema: T.StructType) -> list[tuple[str, str]]:
     return out
 
 
+_CHECKED: set[tuple] = set()
+
+
 def check_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Fail unless the files' own schema (partition columns included) has exactly the declared columns and types."""
+    """Fail unless the files' own schema (partition columns included) has exactly the declared columns and types.
+
+    A path that passed is not read again until it changes.
+    """
+    key = (path, schema.simpleString(), files.signature(spark, path))
+    if key in _CHECKED:
+        return
     found = spark.read.parquet(path).schema
     if sorted(_comparable(found)) != sorted(_comparable(schema)):
         raise SchemaMismatch(f"{path}: expected {schema.simpleString()}, found {found.simpleString()}")
+    _CHECKED.add(key)
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
