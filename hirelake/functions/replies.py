@@ -39,11 +39,22 @@ def variant_text(v: Column) -> Column:
     return F.when(kind(v) == "STRING", F.variant_get(v, "$", "string")).otherwise(F.to_json(v))
 
 
+# A value no model reply contains: a string holding U+0000, which JSON text must escape.
+_END = '"\\u0000end"'
+
+
 def parse_json(text: str | Column) -> Column:
-    """Variant of a JSON text, NULL when it is not JSON (or has text after the value)."""
+    """Variant of a JSON text (after stripping), NULL when the text is not exactly one JSON value.
+
+    Spark's parser stops after the first complete value and ignores what
+    follows, so the text is parsed as ``[text,END]``: it is one whole value
+    exactly when that gives a two-element array ending in the END marker.
+    """
     t = strip(col(text))
-    whole = t.rlike(r"(?s)^[\[{].*[\]}]$") | ~t.rlike(r"^[\[{]")
-    return F.when(whole, F.try_parse_json(t))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), t, F.lit("," + _END + "]")))
+    items = F.try_variant_get(wrapped, "$", "array<variant>")
+    whole = (F.size(items) == 2) & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit("\u0000end"))
+    return F.when(F.coalesce(whole, F.lit(False)), F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def envelope_text(body: str | Column) -> Column:
