@@ -1,0 +1,45 @@
+"""Connected components of an edge table, without gathering any component in one place."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from .tables import stored
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect every larger neighbour of a node to the smallest node around it."""
+    both = _both_ways(edges)
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect the smaller neighbours of a node, and the node, to the smallest of them."""
+    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    around = edges.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return around.unionByName(least.select("u", F.col("m").alias("v"))).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The smallest node of the component of every node that has an edge.
+
+    ``edges`` has two columns ``u`` and ``v`` in any order, repeats and loops
+    allowed; the result has ``node`` and ``component`` for every node but the
+    smallest of each component.  Alternating star steps replace the edges of a
+    component by edges to its smallest node in a few rounds; only minima are
+    taken per node, and each round is stored so that no lineage builds up.
+    """
+    ordered = edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    current, seen = stored(ordered, "edges"), None
+    while True:
+        state = current.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == seen or not state[0]:
+            return current.select(F.col("u").alias("node"), F.col("v").alias("component"))
+        seen = state
+        current = stored(_small_star(_large_star(current)), "edges")
