@@ -1,2 +1,55 @@
-"""The corpus pipeline: raw documents to packed training sequences, one stored stage after another."""
-STAGES = []
+"""The corpus pipeline: raw documents to packed training sequences.
+
+Each stage works on everything that the one before it kept.  The result of a
+stage is written as Parquet to the shared folder and read again, so a lost
+executor never costs more than the stage at hand.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hirelake.llm import decontamination, exact_dedup, language_id, packing, simhash
+from hirelake.llm.tables import read, stored
+
+
+def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents without a recognisable language."""
+    return language_id.keep_identified(docs, language_id.train(docs))
+
+
+def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of identical texts."""
+    return exact_dedup.drop_copies(docs)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return simhash.drop_near_duplicates(docs, shingle=3, distance=2)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that hold a benchmark item."""
+    return decontamination.drop_leaks(docs, read(spark, sf_dir, "benchmark"))
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token ids of the remaining documents, packed into training sequences."""
+    return packing.pack(docs, "word_bpe_49k.json", window=4096, end_id=2)
+
+
+STAGES = [
+    ("language identification", identify_language),
+    ("exact deduplication", drop_exact_copies),
+    ("near-duplicate removal", drop_near_copies),
+    ("benchmark decontamination", drop_benchmark_leaks),
+    ("packing", pack_sequences),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the `documents` table and return the packed pieces."""
+    docs = read(spark, sf_dir, "documents")
+    for name, stage in STAGES[:-1]:
+        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "_"))
+    return STAGES[-1][1](spark, docs, sf_dir)

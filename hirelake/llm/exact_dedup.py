@@ -42,8 +42,10 @@ def frequent_digests(digests: DataFrame) -> DataFrame:
     """
     summaries = digests.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("part")).agg(
         F.expr(f"approx_top_k_accumulate(digest, {TRACKED})").alias("summary"))
-    candidates = summaries.agg(F.expr(f"approx_top_k_combine(summary, {TRACKED})").alias("summary")).select(
-        F.explode(F.expr(f"approx_top_k_estimate(summary, {HEAVY})")).alias("top")).select(F.col("top.item").alias("digest"))
+    # Grouped by a constant, as the function fails on tasks without rows when nothing is grouped.
+    merged = summaries.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(summary, {TRACKED})").alias("summary"))
+    candidates = merged.select(F.explode(F.expr(f"approx_top_k_estimate(summary, {HEAVY})")).alias("top")).select(
+        F.col("top.item").alias("digest"))
     return (
         digests.join(F.broadcast(candidates), "digest", "left_semi")
         .groupBy("digest")

@@ -3,17 +3,59 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from . import exact_dedup as _exact
-from . import simhash as _simhash
+from hirelake.session import scratch_path
+
+from . import decontamination, exact_dedup, language_id, main_text, packing, simhash, token_counts, warc
 from .tables import read
 
+# Documents kept out of training, by a checksum of their id, to measure accuracy on.
+HELD_OUT = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
 
 def exact_copies(spark: SparkSession, d: str) -> DataFrame:
     """Which document of each group of identical texts stays, for every document."""
-    return _exact.find_copies(read(spark, d, "documents"))
+    return exact_dedup.find_copies(read(spark, d, "documents"))
+
+
+def page_text(spark: SparkSession, d: str) -> DataFrame:
+    """Main text of every captured page."""
+    return main_text.extract(read(spark, d, "pages"))
+
+
+def document_languages(spark: SparkSession, d: str) -> DataFrame:
+    """Predicted language of every document, learned from the documents that are not held out."""
+    docs = read(spark, d, "documents")
+    model = language_id.train(docs.where(~HELD_OUT))
+    return language_id.identify(docs, model).select("doc_id", HELD_OUT.alias("held_out"), "lang_pred", "score", "bits_per_byte")
+
+
+def token_totals(spark: SparkSession, d: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is over 512 tokens."""
+    return token_counts.count_tokens(read(spark, d, "documents"), "byte_bpe_50k.json", limit=512)
+
+
+def benchmark_leaks(spark: SparkSession, d: str) -> DataFrame:
+    """Every document that holds a benchmark item, verbatim or with other numbers, names or units."""
+    return decontamination.find_leaks(read(spark, d, "documents"), read(spark, d, "benchmark"))
+
+
+def page_archive(spark: SparkSession, d: str) -> DataFrame:
+    """Archive every page as a WARC record and list the records read back."""
+    path = scratch_path(spark, "archives")
+    warc.write_archives(read(spark, d, "pages"), path, least_bytes=0)
+    return warc.payloads(warc.read_chunks(spark, path)).select(
+        F.col("page_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"), "intact")
+
+
+def packed_sequences(spark: SparkSession, d: str) -> DataFrame:
+    """Every document's pieces in training sequences of at most 4,096 tokens."""
+    pieces = packing.pack(read(spark, d, "documents"), "word_bpe_49k.json", window=4096, end_id=2)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def near_duplicate_groups(spark: SparkSession, d: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
-    return _simhash.near_duplicates(read(spark, d, "documents"), shingle=3, distance=2)
+    return simhash.near_duplicates(read(spark, d, "documents"), shingle=3, distance=2)
