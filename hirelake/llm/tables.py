@@ -27,3 +27,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
+
+
+def join_nullsafe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join in which NULL keys match each other; the result has the keys once."""
+    other = right.withColumnsRenamed({k: f"right {k}" for k in keys})
+    same = [left[k].eqNullSafe(other[f"right {k}"]) for k in keys]
+    return left.join(other, same, how).drop(*(f"right {k}" for k in keys))
