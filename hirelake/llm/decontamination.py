@@ -38,44 +38,71 @@ UNITS = frozenset(
     "ton tons ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days week weeks "
     "month months year years cent cents dollar dollars euro euros percent degrees mph kmh".split())
 
-_TOKEN = re.compile(r"(?P<number>\d+(?:[.,]\d+)*)|(?P<word>[^\W\d_]+(?:['’][^\W\d_]+)*)|(?P<stop>[.!?\n])")
+_TOKEN = re.compile(r"\d+(?:[.,]\d+)*|[^\W\d_]+(?:['’][^\W\d_]+)*|[.!?\n]")
+STOP, NUMBER, UNIT, NAME, PLAIN = range(5)
+# What stands in a template for each kind of replaced word.
+PLACEHOLDERS = np.array([0, 3, 5, 7, 0])
+REMEMBERED = 500_000
+
+
+class _Codes(dict):
+    """Token to a number that holds its kind (lowest three bits) and a hash of its lower-cased form."""
+
+    def __missing__(self, token: str) -> int:
+        lower = token.lower()
+        if token in ".!?\n":
+            kind = STOP
+        elif token[0].isdigit():
+            kind = NUMBER
+        elif lower in UNITS:
+            kind = UNIT
+        else:
+            kind = NAME if token[0].isupper() and token[1:].islower() else PLAIN
+        code = (xxhash.xxh64_intdigest(lower.encode("utf-8", "replace")) >> 4) << 3 | kind
+        if len(self) < REMEMBERED:
+            self[token] = code
+        return code
+
 
-Token = tuple[str, str]
+_CODES = _Codes()
 
 
-def template(text: str) -> list[Token]:
-    """Words of a text as (template word, replaced value); the value is empty where nothing is replaced.
+def template(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
+    """Template of a text: a code per word, whether it stands for a replaced value, the word's place, and all tokens.
 
-    A number becomes ``#``, a unit after a number ``~``, and a capitalised word
-    that does not start a sentence ``@``.  Other words are lower-cased.
+    Replaced are numbers, units after a number, and capitalised words that do
+    not start a sentence.  Other words are compared without regard to case.
     """
-    out: list[Token] = []
-    starts, after_number = True, False
-    for token in _TOKEN.finditer(text):
-        value = token[0]
-        if token["stop"]:
-            starts = True
-            continue
-        if token["number"]:
-            out.append(("#", value))
-        elif after_number and value.lower() in UNITS:
-            out.append(("~", value.lower()))
-        elif not starts and value[0].isupper() and value[1:].islower():
-            out.append(("@", value))
-        else:
-            out.append((value.lower(), ""))
-        starts, after_number = False, bool(token["number"])
-    return out
+    tokens = _TOKEN.findall(text)
+    codes = np.fromiter(map(_CODES.__getitem__, tokens), dtype=np.int64, count=len(tokens))
+    kinds = codes & 7
+    before = np.concatenate(([STOP], kinds[:-1])) if len(kinds) else kinds
+    replaced = (kinds == NUMBER) | ((kinds == UNIT) & (before == NUMBER)) | ((kinds == NAME) & (before != STOP))
+    codes = np.where(replaced, PLACEHOLDERS[kinds], codes >> 3)
+    words = np.flatnonzero(kinds != STOP)
+    return codes[words], replaced[words], words, tokens
 
 
-def windows(tokens: list[Token], size: int = WINDOW) -> Iterator[tuple[int, int, list[str]]]:
-    """Position, template hash and replaced values of every window that has enough plain words."""
-    plain = [not value for _, value in tokens]
-    words = [word for word, _ in tokens]
-    for at in range(len(tokens) - size + 1):
-        if sum(plain[at:at + size]) >= min(LEAST_WORDS, size):
-            key = xxhash.xxh64_intdigest(" ".join(words[at:at + size]).encode("utf-8", "replace"))
-            yield at, key - (key >> 63 << 64), [value for _, value in tokens[at:at + size] if value]
+def windows(text: str, size: int = WINDOW, passes=None) -> tuple[np.ndarray, np.ndarray, list[list[str]], int]:
+    """Windows of a text's template that have enough plain words and whose hash ``passes``.
+
+    Gives their positions, hashes and replaced values, and how many windows had enough plain words.
+    """
+    codes, replaced, places, tokens = template(text)
+    n = len(codes) - size + 1
+    if n < 1:
+        return np.empty(0, np.int64), np.empty(0, np.int64), [], 0
+    hashes, plain = np.zeros(n, dtype=np.uint64), np.zeros(n, dtype=np.int64)
+    for i in range(size):
+        hashes = (hashes ^ codes[i:i + n].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(29)
+        plain += ~replaced[i:i + n]
+    at = np.flatnonzero(plain >= min(LEAST_WORDS, size))
+    total, hashes = len(at), hashes.view(np.int64)
+    if passes:
+        at = at[passes(hashes[at]).astype(bool)]
+    slots = [[tokens[place] for place in places[p:p + size][replaced[p:p + size]]] for p in at.tolist()]
+    return at, hashes[at], slots, total
 
 
 def _window_rows(rows: DataFrame, size: int, passes=None) -> DataFrame:
@@ -85,19 +112,20 @@ def _window_rows(rows: DataFrame, size: int, passes=None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            source, found = [], []
+            source, at, hashes, slots, total = [], [], [], [], []
             for row, text in enumerate(batch.column("text")):
-                own = list(windows(template(text.as_py()), size))
-                keep = own
-                if passes and own:
-                    keep = [own[i] for i in np.flatnonzero(passes(np.array([h for _, h, _ in own], dtype=np.int64)))]
-                source += [row] * len(keep)
-                found += [(*w, len(own)) for w in keep]
-            if found:
-                at, hashes, slots, total = zip(*found)
+                own_at, own_hashes, own_slots, own_total = windows(text.as_py(), size, passes)
+                if len(own_at):
+                    source += [row] * len(own_at)
+                    at.append(own_at)
+                    hashes.append(own_hashes)
+                    slots += own_slots
+                    total += [own_total] * len(own_at)
+            if source:
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("key").take(pa.array(source, pa.int64())), pa.array(at, pa.int32()), pa.array(hashes, pa.int64()),
-                     pa.array(slots, pa.list_(pa.string())), pa.array(total, pa.int32())], schema.names)
+                    [batch.column("key").take(pa.array(source, pa.int64())), pa.array(np.concatenate(at), pa.int32()),
+                     pa.array(np.concatenate(hashes), pa.int64()), pa.array(slots, pa.list_(pa.string())), pa.array(total, pa.int32())],
+                    schema.names)
 
     return rows.mapInArrow(run, schema)
 

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.session import scratch_path
 
-from . import decontamination, exact_dedup, language_id, main_text, packing, simhash, token_counts, warc
+from . import decontamination, exact_dedup, language_id, main_text, packing, personal_data, simhash, token_counts, warc
 from .tables import read
 
-# Documents kept out of training, by a checksum of their id, to measure accuracy on.
-HELD_OUT = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+def held_out() -> Column:
+    """Documents kept out of training, by a checksum of their id, to measure accuracy on."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
 
 def exact_copies(spark: SparkSession, d: str) -> DataFrame:
@@ -27,8 +29,8 @@ def page_text(spark: SparkSession, d: str) -> DataFrame:
 def document_languages(spark: SparkSession, d: str) -> DataFrame:
     """Predicted language of every document, learned from the documents that are not held out."""
     docs = read(spark, d, "documents")
-    model = language_id.train(docs.where(~HELD_OUT))
-    return language_id.identify(docs, model).select("doc_id", HELD_OUT.alias("held_out"), "lang_pred", "score", "bits_per_byte")
+    model = language_id.train(docs.where(~held_out()))
+    return language_id.identify(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "bits_per_byte")
 
 
 def token_totals(spark: SparkSession, d: str) -> DataFrame:
@@ -36,6 +38,15 @@ def token_totals(spark: SparkSession, d: str) -> DataFrame:
     return token_counts.count_tokens(read(spark, d, "documents"), "byte_bpe_50k.json", limit=512)
 
 
+def personal_data_spans(spark: SparkSession, d: str) -> DataFrame:
+    """Personal data and disclosing terms in every document, with counts and a digest of the patterns' spans."""
+    found = personal_data.find_personal_data(read(spark, d, "documents"))
+    counts = [F.size(F.filter("base", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+    return found.select(
+        "doc_id", *counts, F.sha2(personal_data.joined(F.col("base")), 256).alias("base_sha256"),
+        personal_data.joined(F.array_sort(F.concat("base", "terms"))).alias("spans"), F.size("terms").cast("long").alias("n_terms"))
+
+
 def benchmark_leaks(spark: SparkSession, d: str) -> DataFrame:
     """Every document that holds a benchmark item, verbatim or with other numbers, names or units."""
     return decontamination.find_leaks(read(spark, d, "documents"), read(spark, d, "benchmark"))
