@@ -84,7 +84,7 @@ class Model:
         """``counts``: per language, four-byte windows and how often each was seen."""
         self.languages = sorted(counts)
         self.levels: list[Level] = []
-        for length in range(ORDER + 1):
+        for length in range(ORDER + 1 if counts else 0):
             self.levels.append(self._level(length, [counts[x] for x in self.languages]))
 
     def _level(self, length: int, counts: list[tuple[np.ndarray, np.ndarray]]) -> Level:
