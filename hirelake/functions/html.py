@@ -94,17 +94,21 @@ def rendered_text(fragment: str | Column) -> Column:
 
 # ---------------------------------------------------------------- selectors
 
+# The rest of an opening tag up to its end; a '>' inside a quoted value does not end it.
+REST = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
+# The part of an opening tag before one of its attributes.
+BEFORE = r"""(?:[^>"']|"[^"]*+"|'[^']*+')*?"""
 
 def attr_equals(tag: str, attr: str, value: str) -> str:
     """Regex of an opening tag whose attribute equals value exactly, in any attribute order."""
     v = value.replace(".", r"\.")
-    return rf"<(?i:{tag})\b[^>]*?\s(?i:{attr})\s*=\s*(?:\"{v}\"|'{v}')[^>]*>"
+    return rf"<(?i:{tag})\b{BEFORE}\s(?i:{attr})\s*=\s*(?:\"{v}\"|'{v}'|{v}(?=[\s>])){REST}"
 
 
 def has_class(tag: str, name: str) -> str:
     """Regex of an opening tag whose class list contains name."""
     n = name.replace(".", r"\.")
-    return rf"<(?i:{tag})\b[^>]*?\s(?i:class)\s*=\s*\"(?:[^\"]*\s)?{n}(?:\s[^\"]*)?\"[^>]*>"
+    return rf"<(?i:{tag})\b{BEFORE}\s(?i:class)\s*=\s*(?:\"(?:[^\"]*\s)?{n}(?:\s[^\"]*)?\"|'(?:[^']*\s)?{n}(?:\s[^']*)?'|{n}(?=[\s>])){REST}"
 
 
 def has_element(doc: str | Column, opening: str) -> Column:
@@ -158,7 +162,7 @@ def all_elements_inner(doc: str | Column, opening_any_tag: str) -> Column:
 
 def opening_tags(doc: str | Column, tag: str) -> Column:
     """Every opening tag of the given name, in document order."""
-    return F.regexp_extract_all(col(doc), F.lit(rf"<(?i:{tag})\b[^>]*>"), 0)
+    return F.regexp_extract_all(col(doc), F.lit(rf"<(?i:{tag})\b{REST}"), 0)
 
 
 def attribute(tag_text: Column, attr: str) -> Column:

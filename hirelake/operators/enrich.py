@@ -31,7 +31,7 @@ RELEVANCE_PROMPT = (
     "Target roles:\n{roles}\n\n"
     "Job title: \"{title}\"\n"
     "Description: \"{description}\"\n\n"
-    "Ignore postings from other fields even if they mention data, AI or models in passing.\n"
+    "Judge by the daily work that is described, not by single words.\n"
     "Reply with a single word: yes or no."
 )
 

@@ -15,6 +15,10 @@ class SchemaMismatch(ValueError):
     """The files at a path do not carry the declared columns and types."""
 
 
+class IncompleteStore(RuntimeError):
+    """A store exists, but no state in it was written to the end."""
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of a named table inside a folder of tables (``<name>.parquet``)."""
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -107,7 +111,7 @@ def scan_postings(spark: SparkSession, path: str) -> DataFrame:
         if any(_VERSION.match(n) for n, d in names if d):
             versions = store_versions(spark, path)
             if not versions:
-                return spark.createDataFrame([], POSTINGS)
+                raise IncompleteStore(f"{path}: none of the store's state folders is complete")
             return read_declared(spark, versions[-1][1], POSTINGS)
     return read_declared(spark, path, POSTINGS)
 

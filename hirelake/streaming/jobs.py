@@ -25,21 +25,21 @@ from ..operators import enrich, links, state
 from ..plans import digest
 from ..plans.ingest import classified_candidates, split_candidates
 from ..session import RunParams
+from ..sources import files
 from ..sources.schemas import DELIVERY_RECEIPTS, DETAIL_PAGES, MODEL_ATTEMPTS, SEARCH_PAGES
-from ..sources.tables import read_state, store_versions, write_state
+from ..sources.tables import read_state, store_versions, table_path, write_state
 
 WATERMARK = "30 days"
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType,
                  max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files of a table: ``<name>.parquet`` files in ``folder``, in file order."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet" if not name.endswith(".parquet") else name)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
+    """Stream the files of the table ``<name>.parquet`` in ``folder``, be it one file or a folder of parts."""
+    path = table_path(folder, name.removesuffix(".parquet"))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    if files.is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", path.rpartition("/")[2]).parquet(folder)
 
 
 def run_to_end(writer, checkpoint: str) -> None:

@@ -73,3 +73,24 @@ def test_outbox_replaces_only_its_run(spark, tmp_dir):
     exports.write_outbox(msgs.where("id = 'b'"), tmp_dir, "r1")
     assert [r.id for r in exports.read_outbox(spark, tmp_dir, "r1").collect()] == ["b"]
     assert exports.read_outbox(spark, tmp_dir, "r2").count() == 1
+
+
+def test_outbox_rerun_without_messages_empties_it(spark, tmp_dir):
+    from hirelake.sources import exports
+    from hirelake.sources.schemas import OUTBOX
+
+    full = spark.createDataFrame([tuple("x" for _ in OUTBOX.fields)], OUTBOX)
+    exports.write_outbox(full, tmp_dir, "r1")
+    exports.write_outbox(full.limit(0), tmp_dir, "r1")
+    assert exports.read_outbox(spark, tmp_dir, "r1").count() == 0
+
+
+def test_streams_read_tables_kept_as_folders(spark, sf0001, tmp_dir):
+    from hirelake.streaming.jobs import run_to_end, stream_table
+
+    table = spark.read.parquet(f"{sf0001}/delivery_receipts.parquet")
+    table.repartition(3).write.parquet(f"{tmp_dir}/delivery_receipts.parquet")
+    for n, folder in enumerate((sf0001, tmp_dir)):
+        stream = stream_table(spark, folder, "delivery_receipts", table.schema)
+        run_to_end(stream.writeStream.format("parquet").option("path", f"{tmp_dir}/out{n}"), f"{tmp_dir}/state{n}")
+        assert spark.read.parquet(f"{tmp_dir}/out{n}").count() == table.count()
