@@ -15,6 +15,8 @@ lines; lines are stripped and empty ones dropped.
 
 from __future__ import annotations
 
+from html.entities import html5, name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,18 +35,11 @@ BLOCK_TAGS = (
     "form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|tbody|td|tfoot|th|thead|tr|ul"
 )
 
-# Named character references decoded in text and attribute values; '&amp;' is
-# decoded last so that '&amp;lt;' stays the literal text '&lt;'.
-ENTITIES = [
-    ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&nbsp;", NBSP),
-    ("&copy;", "©"), ("&reg;", "®"), ("&trade;", "™"), ("&middot;", "·"), ("&bull;", "•"),
-    ("&hellip;", "…"), ("&ndash;", "–"), ("&mdash;", "—"), ("&laquo;", "«"), ("&raquo;", "»"),
-    ("&lsquo;", "‘"), ("&rsquo;", "’"), ("&ldquo;", "“"), ("&rdquo;", "”"), ("&euro;", "€"),
-    ("&times;", "×"), ("&deg;", "°"), ("&thinsp;", " "), ("&ensp;", " "), ("&emsp;", " "),
-    ("&amp;", "&"),
-]
+# Named character references of HTML5 by name, the common ones first since a map is searched in order.
+_NAMES = sorted((n for n in html5 if n.endswith(";")), key=lambda n: (n[:-1] not in name2codepoint, len(n), n))
+NAMED = "\x02".join(f"{name[:-1]}\x01{html5[name]}" for name in _NAMES)
 
-_NUMERIC = r"&#([xX][0-9a-fA-F]{1,6}|[0-9]{1,7});"
+REFERENCE = r"^&(#[xX][0-9a-fA-F]{1,6}|#[0-9]{1,7}|[a-zA-Z][a-zA-Z0-9]*);"
 
 
 def without_noise(html: str | Column) -> Column:
@@ -52,30 +47,30 @@ def without_noise(html: str | Column) -> Column:
     return F.regexp_replace(col(html), NOISE, "")
 
 
-def _decode_numeric(t: Column) -> Column:
-    """Decode '&#NNN;' and '&#xHH;' references through their UTF-32 code point."""
-    refs = F.array_distinct(F.regexp_extract_all(t, F.lit(_NUMERIC), 0))
-    refs = F.when(F.size(refs) > 0, refs)
+def _code_point(ref: Column) -> Column:
+    """The character of '#NNN' or '#xHH'; U+FFFD where the number names none."""
+    is_hex = F.lower(F.substring(ref, 2, 1)) == F.lit("x")
+    digits = F.when(is_hex, F.conv(F.substring(ref, 3, 6), 16, 10)).otherwise(F.substring(ref, 2, 7))
+    number = digits.cast("int")
+    invalid = (number == 0) | number.between(0xD800, 0xDFFF) | (number > 0x10FFFF)
+    return F.when(invalid, F.lit("\ufffd")).otherwise(F.decode(F.unhex(F.lpad(F.hex(number), 8, "0")), "UTF-32"))
 
-    def code_point(ref: Column) -> Column:
-        body = F.regexp_extract(ref, _NUMERIC, 1)
-        is_hex = F.lower(F.substring(body, 1, 1)) == F.lit("x")
-        value = F.when(is_hex, F.conv(body.substr(F.lit(2), F.length(body)), 16, 10)).otherwise(body)
-        return F.decode(F.unhex(F.lpad(F.conv(value, 10, 16), 8, "0")), "UTF-32")
 
-    decoded = F.aggregate(refs, t, lambda acc, ref: F.replace(acc, ref, F.coalesce(code_point(ref), ref)))
-    return F.coalesce(decoded, t)
+def decode_entities(c: str | Column) -> Column:
+    """Decode every character reference that ends in ';' in one pass, so '&amp;lt;' gives '&lt;'."""
+    named = F.str_to_map(F.lit(NAMED), F.lit("\x02"), F.lit("\x01"))
 
+    def piece(p: Column) -> Column:
+        def decode(ref: Column) -> Column:
+            char = F.when(ref.startswith("#"), _code_point(ref)).otherwise(F.try_element_at(named, ref))
+            return F.when((ref == F.lit("")) | char.isNull(), p).otherwise(
+                F.concat(char, p.substr(F.length(ref) + 3, F.length(p))))
+        return let(F.regexp_extract(p, REFERENCE, 1), decode)
 
-def decode_entities(c: str | Column) -> Column:
-    t = col(c)
-    for ref, char in ENTITIES[:-1]:
-        t = F.replace(t, F.lit(ref), F.lit(char))
-    t = let(t, _decode_numeric)
-    return F.replace(t, F.lit("&amp;"), F.lit("&"))
+    return F.array_join(F.transform(F.split(col(c), "(?=&)"), piece), "")
 
 
-def _decoded(t: Column) -> Column:
+def decoded(t: Column) -> Column:
     return let(t, lambda x: F.when(x.contains("&"), decode_entities(x)).otherwise(x))
 
 
@@ -85,7 +80,7 @@ def rendered_text(fragment: str | Column) -> Column:
     t = F.regexp_replace(t, rf"(?i)</?(?:{BLOCK_TAGS})\b[^>]*>", "\n")
     t = F.regexp_replace(t, r"<[/!?a-zA-Z][^>]*>", "")
     t = F.regexp_replace(t, r"[ \t\r\f]+", " ")
-    t = F.translate(_decoded(t), NBSP, " ")
+    t = F.translate(decoded(t), NBSP, " ")
     lines = F.filter(F.transform(F.split(t, "\n"), lambda x: strip(x)), lambda x: x != F.lit(""))
     return F.array_join(lines, "\n")
 
@@ -115,26 +110,21 @@ def has_element(doc: str | Column, opening: str) -> Column:
     return col(doc).rlike(opening)
 
 
-def element_inner(doc: str | Column, tag: str, opening: str, nests: bool) -> Column:
-    """Inner HTML of the first element (document order) whose opening tag matches.
+def _up_to_close(rest: Column, tag: Column) -> Column:
+    """The text after an opening tag up to its own closing tag, or to the end when there is none.
 
-    For tags that can nest inside themselves, the matching close tag is found by
-    counting: the rest of the page is cut before every opening or closing tag of
-    that name, and ``aggregate`` tracks the depth until it returns to zero.
-    '' when there is no such element.
+    The text is cut before every opening or closing tag of that name, and
+    ``aggregate`` tracks the depth until it returns to zero.
     """
-    doc = col(doc)
-    lazy = F.regexp_extract(doc, rf"(?s){opening}(.*?)</(?i:{tag})\s*>", 1)
-    if not nests:
-        return lazy
+    closing = F.concat(F.lit("(?i)^</"), tag, F.lit(r"\b"))
+    opening = F.concat(F.lit("(?i)^<"), tag, F.lit(r"\b"))
     start = F.struct(F.lit(1).alias("d"), F.lit(0).alias("i"), F.lit(0).alias("stop"))
 
     def step(acc: Column, piece: Column) -> Column:
         i = acc["i"] + 1
-        closing = piece.rlike(rf"^</(?i:{tag})\b")
-        opening_ = piece.rlike(rf"^<(?i:{tag})\b")
-        d = F.when(acc["stop"] > 0, acc["d"]).when(closing, acc["d"] - 1).when(opening_, acc["d"] + 1).otherwise(acc["d"])
-        stop = F.when(acc["stop"] > 0, acc["stop"]).when(closing & (d == 0), i).otherwise(F.lit(0))
+        closes = F.regexp_like(piece, closing)
+        d = F.when(acc["stop"] > 0, acc["d"]).when(closes, acc["d"] - 1).when(F.regexp_like(piece, opening), acc["d"] + 1).otherwise(acc["d"])
+        stop = F.when(acc["stop"] > 0, acc["stop"]).when(closes & (d == 0), i).otherwise(F.lit(0))
         return F.struct(d.alias("d"), i.alias("i"), stop.alias("stop"))
 
     def balanced(pieces: Column) -> Column:
@@ -142,22 +132,47 @@ def element_inner(doc: str | Column, tag: str, opening: str, nests: bool) -> Col
         keep = F.when(stop > 0, stop - 1).otherwise(F.size(pieces))
         return F.array_join(F.slice(pieces, 1, keep), "")
 
+    return let(F.split(rest, F.concat(F.lit("(?i)(?=</?"), tag, F.lit(r"\b)"))), balanced)
+
+
+def element_inner(doc: str | Column, tag: str, opening: str, nests: bool) -> Column:
+    """Inner HTML of the first element (document order) whose opening tag matches.
+
+    For tags that can nest inside themselves, the matching close tag is found by
+    counting.  '' when there is no such element.
+    """
+    doc = col(doc)
+    lazy = F.regexp_extract(doc, rf"(?s){opening}(.*?)</(?i:{tag})\s*>", 1)
+    if not nests:
+        return lazy
+
     def choose(short: Column) -> Column:
         # The shortest match is right unless it holds another opening tag of the same name.
         rest = F.regexp_extract(doc, rf"(?s){opening}(.*)", 1)
-        nested = let(F.split(rest, rf"(?=</?(?i:{tag})\b)"), balanced)
-        return F.when(short.rlike(rf"<(?i:{tag})\b"), nested).otherwise(short)
+        return F.when(short.rlike(rf"<(?i:{tag})\b"), _up_to_close(rest, F.lit(tag))).otherwise(short)
 
     return let(lazy, choose)
 
 
-def all_elements_inner(doc: str | Column, opening_any_tag: str) -> Column:
+def all_elements_inner(doc: str | Column, opening: str) -> Column:
     """Inner HTML of every element whose opening tag matches, in document order.
 
-    ``opening_any_tag`` must capture the tag name as its first group, so that the
-    close tag of the same name ends each match.
+    ``opening`` must capture the tag name as its first group.  Elements may hold
+    others of the same name, matching ones included.
     """
-    return F.regexp_extract_all(col(doc), F.lit(rf"(?s){opening_any_tag}(.*?)</\1\s*>"), 2)
+    lazy = rf"(?s)^{opening}(.*?)</(?i:\1)\s*>"
+
+    def elements(pieces: Column) -> Column:
+        def inner(piece: Column, i: Column) -> Column:
+            tag = F.regexp_extract(piece, f"^{opening}", 1)
+            short = F.regexp_extract(piece, lazy, 2)
+            simple = piece.rlike(lazy) & ~F.regexp_like(short, F.concat(F.lit("(?i)<"), tag, F.lit(r"\b")))
+            rest = F.regexp_replace(F.array_join(F.slice(pieces, i + 1, F.size(pieces)), ""), f"^{opening}", "")
+            return F.when(piece.rlike(f"^{opening}"), F.when(simple, short).otherwise(_up_to_close(rest, tag)))
+
+        return F.array_compact(F.transform(pieces, inner))
+
+    return let(F.split(col(doc), f"(?={opening})"), elements)
 
 
 def opening_tags(doc: str | Column, tag: str) -> Column:
@@ -166,9 +181,10 @@ def opening_tags(doc: str | Column, tag: str) -> Column:
 
 
 def attribute(tag_text: Column, attr: str) -> Column:
-    """Raw value of a quoted attribute in one opening tag; NULL when absent."""
+    """Raw value of an attribute in one opening tag; NULL when absent."""
     dq = rf"\s(?i:{attr})\s*=\s*\"([^\"]*)\""
     sq = rf"\s(?i:{attr})\s*=\s*'([^']*)'"
+    bare = rf"\s(?i:{attr})\s*=\s*([^\s\"'>]+)"
     return F.when(tag_text.rlike(dq), F.regexp_extract(tag_text, dq, 1)).when(
         tag_text.rlike(sq), F.regexp_extract(tag_text, sq, 1)
-    )
+    ).when(tag_text.rlike(bare), F.regexp_extract(tag_text, bare, 1))
