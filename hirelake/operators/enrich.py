@@ -23,9 +23,6 @@ TERMINAL = ["ok", "http_error", "other_error"]
 MAX_ATTEMPTS = 3
 RETRY_DELAY_SECONDS = 2.0  # the wait before attempt n+1 is this times n
 
-# Bound on the role list embedded in every relevance prompt.
-MAX_ROLES = 1_000
-
 RELEVANCE_PROMPT = (
     "Decide whether this job posting belongs to one of the target data roles.\n"
     "Target roles:\n{roles}\n\n"
@@ -67,20 +64,17 @@ def request_id(task: str) -> Column:
     return F.sha2(F.concat_ws("|", F.col("id"), F.lit(task), F.col("prompt")), 256)
 
 
-def role_list(target_roles: DataFrame) -> list[str]:
-    """The target roles, sorted, for the prompt text; the lookup must stay small."""
-    rows = target_roles.where(F.col("role_name").isNotNull()).select("role_name").distinct().limit(MAX_ROLES + 1).collect()
-    if len(rows) > MAX_ROLES:
-        raise ValueError(f"more than {MAX_ROLES} target roles; the prompt would not fit")
-    return sorted(r.role_name for r in rows)
+def role_text(target_roles: DataFrame) -> Column:
+    """The target roles, sorted, one per line, as a value that Spark looks up once per query."""
+    names = F.array_sort(F.collect_set("role_name"))
+    return target_roles.agg(F.array_join(F.transform(names, lambda r: F.concat(F.lit("- "), r)), "\n")).scalar()
 
 
-def relevance_requests(pending: DataFrame, roles: list[str]) -> DataFrame:
+def relevance_requests(pending: DataFrame, roles: Column) -> DataFrame:
     """One yes-or-no prompt per pending posting whose title and description are non-empty."""
-    roles_text = "\n".join(f"- {r}" for r in roles)
     prompt = _template(
         RELEVANCE_PROMPT,
-        roles=F.lit(roles_text), title=F.col("title"), description=F.col("description"),
+        roles=roles, title=F.col("title"), description=F.col("description"),
     )
     usable = pending.where(
         F.col("title").isNotNull() & (F.col("title") != "") & F.col("description").isNotNull() & (F.col("description") != "")
@@ -104,11 +98,13 @@ def summary_requests(pending: DataFrame) -> DataFrame:
 def distinct_attempts(attempts: DataFrame) -> DataFrame:
     """One row per (request_id, attempt); a repeated log row counts once.
 
-    When repeats differ, the earliest (then least) row is taken.
+    When repeats differ, the earliest (then least) row is taken; ``last_at`` is
+    the latest time of them all.
     """
     cols = ["attempted_at", "outcome", "body", "posting_id", "task", "http_status"]
-    best = attempts.groupBy("request_id", "attempt").agg(F.min(F.struct(*cols)).alias("_a"))
-    return best.select("request_id", "attempt", *[F.col(f"_a.{c}").alias(c) for c in cols])
+    best = attempts.groupBy("request_id", "attempt").agg(
+        F.min(F.struct(*cols)).alias("_a"), F.max("attempted_at").alias("last_at"))
+    return best.select("request_id", "attempt", "last_at", *[F.col(f"_a.{c}").alias(c) for c in cols])
 
 
 def _terminal(outcome: Column, attempt: Column) -> Column:
@@ -136,7 +132,7 @@ def resolve_attempts(attempts: DataFrame) -> DataFrame:
         F.max(F.when(at_final, F.col("outcome"))).alias("outcome"),
         F.max(F.when(at_final, F.col("body"))).alias("_body"),
         F.count_if(in_scope).alias("attempts"),
-        F.max("attempted_at").alias("last_at"),
+        F.max("last_at").alias("last_at"),
     )
     final = F.col("final_attempt").isNotNull()
     reply = F.when(~final, F.lit(None).cast("string")).when(
@@ -205,8 +201,14 @@ def relevance_verdicts(pending: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
+def _accept_repeated_keys(df: DataFrame) -> None:
+    """Let the session's JSON parser take objects that repeat a key; the last value wins."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_summaries(pending: DataFrame, replies: DataFrame) -> DataFrame:
     """Company line and two lists per pending posting; the all-NS summary when unusable."""
+    _accept_repeated_keys(pending)
     joined = pending.select("id").join(replies, "id", "left")
     parsed = joined.select("id", R.summary_object(F.col("reply")).alias("_obj"))
     return parsed.select("id", *memo(("summary",), _summary_columns))
@@ -226,6 +228,7 @@ def _summary_columns() -> list[Column]:
 
 def summary_lists(attempts: DataFrame) -> DataFrame:
     """List coercion of both list fields of every final 'ok' summary reply that is a JSON object."""
+    _accept_repeated_keys(attempts)
     resolved = resolve_attempts(attempts).where(
         F.col("final") & (F.col("task") == "summary") & (F.col("outcome") == "ok")
     )

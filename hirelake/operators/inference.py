@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.schemas import MODEL_ATTEMPTS
-from .enrich import MAX_ATTEMPTS, RETRY_DELAY_SECONDS
+from ..sources.tables import stored
+from .enrich import MAX_ATTEMPTS, RETRY_DELAY_SECONDS, retry_schedule
 
 
 @dataclass(frozen=True)
@@ -46,50 +47,19 @@ def envelope(text: str) -> str:
     return json.dumps({"candidates": [{"content": {"parts": [{"text": text}], "role": "model"}}]}, ensure_ascii=False)
 
 
-class RoleMatchModel:
-    """A deterministic stand-in model for runs without a hosted one.
-
-    Relevance prompts are answered 'yes' when the job title names one of the
-    target roles listed in the prompt (case-insensitive), else 'no'; summary
-    prompts get a JSON object built from the description's first sentences and
-    list items.  It lets the whole flow run offline and reproducibly.
-    """
-
-    def __call__(self, prompt: str) -> ModelReply:
-        if "Reply with a single word: yes or no." in prompt:
-            return ModelReply("ok", 200, envelope(self._relevance(prompt)))
-        return ModelReply("ok", 200, envelope(self._summary(prompt)))
-
-    @staticmethod
-    def _relevance(prompt: str) -> str:
-        roles_block = prompt.split("Target roles:\n", 1)[-1].split("\n\n", 1)[0]
-        roles = [line[2:].strip().lower() for line in roles_block.split("\n") if line.startswith("- ")]
-        title = prompt.split('Job title: "', 1)[-1].split('"\nDescription:', 1)[0].lower()
-        return "yes" if any(r and r in title for r in roles) else "no"
-
-    @staticmethod
-    def _summary(prompt: str) -> str:
-        text = prompt.split("Description:\n", 1)[-1]
-        lines = [ln.strip() for ln in text.split("\n") if ln.strip()]
-        about = lines[0] if lines else ""
-        items = [ln for ln in lines[1:] if len(ln) < 120]
-        half = len(items) // 2
-        return json.dumps(
-            {"about_company": about, "responsibilities": items[:half][:5], "requirements": items[half:][:5]},
-            ensure_ascii=False,
-        )
-
-
-def call_with_retries(model: Model, prompt: str, first_attempt: int = 1,
+def call_with_retries(model: Model, prompt: str | None, first_attempt: int = 1, last_attempt: int = MAX_ATTEMPTS,
                       sleep: Callable[[float], None] = time.sleep,
                       clock: Callable[[], dt.datetime] | None = None) -> list[tuple[int, ModelReply, dt.datetime]]:
-    """Call until a final outcome or the third attempt; return (attempt, reply, time) rows."""
+    """Call until a final outcome or the last attempt; return (attempt, reply, time) rows.
+
+    Without a prompt the model is not called and the request fails for good.
+    """
     now = clock or (lambda: dt.datetime.now(dt.timezone.utc))
     rows = []
-    for attempt in range(first_attempt, MAX_ATTEMPTS + 1):
+    for attempt in range(first_attempt, last_attempt + 1):
         at = now()
         try:
-            reply = model(prompt)
+            reply = model(prompt) if prompt is not None else ModelReply("other_error", None, None)
         except (ConnectionError, TimeoutError) as exc:
             reply = ModelReply("network_error", None, str(exc))
         except Exception as exc:  # a broken client is a final failure, never a crashed task
@@ -97,20 +67,19 @@ def call_with_retries(model: Model, prompt: str, first_attempt: int = 1,
         rows.append((attempt, reply, at))
         if reply.outcome not in ("rate_limited", "network_error"):
             break
-        if attempt < MAX_ATTEMPTS:
+        if attempt < last_attempt:
             sleep(RETRY_DELAY_SECONDS * attempt)
     return rows
 
 
 def batch_inference(requests: DataFrame, model_factory: ModelFactory, partitions: int | None = None,
-                    first_attempt_col: str | None = None) -> DataFrame:
+                    attempt_col: str | None = None) -> DataFrame:
     """Score a request table in parallel, giving one attempt-log row per call.
 
     ``partitions`` bounds how many model clients run at once.  With
-    ``first_attempt_col`` each request resumes at that attempt number (the
-    retry loop uses it).
+    ``attempt_col`` each request is called once, as the attempt of that number.
     """
-    cols = ["request_id", "id", "task", "prompt"] + ([first_attempt_col] if first_attempt_col else [])
+    cols = ["request_id", "id", "task", "prompt"] + ([attempt_col] if attempt_col else [])
     reqs = requests.select(*cols)
     if partitions:
         reqs = reqs.repartition(partitions, "request_id")
@@ -120,8 +89,8 @@ def batch_inference(requests: DataFrame, model_factory: ModelFactory, partitions
         for pdf in batches:
             out = []
             for rec in pdf.itertuples(index=False):
-                start = int(getattr(rec, first_attempt_col)) if first_attempt_col else 1
-                for attempt, reply, at in call_with_retries(model, rec.prompt, start):
+                first, last = [int(getattr(rec, attempt_col))] * 2 if attempt_col else (1, MAX_ATTEMPTS)
+                for attempt, reply, at in call_with_retries(model, rec.prompt, first, last):
                     out.append((rec.request_id, rec.id, rec.task, attempt, reply.outcome,
                                 reply.http_status, reply.body, at))
             yield pd.DataFrame(out, columns=[f.name for f in MODEL_ATTEMPTS.fields]).astype(
@@ -131,6 +100,19 @@ def batch_inference(requests: DataFrame, model_factory: ModelFactory, partitions
     return reqs.mapInPandas(score, MODEL_ATTEMPTS)
 
 
-def stamp_attempts(log: DataFrame, at_col: str = "due_at") -> DataFrame:
-    """Use a scheduled time as attempted_at, for reproducible retry rounds."""
-    return log.withColumn("attempted_at", F.coalesce(F.col(at_col), F.col("attempted_at")))
+def retry_rounds(log: DataFrame, prompts: DataFrame, model_factory: ModelFactory) -> DataFrame:
+    """Re-issue the open requests of an attempt log round by round until each is final.
+
+    Every round makes one attempt per open request, logged at the time it was
+    due, and writes only its own rows.  ``prompts`` holds ``posting_id, task,
+    prompt``; a request without one is closed as failed.  Result: the grown log.
+    """
+    for _ in range(MAX_ATTEMPTS):
+        due = retry_schedule(log).join(prompts, ["posting_id", "task"], "left").withColumnRenamed("posting_id", "id")
+        due = stored(due, "due_requests")
+        if due.isEmpty():
+            break
+        made = batch_inference(due, model_factory, attempt_col="next_attempt").drop("attempted_at")
+        made = made.join(due.select("request_id", F.col("due_at").alias("attempted_at")), "request_id")
+        log = log.unionByName(stored(made.select(*MODEL_ATTEMPTS.names), "retry_round"))
+    return log

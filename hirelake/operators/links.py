@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions import html as H
 from ..functions.text import memo
 from ..functions.urls import canonical_url, form_encode
-from ..sources.tables import spread
+from ..sources.tables import spread, stored
 
 RESULT_LINK = H.attr_equals("a", "data-qa", "serp-item__title")
 
@@ -42,7 +42,7 @@ def search_frontier(terms: DataFrame, mode: str = "full", base: str = SEARCH_BAS
 
 
 def _anchor_struct(tag: Column) -> Column:
-    href = H.decode_entities(H.attribute(tag, "href"))
+    href = H.decoded(H.attribute(tag, "href"))
     return F.struct(href.alias("href"))
 
 
@@ -57,8 +57,12 @@ def page_facts(search_pages: DataFrame) -> DataFrame:
 
     ``anchors`` lists every result anchor (outside comments and scripts) in
     document order with its decoded href (NULL when absent); ``n_anchors`` and
-    ``n_links`` count anchors and anchors with a non-empty href.
+    ``n_links`` count anchors and anchors with a non-empty href.  Facts that were
+    parsed before (see ``stored_facts``) are returned as they are, so every
+    operator here takes either captured pages or their facts.
     """
+    if "anchors" in search_pages.columns:
+        return search_pages
     facts = spread(search_pages).select(
         "crawl_id", "keyword", "page_number", "status", "fetched_at", memo(("anchors",), _anchors).alias("anchors")
     )
@@ -70,6 +74,11 @@ def page_facts(search_pages: DataFrame) -> DataFrame:
     )
 
 
+def stored_facts(search_pages: DataFrame) -> DataFrame:
+    """Page facts written once and read back, for jobs that use them more than once."""
+    return stored(page_facts(search_pages), "page_facts")
+
+
 def harvest_links(search_pages: DataFrame) -> DataFrame:
     """Every result-link href with its 0-based position among the page's result anchors.
 
@@ -157,9 +166,11 @@ def new_detail_pages(search_pages: DataFrame, detail_pages: DataFrame, postings:
     """Captured posting pages whose canonical URL is a new link of any crawl.
 
     All statuses and repeats are kept so that validation sees the failures.  The
-    semi join runs before any field is extracted, so known postings cost nothing.
+    new links are written first: Spark then knows their size and either broadcasts
+    them or filters the page scan by them, so known pages' HTML is not shuffled.
     """
-    new = new_links(search_pages, postings).select(F.col("url").alias("canonical_url")).distinct()
+    found = new_links(search_pages, postings).select(F.col("url").alias("canonical_url")).distinct()
+    new = stored(found, "new_links").where(_valid_url("canonical_url"))
     pages = spread(detail_pages).withColumn("canonical_url", canonical_url("url"))
     return pages.join(new, "canonical_url", "left_semi").select(
         "crawl_id", "url", "status", "html", "fetched_at", "canonical_url"

@@ -18,7 +18,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import enrich, render, state
@@ -40,7 +40,7 @@ def _materialise(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def judge(postings: DataFrame, resolved: DataFrame, roles: list[str], params: RunParams, run_dir: str) -> DataFrame:
+def judge(postings: DataFrame, resolved: DataFrame, roles: Column, params: RunParams, run_dir: str) -> DataFrame:
     """The state with today's unjudged postings judged; writes requests, replies and verdicts."""
     pending = state.pending_relevance(postings, params.as_of)
     enrich.relevance_requests(pending, roles).write.mode("overwrite").parquet(f"{run_dir}/relevance_requests")
@@ -65,9 +65,9 @@ def publish(postings: DataFrame, params: RunParams, outbox_root: str) -> DataFra
     return exports.read_outbox(postings.sparkSession, outbox_root, params.run_id)
 
 
-def daily_digest(postings: DataFrame, attempts: DataFrame, receipts: DataFrame, roles: list[str],
+def daily_digest(postings: DataFrame, attempts: DataFrame, receipts: DataFrame, roles: Column,
                  params: RunParams, run_dir: str, store_root: str, outbox_root: str) -> DigestResult:
-    """Run the five steps; the store is written twice: once before publishing, once purged.
+    """Run the five steps and write the purged store once.
 
     Counts come from the small tables each step writes (verdicts, summaries,
     outbox) and one aggregate over the summarised state.
@@ -77,7 +77,7 @@ def daily_digest(postings: DataFrame, attempts: DataFrame, receipts: DataFrame,
 
     with_receipts = state.mark_sent(postings, receipts)
     judged = judge(with_receipts, resolved, roles, params, run_dir)
-    summarised = read_state(spark, write_state(summarise(judged, resolved, params, run_dir), f"{run_dir}/before_publish"))
+    summarised = summarise(judged, resolved, params, run_dir)
     outbox = publish(summarised, params, outbox_root)
 
     relevant = state.keeps_relevant()

@@ -64,6 +64,7 @@ def ingest(search_pages: DataFrame, detail_pages: DataFrame, postings: DataFrame
     ``link_counts`` the found and new link counts are added too.
     """
     spark = postings.sparkSession
+    search_pages = links.stored_facts(search_pages)
     classified = classified_candidates(search_pages, detail_pages, postings).drop("html")
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:

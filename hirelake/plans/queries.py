@@ -12,18 +12,20 @@ wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import enrich, links, market, metrics, normalize, pages, render, state
-from ..operators.inference import RoleMatchModel, batch_inference, stamp_attempts
+from ..operators.inference import ModelFactory, batch_inference, retry_rounds
 from ..functions import fields as FL
 from ..functions.dates import publication_date
 from ..functions.text import clean_text
-from ..session import run_params, scratch_path
-from ..sources import exports
-from ..sources.schemas import ASSEMBLED, MODEL_ATTEMPTS
-from ..sources.tables import read_state, read_table, scan_postings as _scan_postings, table_path, write_state
+from ..session import resumable_path, run_params, scratch_path
+from ..sources import exports, files
+from ..sources.schemas import ASSEMBLED
+from ..sources.tables import read_state, read_table, scan_postings as _scan_postings, stored, table_path, write_state
 from ..streaming import jobs as streams
 from . import digest as _digest
 from . import ingest as _ingest
@@ -33,6 +35,10 @@ def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
     return read_table(spark, d, name)
 
 
+def _facts(spark: SparkSession, d: str) -> DataFrame:
+    return links.stored_facts(_t(spark, d, "search_pages"))
+
+
 # ---------------------------------------------------------------- normalisation
 
 
@@ -144,32 +150,32 @@ def harvest_links(spark: SparkSession, d: str) -> DataFrame:
 
 def pagination_cutoff(spark: SparkSession, d: str) -> DataFrame:
     """The usable search pages of each crawl and term, before the first page that stopped it."""
-    return links.pagination_cutoff(_t(spark, d, "search_pages"))
+    return links.pagination_cutoff(_facts(spark, d))
 
 
 def distinct_links(spark: SparkSession, d: str) -> DataFrame:
     """Per crawl, the distinct canonical posting links on usable search pages."""
-    return links.distinct_links(_t(spark, d, "search_pages"))
+    return links.distinct_links(_facts(spark, d))
 
 
 def new_links(spark: SparkSession, d: str) -> DataFrame:
     """Per crawl, the canonical links the posting store does not hold yet."""
-    return links.new_links(_t(spark, d, "search_pages"), _t(spark, d, "postings"))
+    return links.new_links(_facts(spark, d), _t(spark, d, "postings"))
 
 
 def new_detail_pages(spark: SparkSession, d: str) -> DataFrame:
     """Captured posting pages of new links, all statuses kept, before any field is extracted."""
-    return links.new_detail_pages(_t(spark, d, "search_pages"), _t(spark, d, "detail_pages"), _t(spark, d, "postings"))
+    return links.new_detail_pages(_facts(spark, d), _t(spark, d, "detail_pages"), _t(spark, d, "postings"))
 
 
 def link_counts(spark: SparkSession, d: str) -> DataFrame:
     """Link and distinct-URL counts per page, per (crawl, term) and per crawl."""
-    return links.link_counts(_t(spark, d, "search_pages"))
+    return links.link_counts(_facts(spark, d))
 
 
 def keyword_yield(spark: SparkSession, d: str) -> DataFrame:
     """Per search term: usable pages, links, and distinct, new and term-unique URLs."""
-    return links.keyword_yield(_t(spark, d, "search_pages"), _t(spark, d, "postings"))
+    return links.keyword_yield(_facts(spark, d), _t(spark, d, "postings"))
 
 
 def approx_distinct_links(spark: SparkSession, d: str) -> DataFrame:
@@ -184,7 +190,7 @@ def crawl_health(spark: SparkSession, d: str) -> DataFrame:
 
 def valid_pages(spark: SparkSession, d: str) -> DataFrame:
     """Page verdicts; the rejected pages are also written to a quarantine folder."""
-    out = pages.valid_pages(_t(spark, d, "detail_pages"))
+    out = stored(pages.valid_pages(_t(spark, d, "detail_pages")), "page_verdicts")
     path = scratch_path(spark, "valid_pages", "quarantine")
     out.where(~F.col("valid")).write.mode("overwrite").parquet(path)
     return out
@@ -234,12 +240,15 @@ def write_outbox(spark: SparkSession, d: str) -> DataFrame:
 
 
 def insert_new(spark: SparkSession, d: str) -> DataFrame:
-    """The store with the raw exports' unseen postings inserted; writes the next store state."""
+    """The store with the raw exports' unseen postings inserted; writes the next store state and how many were inserted."""
     params = run_params(spark)
+    postings = _t(spark, d, "postings")
     batch = assemble_postings(spark, d)
     store = scratch_path(spark, "insert_new", "store")
-    path = write_state(state.insert_new(_t(spark, d, "postings"), batch, params.run_ts), store)
-    return read_state(spark, path)
+    path = write_state(state.insert_new(postings, batch, params.run_ts), store)
+    out = read_state(spark, path)
+    files.write_text(spark, f"{path}/_counts.json", json.dumps({"saved": out.count() - postings.count()}))
+    return out
 
 
 def mark_sent(spark: SparkSession, d: str) -> DataFrame:
@@ -281,8 +290,8 @@ def salary_by_city(spark: SparkSession, d: str) -> DataFrame:
 # ---------------------------------------------------------------- enrichment
 
 
-def _roles(spark: SparkSession, d: str) -> list[str]:
-    return enrich.role_list(_t(spark, d, "target_roles"))
+def _roles(spark: SparkSession, d: str) -> Column:
+    return enrich.role_text(_t(spark, d, "target_roles"))
 
 
 def relevance_requests(spark: SparkSession, d: str) -> DataFrame:
@@ -327,49 +336,25 @@ def summary_lists(spark: SparkSession, d: str) -> DataFrame:
     return enrich.summary_lists(_t(spark, d, "model_attempts"))
 
 
-def batch_inference_job(spark: SparkSession, d: str) -> DataFrame:
-    """Score today's relevance and summary requests with the offline stand-in model.
-
-    The attempt log is written once and read back, so nothing downstream calls
-    the model again.
-    """
+def batch_inference_job(spark: SparkSession, d: str, model_factory: ModelFactory) -> DataFrame:
+    """Score today's relevance and summary requests with a model; the attempt log is written once and read back."""
     params = run_params(spark)
     postings = _t(spark, d, "postings")
     requests = enrich.relevance_requests(state.pending_relevance(postings, params.as_of), _roles(spark, d)).unionByName(
         enrich.summary_requests(state.pending_summary(postings, params.as_of))
     )
-    path = scratch_path(spark, "batch_inference", "attempts")
-    batch_inference(requests, RoleMatchModel).write.mode("overwrite").parquet(path)
-    return spark.read.schema(MODEL_ATTEMPTS).parquet(path)
+    return stored(batch_inference(requests, model_factory), "attempts")
 
 
-def inference_retry_loop(spark: SparkSession, d: str, max_rounds: int = 3) -> DataFrame:
-    """Re-issue due requests of the attempt log round by round until each is final.
+def inference_retry_loop(spark: SparkSession, d: str, model_factory: ModelFactory) -> DataFrame:
+    """Re-issue the attempt log's open requests until each is final; one resolved row per request.
 
-    Open requests are matched to today's rebuilt prompts by posting and task;
-    each round calls the stand-in model for the due attempt and appends the new
-    rows to the log (written per round).  The result is the resolution of the
-    grown log, one row per request.
+    Prompts are rebuilt from the stored postings, whatever their state now.
     """
     postings = _t(spark, d, "postings")
-    log = _t(spark, d, "model_attempts")
-    prompts = enrich.relevance_requests(postings.select("id", "title", "description"), _roles(spark, d)).unionByName(
-        enrich.summary_requests(postings.where(F.col("is_relevant").eqNullSafe(True)).select("id", "description"))
-    ).select(F.col("id").alias("posting_id"), "task", "prompt")
-    root = scratch_path(spark, "inference_retry_loop")
-    for round_no in range(max_rounds):
-        due = enrich.retry_schedule(log).join(prompts, ["posting_id", "task"])
-        due = due.select("request_id", F.col("posting_id").alias("id"), "task", "prompt", "next_attempt", "due_at")
-        fresh = batch_inference(due, RoleMatchModel, first_attempt_col="next_attempt")
-        fresh = stamp_attempts(fresh.join(due.select("request_id", "due_at"), "request_id", "left")).select(*MODEL_ATTEMPTS.names)
-        path = f"{root}/round={round_no}"
-        fresh.write.mode("overwrite").parquet(path)
-        added = spark.read.schema(MODEL_ATTEMPTS).parquet(path)
-        if added.isEmpty():
-            break
-        log = log.unionByName(added)
-        log.write.mode("overwrite").parquet(f"{root}/log_{round_no}")
-        log = spark.read.schema(MODEL_ATTEMPTS).parquet(f"{root}/log_{round_no}")
+    prompts = enrich.relevance_requests(postings, _roles(spark, d)).unionByName(enrich.summary_requests(postings))
+    prompts = prompts.groupBy(F.col("id").alias("posting_id"), "task").agg(F.min("prompt").alias("prompt"))
+    log = retry_rounds(_t(spark, d, "model_attempts"), prompts, model_factory)
     return enrich.resolve_attempts(log).select(*enrich.RESOLVED_COLUMNS)
 
 
@@ -448,7 +433,7 @@ def run_funnel(spark: SparkSession, d: str) -> DataFrame:
     postings = _t(spark, d, "postings")
     known = postings.count()
     ing = _ingest.ingest(
-        _t(spark, d, "search_pages"), _t(spark, d, "detail_pages"), postings, _t(spark, d, "city_forms"),
+        _facts(spark, d), _t(spark, d, "detail_pages"), postings, _t(spark, d, "city_forms"),
         params.run_ts, f"{root}/store", f"{root}/quarantine", link_counts=True,
     )
     dig = _digest_on(spark, d, ing.state, f"{root}/digest")
@@ -485,10 +470,14 @@ def stream_ingest_pages(spark: SparkSession, d: str) -> DataFrame:
 
 
 def incremental_run(spark: SparkSession, d: str) -> DataFrame:
-    """The store after ingesting and publishing whatever pages arrived since the last run."""
+    """The store after ingesting and publishing whatever pages arrived since the last run.
+
+    Progress and store states stay in the warehouse folder, so name one with
+    ``hirelake.warehouse`` to resume in a later session.
+    """
     return streams.incremental_run(
         spark, d, _t(spark, d, "search_pages"), _t(spark, d, "postings"), _t(spark, d, "model_attempts"),
         _t(spark, d, "delivery_receipts"), _t(spark, d, "city_forms"), _roles(spark, d), run_params(spark),
-        scratch_path(spark, "incremental_run"),
+        resumable_path(spark, "incremental_run", d),
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -24,6 +25,9 @@ def build_session(master: str = "local[*]", app_name: str = "hirelake",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.optimizer.runtime.bloomFilter.enabled", "true")
+        .config("spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold", "1g")
+        .config("spark.sql.optimizer.runtime.bloomFilter.maxNumItems", "40000000")
+        .config("spark.sql.optimizer.runtime.bloomFilter.maxNumBits", "335544320")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -76,6 +80,11 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return f"{warehouse_root(spark)}/{tail}/{uuid.uuid4().hex[:12]}"
 
 
+def resumable_path(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The folder under the warehouse where a job over one set of tables finds its earlier progress."""
+    return f"{warehouse_root(spark)}/{job}/{hashlib.sha256(tables_dir.encode()).hexdigest()[:12]}"
+
+
 @dataclass(frozen=True)
 class RunParams:
     """Parameters of one ingest-and-digest run.

@@ -7,6 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ..session import scratch_path
 from . import files
 from .schemas import POSTINGS, TABLES
 
@@ -62,19 +63,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_declared(spark, table_path(folder, name), TABLES[name])
 
 
+SCAN_PARTITIONS_CONF = "hirelake.scan.partitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores before per-row heavy work, only when it has too few partitions.
+    """Repartition a scan before heavy per-row work to the number ``hirelake.scan.partitions`` names.
 
-    A small table stored as one row group scans as one task; a large one
-    already has many splits and is left as it is, so no shuffle is added at scale.
-    Streaming frames are left alone.
+    Unset, as it should be for large tables, a scan keeps the splits its files
+    give.  It helps tables stored as a single row group, which scan as one task.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS_CONF, None)
+    return df.repartition(int(partitions)) if partitions and not df.isStreaming else df
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to a new folder of the warehouse and read it back."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 # ---------------------------------------------------------------- posting store
@@ -131,12 +137,13 @@ def write_state(df: DataFrame, root: str, version: int | None = None) -> str:
     never sees a half-written state.  With ``version`` the folder is fixed, which
     makes a replayed micro-batch find its own earlier output.  States are
     partitioned by ``published_at``, so the day's selections read only the
-    day's files.
+    day's files; rows are gathered by day first (large days split), so the number
+    of files follows the data, not tasks times days.
     """
     spark = df.sparkSession
     path = f"{root.rstrip('/')}/v{version:08d}" if version is not None else next_version_path(spark, root)
     (
-        df.select(*POSTINGS.names).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        df.select(*POSTINGS.names).hint("rebalance", STATE_PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "static")
         .partitionBy(STATE_PARTITION).parquet(path)
     )
     return path

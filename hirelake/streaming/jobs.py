@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -32,11 +32,16 @@ from ..sources.tables import read_state, store_versions, table_path, write_state
 WATERMARK = "30 days"
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType,
-                 max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the files of the table ``<name>.parquet`` in ``folder``, be it one file or a folder of parts."""
+FILES_PER_BATCH_CONF = "hirelake.stream.files_per_batch"
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
+    """Stream the files of the table ``<name>.parquet`` in ``folder``, be it one file or a folder of parts.
+
+    ``hirelake.stream.files_per_batch`` (default 1000) sets how many files one micro-batch takes.
+    """
     path = table_path(folder, name.removesuffix(".parquet"))
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", spark.conf.get(FILES_PER_BATCH_CONF, "1000"))
     if files.is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", path.rpartition("/")[2]).parquet(folder)
@@ -88,6 +93,10 @@ _RESOLVED_RAW = T.StructType([
 _STATE = T.StructType([T.StructField("rows", T.StringType()), T.StructField("emitted", T.BooleanType())])
 
 
+def _nulls_first(item: list) -> list:
+    return [(value is not None, value or "") for value in item]
+
+
 def _resolve_group(key, batches: Iterator[pd.DataFrame], group_state) -> Iterator[pd.DataFrame]:
     """Keep a request's distinct attempts; emit once its final attempt is settled.
 
@@ -110,7 +119,7 @@ def _resolve_group(key, batches: Iterator[pd.DataFrame], group_state) -> Iterato
                 at = pd.Timestamp(rec.attempted_at)
                 item = [at.isoformat(), rec.outcome, rec.body, rec.posting_id, rec.task]
                 a = int(rec.attempt)
-                if a not in rows or item < rows[a]:
+                if a not in rows or _nulls_first(item) < _nulls_first(rows[a]):
                     rows[a] = item
                 latest_ms = max(latest_ms, int(at.value // 1_000_000))
     terminal = sorted(a for a, r in rows.items() if r[1] in enrich.TERMINAL or a >= enrich.MAX_ATTEMPTS)
@@ -205,6 +214,7 @@ def stream_ingest_pages(spark: SparkSession, folder: str, search_pages: DataFram
     earliest capture wins.  Rejected pages go to a quarantine folder per batch.
     """
     store_root = f"{out_dir}/store"
+    search_pages = links.stored_facts(search_pages)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if committed(spark, store_root, batch_id):
@@ -226,7 +236,7 @@ def stream_ingest_pages(spark: SparkSession, folder: str, search_pages: DataFram
 
 
 def incremental_run(spark: SparkSession, folder: str, search_pages: DataFrame, postings: DataFrame,
-                    attempts: DataFrame, receipts: DataFrame, city_forms: DataFrame, roles: list[str],
+                    attempts: DataFrame, receipts: DataFrame, city_forms: DataFrame, roles: Column,
                     params: RunParams, out_dir: str, name: str = "detail_pages") -> DataFrame:
     """Ingest and publish whatever posting pages arrived since the last run.
 
@@ -235,6 +245,7 @@ def incremental_run(spark: SparkSession, folder: str, search_pages: DataFrame, p
     rewritten by each batch from the state it leaves.
     """
     store_root = f"{out_dir}/store"
+    search_pages = links.stored_facts(search_pages)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if committed(spark, store_root, batch_id):

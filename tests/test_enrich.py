@@ -1,10 +1,9 @@
 """Attempt resolution, retry schedule, verdicts and the model-call loop."""
 
 import datetime as dt
-import json
 
 from hirelake.operators import enrich
-from hirelake.operators.inference import ModelReply, RoleMatchModel, batch_inference, call_with_retries, envelope
+from hirelake.operators.inference import ModelReply, batch_inference, call_with_retries, envelope, retry_rounds
 from hirelake.sources.schemas import MODEL_ATTEMPTS
 
 T0 = dt.datetime(2026, 2, 27, 10, 0, tzinfo=dt.timezone.utc)
@@ -63,15 +62,51 @@ def test_call_with_retries_stops_on_final():
     assert len(rows) == 1
 
 
-def test_batch_inference_with_stub_model(spark):
+def test_batch_inference_with_a_model(spark):
+    roles = spark.createDataFrame([("Data Steward",), ("Аналитик данных",), (None,), ("Data Steward",)], "role_name string")
     requests = enrich.relevance_requests(
         spark.createDataFrame([("p1", "Senior Data Steward", "d"), ("p2", "Бухгалтер", "d")], "id string, title string, description string"),
-        ["Data Steward", "Аналитик данных"],
+        enrich.role_text(roles),
     )
-    out = batch_inference(requests, RoleMatchModel, partitions=2)
+    prompt = requests.where("id = 'p1'").first().prompt
+    assert "- Data Steward\n- Аналитик данных\n\n" in prompt
+
+    def steward_model():
+        return lambda prompt: ModelReply("ok", 200, envelope("yes" if 'title: "Senior' in prompt else "no"))
+
+    out = batch_inference(requests, steward_model, partitions=2)
     res = {r.posting_id: r for r in enrich.resolve_attempts(out).collect()}
     assert {k: v.reply for k, v in res.items()} == {"p1": "yes", "p2": "no"}
-    prompt = requests.where("id = 'p1'").first().prompt
-    assert "Data Steward" in prompt and "Аналитик данных" in prompt and "yes or no" in prompt
-    summary = json.loads(json.loads(RoleMatchModel()("Summarise\n\nDescription:\nA firm.\nDo x\nKnow y").body)["candidates"][0]["content"]["parts"][0]["text"])
-    assert summary["about_company"] == "A firm."
+
+
+def test_retry_rounds_make_one_attempt_each(spark):
+    attempts = log(spark, "a", ["rate_limited"]) + [("b", "gone", "summary", 1, "network_error", None, None, T0)]
+    prompts = spark.createDataFrame([("p1", "relevance", "ask")], "posting_id string, task string, prompt string")
+
+    def busy_model():
+        return lambda prompt: ModelReply("rate_limited", 429, None)
+
+    grown = retry_rounds(spark.createDataFrame(attempts, MODEL_ATTEMPTS), prompts, busy_model)
+    times = {(r.request_id, r.attempt): (r.outcome, r.attempted_at) for r in grown.collect()}
+    start = T0.replace(tzinfo=None)
+    assert times == {
+        ("a", 1): ("rate_limited", start + dt.timedelta(seconds=10)),
+        ("a", 2): ("rate_limited", start + dt.timedelta(seconds=12)),
+        ("a", 3): ("rate_limited", start + dt.timedelta(seconds=16)),
+        ("b", 1): ("network_error", start),
+        ("b", 2): ("other_error", start + dt.timedelta(seconds=2)),
+    }
+
+
+def test_latest_reply_counts_repeated_rows(spark):
+    rows = [("x", "p1", "relevance", 1, "ok", 200, envelope("yes"), T0 + dt.timedelta(hours=h)) for h in (0, 2)]
+    rows.append(("y", "p1", "relevance", 1, "ok", 200, envelope("no"), T0 + dt.timedelta(hours=1)))
+    replies = enrich.latest_replies(enrich.resolve_attempts(spark.createDataFrame(rows, MODEL_ATTEMPTS)), "relevance")
+    assert [r.reply for r in replies.collect()] == ["yes"]
+
+
+def test_summary_with_a_repeated_key(spark):
+    pending = spark.createDataFrame([("p1",)], "id string")
+    replies = spark.createDataFrame([("p1", '{"about_company": "A", "about_company": "B"}')], "id string, reply string")
+    row = enrich.parse_summaries(pending, replies).first()
+    assert (row.about_company, row.parse_ok) == ("B", True)

@@ -35,7 +35,7 @@ def test_ingest_adds_new_urls_once(spark, sf001, tmp_dir):
 
 def test_digest_is_idempotent(spark, sf001, tmp_dir):
     t = {n: read_table(spark, sf001, n) for n in ["postings", "model_attempts", "delivery_receipts", "target_roles"]}
-    roles = enrich.role_list(t["target_roles"])
+    roles = enrich.role_text(t["target_roles"])
     one = digest.daily_digest(t["postings"], t["model_attempts"], t["delivery_receipts"], roles, DEMO_RUN,
                               f"{tmp_dir}/run1", f"{tmp_dir}/store", f"{tmp_dir}/outbox")
     first_outbox = sorted(r.id for r in one.outbox.collect())
@@ -103,7 +103,7 @@ def test_stream_ingest_matches_batch_ingest(spark, sf001, tmp_dir):
 def test_incremental_run_restarts_without_change(spark, sf001, tmp_dir):
     t = {n: read_table(spark, sf001, n) for n in
          ["search_pages", "postings", "model_attempts", "delivery_receipts", "city_forms", "target_roles"]}
-    roles = enrich.role_list(t["target_roles"])
+    roles = enrich.role_text(t["target_roles"])
     args = (spark, sf001, t["search_pages"], t["postings"], t["model_attempts"], t["delivery_receipts"],
             t["city_forms"], roles, DEMO_RUN, f"{tmp_dir}/inc")
     first = rows(streams.incremental_run(*args))
