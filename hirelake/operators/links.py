@@ -75,8 +75,8 @@ def page_facts(search_pages: DataFrame) -> DataFrame:
 
 
 def stored_facts(search_pages: DataFrame) -> DataFrame:
-    """Page facts written once and read back, for jobs that use them more than once."""
-    return stored(page_facts(search_pages), "page_facts")
+    """Page facts written once and read back, for jobs that use them more than once; stored facts stay as they are."""
+    return search_pages if "anchors" in search_pages.columns else stored(page_facts(search_pages), "page_facts")
 
 
 def harvest_links(search_pages: DataFrame) -> DataFrame:
