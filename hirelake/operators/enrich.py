@@ -117,7 +117,8 @@ def resolve_attempts(attempts: DataFrame) -> DataFrame:
     By attempt number, the final attempt is the first that succeeded or failed
     for good, or the third retryable failure; later attempts are ignored.  The
     reply of a final 'ok' is the envelope text ('' when malformed); other final
-    outcomes reply ''.  ``last_at`` is when the request's log rows end.
+    outcomes reply ''.  ``last_at`` is when the request's log rows end and
+    ``final_at`` when those of its final attempt do.
     """
     rows = distinct_attempts(attempts)
     per_request = Window.partitionBy("request_id")
@@ -133,6 +134,7 @@ def resolve_attempts(attempts: DataFrame) -> DataFrame:
         F.max(F.when(at_final, F.col("body"))).alias("_body"),
         F.count_if(in_scope).alias("attempts"),
         F.max("last_at").alias("last_at"),
+        F.max(F.when(at_final, F.col("last_at"))).alias("final_at"),
     )
     final = F.col("final_attempt").isNotNull()
     reply = F.when(~final, F.lit(None).cast("string")).when(
@@ -141,7 +143,7 @@ def resolve_attempts(attempts: DataFrame) -> DataFrame:
     return out.select(
         "request_id", "posting_id", "task", final.alias("final"),
         F.col("final_attempt").cast("int"), "outcome", reply.alias("reply"),
-        F.col("attempts").cast("int"), "last_at",
+        F.col("attempts").cast("int"), "last_at", "final_at",
     )
 
 
@@ -179,6 +181,23 @@ def latest_replies(resolved: DataFrame, task: str) -> DataFrame:
     return best.select(F.col("posting_id").alias("id"), F.col("_r.reply").alias("reply"))
 
 
+def reuse_replies(requests: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Answers for open requests from requests that asked the same and got a reply.
+
+    A request is open while no attempt settled it.  Task and prompt must be equal
+    to the letter; they are compared by digest, so no prompt crosses a shuffle.
+    Of several answered requests the one settled last gives the reply, then the
+    one with the least id.  Open requests without a match give no row.
+    """
+    asked = requests.select("request_id", "posting_id", "task", F.sha2("prompt", 256).alias("prompt_digest"))
+    settled = resolve_attempts(attempts).where("final").select("request_id", "outcome", "reply", "final_at")
+    answered = settled.where((F.col("outcome") == "ok") & (strip("reply") != "")).join(asked, "request_id")
+    newest_first = F.struct((-F.unix_micros("final_at")).alias("age"), F.col("request_id").alias("source_request_id"), "reply")
+    source = answered.groupBy("task", "prompt_digest").agg(F.min(newest_first).alias("source"))
+    return asked.join(settled, "request_id", "left_anti").join(source, ["task", "prompt_digest"]).select(
+        "request_id", "posting_id", "task", "source.source_request_id", "source.reply")
+
+
 # ---------------------------------------------------------------- verdicts and summaries
 
 

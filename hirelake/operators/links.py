@@ -227,6 +227,34 @@ def keyword_yield(search_pages: DataFrame, postings: DataFrame) -> DataFrame:
     )
 
 
+def search_term_plan(search_pages: DataFrame) -> DataFrame:
+    """Search terms in the order in which each adds the most URLs to those before it.
+
+    URLs found by the same set of terms count together, so every step reads a
+    small stored table of term sets and not the links.  The steps end when no
+    term adds a URL; terms without a row find nothing of their own.
+    """
+    links = kept_links(search_pages).where(_valid_url())
+    by_url = links.groupBy("url").agg(F.array_sort(F.collect_set("keyword")).alias("keywords"))
+    term_sets = stored(by_url.groupBy("keywords").agg(F.count("*").alias("urls")), "term_sets")
+    taken, plan, covered = [], [], 0
+    while True:
+        left = term_sets.where(~F.arrays_overlap("keywords", F.lit(taken).cast("array<string>"))) if taken else term_sets
+        terms = left.select(F.explode("keywords").alias("keyword"), "urls", (F.size("keywords") == 1).alias("own")).groupBy("keyword").agg(
+            F.sum("urls").alias("added"), F.bool_and("own").alias("unshared"))
+        ranked = terms.orderBy(F.desc("added"), "keyword").collect()
+        if not ranked:
+            break
+        for place, term in enumerate(ranked):
+            # Taking a term lowers the others' counts, except those of terms that share no URL.
+            if place and not term.unshared:
+                break
+            taken.append(term.keyword)
+            covered += term.added
+            plan.append((len(taken), term.keyword, term.added, covered))
+    return search_pages.sparkSession.createDataFrame(plan, "rank int, keyword string, added_urls bigint, covered_urls bigint")
+
+
 def approx_distinct_links(search_pages: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Per search term over all crawls: link rows and a HyperLogLog++ estimate of distinct URLs.
 

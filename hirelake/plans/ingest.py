@@ -54,14 +54,16 @@ def candidate_postings(search_pages: DataFrame, detail_pages: DataFrame, posting
 
 
 def ingest(search_pages: DataFrame, detail_pages: DataFrame, postings: DataFrame, city_forms: DataFrame,
-           run_ts: dt.datetime, store_root: str, quarantine_path: str, link_counts: bool = False) -> IngestResult:
+           run_ts: dt.datetime, store_root: str, quarantine_path: str, link_counts: bool = False,
+           version: int | None = None) -> IngestResult:
     """Insert the postings of new URLs into the store and write its next state.
 
     The classified candidates (noise-free HTML, without the raw page) are
     persisted while the rejects and then the store are written, so the link
     joins and the page cleaning run once.  Only pages of new URLs are kept.
     Counts of parsed, saved and badly dated rows are always taken; with
-    ``link_counts`` the found and new link counts are added too.
+    ``link_counts`` the found and new link counts are added too.  ``version``
+    fixes the number of the new store state.
     """
     spark = postings.sparkSession
     search_pages = links.stored_facts(search_pages)
@@ -70,7 +72,7 @@ def ingest(search_pages: DataFrame, detail_pages: DataFrame, postings: DataFrame
     try:
         assembled, rejected = split_candidates(classified, city_forms)
         rejected.write.mode("overwrite").parquet(quarantine_path)
-        path = write_state(state.insert_new(postings, assembled, run_ts), store_root)
+        path = write_state(state.insert_new(postings, assembled, run_ts), store_root, version)
         parsed = classified.where(F.col("reason").isNull()).select("canonical_url").distinct().count()
     finally:
         classified.unpersist()

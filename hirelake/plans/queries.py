@@ -2,8 +2,8 @@
 
 ``tables_dir`` holds one ``<name>.parquet`` per table (``search_pages``,
 ``detail_pages``, ``postings``, ``model_attempts``, ``delivery_receipts``,
-``raw_exports``, ``search_terms``, ``city_forms``, ``target_roles``).  Run
-parameters (the day, the run time, the chat and the run id) come from the
+``raw_exports``, ``search_terms``, ``city_forms``, ``target_roles``,
+``model_requests``, ``store_states``, ``outbox_messages``).  Run parameters (the day, the run time, the chat and the run id) come from the
 session settings ``hirelake.run.*`` (see :func:`hirelake.session.run_params`).
 Jobs that write tables put them in a fresh folder under the warehouse
 (``hirelake.warehouse``, else the checkpoint directory) and return what they
@@ -17,7 +17,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import enrich, links, market, metrics, normalize, pages, render, state
+from ..operators import enrich, history, links, market, metrics, normalize, pages, render, state
 from ..operators.inference import ModelFactory, batch_inference, retry_rounds
 from ..functions import fields as FL
 from ..functions.dates import publication_date
@@ -27,6 +27,7 @@ from ..sources import exports, files
 from ..sources.schemas import ASSEMBLED
 from ..sources.tables import read_state, read_table, scan_postings as _scan_postings, stored, table_path, write_state
 from ..streaming import jobs as streams
+from . import backfill as _backfill
 from . import digest as _digest
 from . import ingest as _ingest
 
@@ -178,6 +179,11 @@ def keyword_yield(spark: SparkSession, d: str) -> DataFrame:
     return links.keyword_yield(_facts(spark, d), _t(spark, d, "postings"))
 
 
+def search_term_plan(spark: SparkSession, d: str) -> DataFrame:
+    """Search terms ranked by the posting links that each adds to those before it."""
+    return links.search_term_plan(_t(spark, d, "search_pages"))
+
+
 def approx_distinct_links(spark: SparkSession, d: str) -> DataFrame:
     """Per search term: link rows and a sketch estimate of distinct canonical URLs."""
     return links.approx_distinct_links(_t(spark, d, "search_pages"))
@@ -287,6 +293,21 @@ def salary_by_city(spark: SparkSession, d: str) -> DataFrame:
     return market.salary_by_city(_t(spark, d, "postings"))
 
 
+def store_history(spark: SparkSession, d: str) -> DataFrame:
+    """Per posting id, the states it passed through from run to run, with purges and returns."""
+    return history.store_history(_t(spark, d, "store_states"))
+
+
+def outbox_dedup(spark: SparkSession, d: str) -> DataFrame:
+    """One message per posting id from the outboxes of all runs, the earliest."""
+    return history.first_offers(_t(spark, d, "outbox_messages"))
+
+
+def posting_changes(spark: SparkSession, d: str) -> DataFrame:
+    """Fields of stored postings that the site shows differently since they were stored."""
+    return history.posting_changes(_t(spark, d, "detail_pages"), _t(spark, d, "postings"), _t(spark, d, "city_forms"))
+
+
 # ---------------------------------------------------------------- enrichment
 
 
@@ -321,6 +342,11 @@ def retry_schedule(spark: SparkSession, d: str) -> DataFrame:
     return enrich.retry_schedule(_t(spark, d, "model_attempts"))
 
 
+def reuse_replies(spark: SparkSession, d: str) -> DataFrame:
+    """Open model requests answered from logged replies to the same prompt."""
+    return enrich.reuse_replies(_t(spark, d, "model_requests"), _t(spark, d, "model_attempts"))
+
+
 def relevance_verdicts(spark: SparkSession, d: str) -> DataFrame:
     """Verdicts for the day's unjudged postings from the logged relevance replies."""
     return enrich.verdicts_for(_t(spark, d, "postings"), _t(spark, d, "model_attempts"), run_params(spark).as_of)
@@ -390,6 +416,17 @@ def ingest_postings(spark: SparkSession, d: str) -> DataFrame:
     return result.state
 
 
+def backfill_crawls(spark: SparkSession, d: str) -> DataFrame:
+    """Every captured crawl ingested in turn, with counts per crawl.
+
+    Like ``incremental_run`` it resumes from the warehouse folder: finished crawls are skipped.
+    """
+    return _backfill.backfill_crawls(
+        _t(spark, d, "search_pages"), _t(spark, d, "detail_pages"), _t(spark, d, "postings"), _t(spark, d, "city_forms"),
+        resumable_path(spark, "backfill_crawls", d),
+    )
+
+
 def _digest_on(spark: SparkSession, d: str, postings: DataFrame, root: str) -> _digest.DigestResult:
     return _digest.daily_digest(
         postings, _t(spark, d, "model_attempts"), _t(spark, d, "delivery_receipts"), _roles(spark, d),

@@ -44,6 +44,12 @@ MODEL_ATTEMPTS = _schema(
     "http_status int, body string, attempted_at timestamp"
 )
 DELIVERY_RECEIPTS = _schema("posting_id string, ok boolean, error string, received_at timestamp")
+MODEL_REQUESTS = _schema("request_id string, posting_id string, task string, prompt string, created_at timestamp")
+STORE_STATES = _schema(
+    "run_ts timestamp, id string, url string, published_at date, processed_at timestamp, is_relevant boolean, "
+    "summary_duties string, summary_requirements string, summary_company string, sent_to_telegram boolean"
+)
+OUTBOX_MESSAGES = _schema("run_ts timestamp, id string, chat_id string, text string, parse_mode string")
 
 RAW_FIELDS = _schema(
     "url string, title string, company string, publication_line string, published_date string, "
@@ -80,4 +86,7 @@ TABLES = {
     "model_attempts": MODEL_ATTEMPTS,
     "delivery_receipts": DELIVERY_RECEIPTS,
     "raw_exports": RAW_EXPORTS,
+    "model_requests": MODEL_REQUESTS,
+    "store_states": STORE_STATES,
+    "outbox_messages": OUTBOX_MESSAGES,
 }
