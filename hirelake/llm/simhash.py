@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .components import connected_components
+from hirelake.operators.components import connected_components
+
 from .tables import stored
 
 HASH_SEED = 42

@@ -14,8 +14,9 @@ import duckdb
 import pytest
 from tokenizers import Tokenizer
 
-from hirelake.llm import (bpe, chat, components, decontamination, exact_dedup, language_id, main_text, packing,
+from hirelake.llm import (bpe, chat, decontamination, exact_dedup, language_id, main_text, packing,
                           personal_data, simhash, token_counts, warc)
+from hirelake.operators import components
 
 DOCS = "doc_id long, text string, kept string, text_sha256 string"
 WORDS = "one two three four five six seven eight nine ten eleven twelve".split()
