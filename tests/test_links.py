@@ -3,7 +3,7 @@
 import datetime as dt
 
 from hirelake.operators import links
-from hirelake.sources.schemas import POSTINGS, SEARCH_PAGES
+from hirelake.sources.schemas import DETAIL_PAGES, POSTINGS, SEARCH_PAGES
 
 AT = dt.datetime(2026, 2, 27, 8, 0, tzinfo=dt.timezone.utc)
 
@@ -79,3 +79,35 @@ def test_search_frontier(spark):
     assert links.search_frontier(terms, "full").count() == 200
     enc = [r.url for r in out if r.keyword != "ML"][0]
     assert "text=C%2B%2B+%26+%D0%90%D0%BD%D0%B0%D0%BB%D0%B8%D1%82%D0%B8%D0%BA&" in enc
+
+
+def vacancy(n):
+    return f"https://v.example/vacancy/{n}"
+
+
+def stored_posting(spark, url):
+    return spark.createDataFrame([("x", url) + (None,) * 20], POSTINGS)
+
+
+def test_keyword_yield(spark):
+    sp = pages_df(spark, [("a", 0, "ok", page(vacancy(1), vacancy(1) + "?x", vacancy(2))), ("a", 1, "ok", page(vacancy(3), "?none")),
+                          ("b", 0, "ok", page(vacancy(2), vacancy(4))), ("b", 1, "timeout", None), ("b", 2, "ok", page(vacancy(5))),
+                          ("c", 0, "ok", page(None)), ("d", 0, "error", None)])
+    got = {r.keyword: tuple(r)[1:] for r in links.keyword_yield(sp, stored_posting(spark, vacancy(1) + "?legacy")).collect()}
+    # pages, links, distinct, new and unshared URLs
+    assert got == {"a": (2, 4, 3, 2, 2), "b": (1, 2, 2, 2, 1), "c": (1, 0, 0, 0, 0)}
+
+
+def test_approximate_distinct_links(spark):
+    sp = pages_df(spark, [("a", n, "ok", page(*[vacancy(i) for i in range(n * 10, n * 10 + 20)])) for n in range(20)] + [("b", 0, "ok", page(vacancy(1)))])
+    got = {r.keyword: (r.links, r.approx_urls) for r in links.approx_distinct_links(sp).collect()}
+    assert got["b"] == (1, 1.0) and got["a"][0] == 400 and abs(got["a"][1] - 210) <= 10
+
+
+def test_pages_of_new_links_keep_failures_and_repeats(spark):
+    sp = pages_df(spark, [("a", 0, "ok", page(vacancy(1), vacancy(2)))])
+    captured = [(1, vacancy(1), "ok", "known", AT), (1, vacancy(2) + "?a", "ok", "new", AT), (2, vacancy(2) + "?a", "timeout", None, AT),
+                (1, vacancy(2) + "?a", "ok", "new", AT), (1, vacancy(3), "ok", "never linked", AT)]
+    got = links.new_detail_pages(sp, spark.createDataFrame(captured, DETAIL_PAGES), stored_posting(spark, vacancy(1))).collect()
+    assert sorted((r.crawl_id, r.status, r.html, r.canonical_url) for r in got) == [
+        (1, "ok", "new", vacancy(2)), (1, "ok", "new", vacancy(2)), (2, "timeout", None, vacancy(2))]

@@ -5,10 +5,12 @@ import json
 from pathlib import Path
 from urllib.parse import urlparse
 
-from hirelake.operators import links, normalize, render, state
+from hirelake.operators import enrich, links, normalize, render, state
+from hirelake.plans import digest, snapshot
 from hirelake.plans import queries as q
 from hirelake.session import DEMO_RUN, resumable_path
-from hirelake.sources.schemas import POSTINGS, RAW_EXPORTS
+from hirelake.sources.exports import CSV_OPTIONS
+from hirelake.sources.schemas import CITY_FORMS, MODEL_ATTEMPTS, POSTINGS, RAW_EXPORTS
 from hirelake.sources.tables import read_table, store_versions
 from hirelake.streaming.jobs import stream_receipts
 
@@ -97,3 +99,35 @@ def test_a_resumed_stream_reads_only_new_files(spark, sf0001, tmp_dir):
     stream_receipts(spark, tmp_dir, postings, f"{tmp_dir}/out")
     assert len(store_versions(spark, f"{tmp_dir}/out/store")) == 2
     assert resumable_path(spark, "job", "a") == resumable_path(spark, "job", "a") != resumable_path(spark, "job", "b")
+
+
+def test_logged_replies_reach_the_store(spark, tmp_dir):
+    def logged(posting, task, text):
+        body = json.dumps({"candidates": [{"content": {"parts": [{"text": text}]}}]})
+        return (f"{posting}-{task}", posting, task, 1, "ok", 200, body, dt.datetime(2026, 2, 27, 9))
+
+    unset = dict.fromkeys(("is_relevant", "summary_duties", "summary_requirements", "summary_company"))
+    texts = unset | {"description": "Отчёты"}
+    made = [POSTING | texts | {"id": i} for i in ("yes", "no", "silent")]
+    made.append(POSTING | texts | {"id": "other day", "published_at": dt.date(2026, 2, 26)})
+    postings = spark.createDataFrame([tuple(r.get(c) for c in POSTINGS.names) for r in made], POSTINGS)
+    summary = '{"about_company": "О нас", "responsibilities": ["a", "b"], "requirements": []}'
+    log = spark.createDataFrame([logged("yes", "relevance", " YES\n"), logged("no", "relevance", "no"), logged("other day", "relevance", "yes"),
+                                 logged("yes", "summary", summary), logged("no", "summary", summary)], MODEL_ATTEMPTS)
+    resolved = enrich.resolve_attempts(log)
+
+    judged = digest.judge(postings, resolved, enrich.role_text(spark.createDataFrame([("BI",)], "role_name string")), DEMO_RUN, f"{tmp_dir}/judge")
+    assert {r.id: r.is_relevant for r in judged.collect()} == {"yes": True, "no": False, "silent": False, "other day": None}
+    done = {r.id: (r.summary_company, r.summary_duties, r.summary_requirements)
+            for r in digest.summarise(judged, resolved, DEMO_RUN, f"{tmp_dir}/summarise").collect()}
+    assert done == {"yes": ("О нас", "a\nb", "Не указано"), "no": (None,) * 3, "silent": (None,) * 3, "other day": (None,) * 3}
+
+
+def test_snapshot_cleans_the_newest_export(spark, tmp_dir):
+    options = {k: v for k, v in CSV_OPTIONS.items() if k != "nullValue"}
+    for day, title in (("2026-02-26", "Старый"), ("2026-02-27", ' Новый, "второй"\nряд ')):
+        raw = {"url": "https://x.example/vacancy/7?a=1", "title": title, "published_date": "27 февраля 2026"}
+        spark.createDataFrame([tuple(raw.get(c) for c in RAW_EXPORTS.names)], RAW_EXPORTS).write.options(**options).csv(f"{tmp_dir}/raw/export_{day}.csv")
+    out = snapshot.clean_csv_snapshot(spark, f"{tmp_dir}/raw", f"{tmp_dir}/clean", DEMO_RUN.as_of, spark.createDataFrame([], CITY_FORMS))
+    assert [(r.url, r.title, r.published_at) for r in out.collect()] == [
+        ("https://x.example/vacancy/7", 'Новый, "второй"\nряд', dt.date(2026, 2, 27))]
