@@ -316,3 +316,16 @@ SELECT r.request_id, r.posting_id, r.task, least(l.attempt + 1, 3)::INTEGER AS n
 FROM r JOIN latest l ON r.request_id = l.request_id
 WHERE NOT r.final
 """
+
+REUSE_REPLIES_SQL = rf"""
+WITH r AS ({RESOLVE_ATTEMPTS_SQL}),
+answered AS (
+  SELECT q.task, q.prompt, r.request_id, r.reply,
+         (SELECT max(attempted_at) FROM model_attempts m WHERE m.request_id = r.request_id AND m.attempt = r.final_attempt) AS final_at
+  FROM r JOIN model_requests q ON q.request_id = r.request_id
+  WHERE r.outcome = 'ok' AND regexp_matches(r.reply, '[^\s\x{{a0}}]'))
+SELECT o.request_id, o.posting_id, o.task, a.request_id AS source_request_id, a.reply
+FROM model_requests o JOIN answered a ON a.task = o.task AND a.prompt = o.prompt
+WHERE o.request_id NOT IN (SELECT request_id FROM r WHERE final)
+QUALIFY row_number() OVER (PARTITION BY o.request_id ORDER BY a.final_at DESC, a.request_id) = 1
+"""

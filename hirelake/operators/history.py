@@ -113,3 +113,30 @@ def posting_changes(detail_pages: DataFrame, postings: DataFrame, city_forms: Da
     return pairs.select("id", F.col("fetched_at").alias("captured_at"), F.inline(fields)).where(
         ~F.col("stored_value").eqNullSafe(F.col("captured_value"))
     ).select("id", "field", "stored_value", "captured_value", "captured_at")
+
+
+# ---------------------------------------------------------------- DuckDB statements of the same results
+# Each states, in DuckDB SQL over the tables registered as views, what the job of
+# the same name returns; the tests compare the two.
+
+STORE_HISTORY_SQL = """
+WITH judged AS (
+  SELECT id, run_ts, max(CASE WHEN sent_to_telegram THEN '4sent' WHEN is_relevant IS NULL THEN '0unjudged' WHEN NOT is_relevant THEN '1irrelevant'
+      WHEN summary_duties IS NOT NULL AND summary_requirements IS NOT NULL AND summary_company IS NOT NULL THEN '3summarised'
+      ELSE '2relevant' END) AS state
+  FROM store_states GROUP BY ALL),
+ids AS (SELECT id, min(run_ts) AS first_run FROM judged GROUP BY id),
+runs AS (SELECT DISTINCT run_ts FROM store_states),
+every_run AS (
+  SELECT ids.id, ids.first_run, runs.run_ts, coalesce(state[2:], 'absent') AS state
+  FROM ids JOIN runs ON runs.run_ts >= ids.first_run LEFT JOIN judged ON judged.id = ids.id AND judged.run_ts = runs.run_ts),
+marked AS (SELECT *, lag(state) OVER (PARTITION BY id ORDER BY run_ts) AS before FROM every_run)
+SELECT id, list(state ORDER BY run_ts) AS states, count(*) FILTER (state = 'absent')::INTEGER AS purges,
+       count(*) FILTER (before = 'absent')::INTEGER AS reingests, first_run
+FROM marked WHERE state IS DISTINCT FROM before GROUP BY id, first_run
+"""
+
+OUTBOX_DEDUP_SQL = """
+SELECT run_ts, id, chat_id, text, parse_mode FROM outbox_messages
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY run_ts, chat_id, text, parse_mode) = 1
+"""
