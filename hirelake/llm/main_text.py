@@ -24,15 +24,16 @@ from .tables import text_or_empty
 
 # Elements inside a line of text; any other element starts and ends a block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
-# Elements that never hold others, and elements whose content is no page text.
+# Elements that never hold others, and elements whose content is no page text.  A head is not among the
+# latter: its end tag may be left out, and what it holds is skipped by itself.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-RAW = "head|iframe|noscript|object|script|style|svg|template|textarea|title"
+RAW = "iframe|noscript|object|script|style|svg|template|textarea|title"
 # An opening tag of the first kind ends an open element of the second kind.
 CLOSES = {"li": "li", "dt": "dd", "dd": "dt", "tr": "tr", "td": "td", "th": "td", "option": "option", "p": "p"}
 
 _ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})(?=[\s/>]){_ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/]){_ATTRIBUTES}(?<=/)>|<(?P<raw>{RAW})(?=[\s/>]){_ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|\Z)"
     rf"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>{_ATTRIBUTES})>|<[!?/][^>]*>", re.I | re.S)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORDS = re.compile(r"[a-z]+")

@@ -113,6 +113,11 @@ def test_main_text(spark):
     assert got == {1: ("Title\nCafé is open.\nSecond part.", 32), 2: ("", 0), 3: ("", 0)}
 
 
+def test_pages_without_head_end_or_with_empty_drawings_keep_their_text():
+    page = "<html><head><meta charset=utf-8><title>T</title><style>p {}</style><body><p>One <svg class='a'/>two.<p>Three <svg><text>x</text></svg>four."
+    assert [b.text for b in main_text.blocks(page)] == ["One two.", "Three four."]
+
+
 def test_reparameterised_question(spark):
     item = "A farmer named Ben has 12 apples and sells 5 apples to Ann each day for 3 dollars so how many days until Ben has none"
     copy = item.replace("Ben", "Tom").replace("12", "40").replace("Ann", "Sue")
