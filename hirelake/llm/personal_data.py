@@ -1,10 +1,12 @@
 r"""Personal data in texts, and the words that would still give it away.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
-pattern.  Masking them is not enough where a word nearby occurs almost only
-with one of them.  How much a term tells about an entity is measured on the
-corpus as pointwise mutual information; a term that tells more than a set share
-of what the entity itself would is marked too.  All of it is Spark expressions.
+pattern.  Masking them is not enough where another word of the document occurs
+almost only with one of them.  How much a term tells about an entity is measured
+on the corpus as pointwise mutual information; a term that tells more than a set
+share of what the entity itself would is marked too.  That holds for entities
+that occur once as well: whoever searches the corpus for a term that hardly
+occurs elsewhere finds their document.  All of it is Spark expressions.
 
 Patterns start with ``\G|(?<!...)`` where an attempt inside a run of characters
 fails whenever the one at its start does; that keeps long runs linear.
@@ -28,12 +30,11 @@ NEEDS = {"email": r"@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "p
 KINDS = list(PATTERNS)
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
-# Characters on either side of an entity whose words count as occurring with it.
-CONTEXT = 60
-# Letters of a term; different texts in which a term must occur with an entity to count as evidence;
-# and the share of an entity's own information from which a term discloses it.
-LEAST_LETTERS, LEAST_TEXTS, DISCLOSURE = 4, 3, 0.8
-TERM = rf"(?<![^\s(\"'])\p{{L}}{{{LEAST_LETTERS},}}(?=[\s.,;:!?)\"']|\z)"
+# The share of an entity's own information from which a term discloses it.
+DISCLOSURE = 0.8
+# Where a word starts and ends; the parts of an e-mail address are no words.
+START, END = r"(?<![^\s(\"'])", r"(?=[\s.,;:!?)\"']|\z)(?![^\s(\"']*@)"
+WORD = rf"{START}\p{{L}}{{4,}}+{END}"
 
 
 def _digits(value: Column) -> Column:
@@ -88,36 +89,41 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
+def _words(pattern: str) -> Column:
+    return F.explode(F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(pattern), F.lit(0)), F.lower))).alias("term")
+
+
 def disclosing_terms(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """``id, text_key, terms``: per document, the terms that disclose an entity in it.
 
     ``docs`` has ``id, text_key, text`` for the whole corpus and ``spans`` the
     entities found in it.  With p the share of documents, a term t tells
     log(p(c,t) / (p(c) p(t))) about an entity c, which itself holds -log p(c).
+
+    Entities that occur in the same documents are told by the same terms, so
+    they are counted as one.
     """
-    def around(start: Column, length: Column, cut: str) -> Column:
-        return F.regexp_replace(F.substring(F.col("text"), start, length), cut, "")
-
-    first = F.greatest(F.col("span.start") - CONTEXT, F.lit(0))
-    before = F.when(F.col("span.start") > 0, around(first + 1, F.col("span.start") - first, r"^\S*")).otherwise("")
-    after = around(F.col("span.end") + 1, F.lit(CONTEXT), r"\S*$")
-    near = F.array_distinct(F.regexp_extract_all(F.lower(F.concat_ws(" ", before, after)), F.lit(TERM), F.lit(0)))
-    with_entities = join_nullsafe(docs, spans.where(F.size("spans") > 0).distinct(), ["id", "text_key"])
-    pairs = stored(
-        with_entities.select("id", "text_key", "text", F.explode("spans").alias("span"))
-        .select("id", "text_key", F.lower(F.concat_ws(":", "span.kind", "span.value")).alias("entity"), F.explode_outer(near).alias("term"))
-        .distinct(), "entity_terms")
-
-    together = pairs.where("term is not null").groupBy("entity", "term", "text_key").agg(F.count("*").alias("n")).groupBy("entity", "term").agg(
-        F.sum("n").alias("n_both"), F.count("*").alias("texts")).where(F.col("texts") >= LEAST_TEXTS)
-    entities = pairs.select("id", "text_key", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term")
-    frequencies = docs.select(words).groupBy("term").agg(F.count("*").alias("n_term"))
+    key = ["id", "text_key"]
     total = F.lit(docs.count())
-    told = F.log(F.col("n_both") * total / (F.col("n_entity") * F.col("n_term")))
-    disclosing = together.join(frequencies, "term").join(entities, "entity").where(
-        (F.col("n_entity") < total) & (told >= DISCLOSURE * F.log(total / F.col("n_entity")))).select("entity", "term")
-    return pairs.join(disclosing, ["entity", "term"]).groupBy("id", "text_key").agg(F.array_sort(F.collect_set("term")).alias("terms"))
+    names = F.array_distinct(F.transform("spans", lambda s: F.lower(F.concat_ws(":", s["kind"], s["value"]))))
+    holders = spans.where(F.size("spans") > 0).groupBy(*key).agg(F.count("*").alias("copies"), F.any_value(names).alias("entities"))
+    entities = holders.select(*key, "copies", F.explode("entities").alias("entity"))
+    places = entities.groupBy("entity").agg(F.sum("copies").alias("n_entity"), F.bit_xor(F.xxhash64(*key)).alias("place"))
+    entities = stored(entities.join(places, "entity").select(*key, "copies", "place", "n_entity").distinct(), "entities")
+
+    frequencies = docs.select(_words(WORD)).groupBy("term").agg(F.count("*").alias("n_term"))
+    with_entities = join_nullsafe(docs, entities.select(*key).distinct(), key).dropDuplicates(key)
+    terms = with_entities.select(*key, _words(WORD)).join(frequencies, "term")
+
+    def discloses(n_both: Column) -> Column:
+        told = F.log(n_both * total / (F.col("n_entity") * F.col("n_term")))
+        return (F.col("n_entity") < total) & (told >= DISCLOSURE * F.log(total / F.col("n_entity")))
+
+    # Most pairs would not do even if the rarer of the two never occurred without the other.
+    pairs = stored(join_nullsafe(terms, entities, key).where(discloses(F.least("n_entity", "n_term"))), "entity_terms")
+    disclosing = pairs.groupBy("place", "n_entity", "term", "n_term").agg(F.sum("copies").alias("n_both")).where(
+        discloses(F.col("n_both"))).select("place", "n_entity", "term")
+    return pairs.join(disclosing, ["place", "n_entity", "term"]).groupBy(*key).agg(F.array_sort(F.collect_set("term")).alias("terms"))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -133,7 +139,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
     spans = stored(texts.select("id", "text_key", base_spans(F.col("text")).alias("spans")), "personal_data")
     terms = stored(disclosing_terms(texts, spans), "disclosing_terms")
-    pattern = F.concat(F.lit(r"(?iu)(?<![^\s(\"'])(?:"), F.array_join("terms", "|"), F.lit(r")(?=[\s.,;:!?)\"']|\z)"))
+    pattern = F.concat(F.lit(f"(?iu){START}(?:"), F.array_join("terms", "|"), F.lit(f"){END}"))
     disclosed = join_nullsafe(texts, terms, ["id", "text_key"]).dropDuplicates(["id", "text_key"]).select(
         "id", "text_key", matches(F.col("text"), pattern, "term", len(KINDS)).alias("terms"))
     none = F.array().cast(spans.schema["spans"].dataType)

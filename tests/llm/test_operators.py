@@ -168,6 +168,12 @@ def test_personal_data(spark):
     assert clean[10] == "report 0  wrote to [email] today" and clean[4] == "plain words" and clean[3] is None
 
 
+def test_terms_disclose_an_entity_in_a_single_text(spark):
+    rows = [(1, "the falconer wrote to q@q.example today")] + [(10 + i, "the report wrote to today") for i in range(40)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: [s.value for s in r.terms] for r in found.collect() if r.terms} == {1: ["falconer"]}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     pages = spark.createDataFrame([], "page_id long, url string, html string")
