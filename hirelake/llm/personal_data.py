@@ -34,7 +34,9 @@ BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 DISCLOSURE = 0.8
 # Where a word starts and ends; the parts of an e-mail address are no words.
 START, END = r"(?<![^\s(\"'])", r"(?=[\s.,;:!?)\"']|\z)(?![^\s(\"']*@)"
-WORD = rf"{START}\p{{L}}{{4,}}+{END}"
+WORD = rf"{START}\p{{L}}{{2,}}+{END}"
+# Words that can disclose: of two letters only names, written with a capital or in a script without case.
+TERM = rf"{START}(?:\p{{L}}{{3,}}+|[\p{{Lu}}\p{{Lt}}\p{{Lo}}]\p{{L}}){END}"
 
 
 def _digits(value: Column) -> Column:
@@ -113,7 +115,7 @@ def disclosing_terms(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     frequencies = docs.select(_words(WORD)).groupBy("term").agg(F.count("*").alias("n_term"))
     with_entities = join_nullsafe(docs, entities.select(*key).distinct(), key).dropDuplicates(key)
-    terms = with_entities.select(*key, _words(WORD)).join(frequencies, "term")
+    terms = with_entities.select(*key, _words(TERM)).join(frequencies, "term")
 
     def discloses(n_both: Column) -> Column:
         told = F.log(n_both * total / (F.col("n_entity") * F.col("n_term")))

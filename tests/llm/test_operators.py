@@ -174,6 +174,15 @@ def test_terms_disclose_an_entity_in_a_single_text(spark):
     assert {r.doc_id: [s.value for s in r.terms] for r in found.collect() if r.terms} == {1: ["falconer"]}
 
 
+def test_terms_disclose_entities_that_occur_once_anywhere_in_the_document(spark):
+    filler = "the report was read today and then " * 20
+    rows = [(1, f"Wu Quenneville, falconer. {filler} Write to wu.q@q.example now"), (2, f"Ask Bo. {filler} Call +49 30 1234567 now")]
+    rows += [(10 + i, f"Write now, ask or call. {filler} to") for i in range(40)]
+    docs = spark.createDataFrame(rows + rows[:1] * 2, "doc_id long, text string")
+    got = {r.doc_id: [s.value for s in r.terms] for r in personal_data.find_personal_data(docs).collect()}
+    assert got == {1: ["Wu", "Quenneville", "falconer"], 2: ["Bo"]} | {10 + i: [] for i in range(40)}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     pages = spark.createDataFrame([], "page_id long, url string, html string")
