@@ -26,7 +26,7 @@ WINDOW = 5
 SIMILARITY = 0.8
 # Words of a window that must be left as they are, or its template says nothing.
 LEAST_WORDS = 3
-# Insertions and deletions that may shift one occurrence of an item inside a document.
+# Shift within which the windows of an occurrence are looked for first; those missing there may lie as far off as the item is long.
 DRIFT = 10
 # Bits of the filter that holds the benchmark's window hashes: 2 MB, whatever the benchmark's size.
 FILTER_BITS = 1 << 24
@@ -154,7 +154,14 @@ def consistent_share(hits: list[dict]) -> tuple[int, bool]:
     by_shift = Counter(h["at"] - h["item_at"] for h in hits)
     # The shift around which most windows match is where the item stands.
     centre = max(by_shift, key=lambda s: (sum(n for t, n in by_shift.items() if abs(t - s) <= DRIFT), -s))
-    near = [h for h in hits if abs(h["at"] - h["item_at"] - centre) <= DRIFT]
+    # Words put in or left out move the rest of the item: what does not match here is taken from the nearest place.
+    places = [h["item_at"] for h in hits]
+    reach = max(DRIFT, max(places) - min(places))
+    off = [abs(h["at"] - h["item_at"] - centre) for h in hits]
+    nearest: dict[int, int] = {}
+    for place, distance in zip(places, off):
+        nearest[place] = min(distance, nearest.get(place, distance))
+    near = [h for h, distance in zip(hits, off) if distance <= DRIFT or distance == nearest[h["item_at"]] <= reach]
     seen: dict[str, Counter] = defaultdict(Counter)
     for hit in near:
         for old, new in zip(hit["item_slots"], hit["slots"]):

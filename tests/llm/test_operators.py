@@ -127,6 +127,15 @@ def test_reparameterised_question(spark):
     assert {(r.doc_id, r.item_id, r.changed) for r in found} == {(1, 9, True), (2, 9, False)}
 
 
+def test_leak_with_words_put_in(spark):
+    random.seed(8)
+    item = ["".join(random.choices("abcdefgh", k=6)) for _ in range(200)]
+    text = " ".join(item[:100] + ["other"] * 15 + item[100:])
+    docs = spark.createDataFrame([(1, text), (2, " ".join(item[:100]))], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(9, " ".join(item))], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.similarity, r.changed) for r in found] == [(1, 192 / 196, False)]
+
+
 def test_archives_round_trip(spark, tmp_dir):
     texts = ["a\r\n\r\nWARC/1.1\r\n", "é" * 5000, "", None, "same", "same", "\n", "x\n" * 700]
     pages = spark.createDataFrame([(i, f"http://h/{i}", t) for i, t in enumerate(texts)], "page_id long, url string, html string")
