@@ -2,7 +2,8 @@
 
 Numbers, names and units are replaced by typed placeholders, so a question that
 was copied with other numbers or names still has the same template.  Windows of
-the template are hashed and joined with those of the benchmark.  For every
+the template are hashed and joined with those of the benchmark, and so are the
+plain words without regard to case, as names show only by their capitals.  For every
 document and item that share windows, the replaced values are compared: a
 re-parameterised copy changes them consistently, chance matches do not.
 """
@@ -46,19 +47,19 @@ REMEMBERED = 500_000
 
 
 class _Codes(dict):
-    """Token to a number that holds its kind (lowest three bits) and a hash of its lower-cased form."""
+    """Token to a number that holds its kind (lowest three bits) and a hash of its form without case."""
 
     def __missing__(self, token: str) -> int:
-        lower = token.lower()
+        folded = token.casefold()
         if token in ".!?\n":
             kind = STOP
         elif token[0].isdigit():
             kind = NUMBER
-        elif lower in UNITS:
+        elif folded in UNITS:
             kind = UNIT
         else:
             kind = NAME if token[0].isupper() and token[1:].islower() else PLAIN
-        code = (xxhash.xxh64_intdigest(lower.encode("utf-8", "replace")) >> 4) << 3 | kind
+        code = (xxhash.xxh64_intdigest(folded.encode("utf-8", "replace")) >> 4) << 3 | kind
         if len(self) < REMEMBERED:
             self[token] = code
         return code
@@ -67,8 +68,8 @@ class _Codes(dict):
 _CODES = _Codes()
 
 
-def template(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
-    """Template of a text: a code per word, whether it stands for a replaced value, the word's place, and all tokens.
+def template(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[str]]:
+    """A text's words and its template: a code per word, the same with placeholders, whether each is replaced, its place, and all tokens.
 
     Replaced are numbers, units after a number, and capitalised words that do
     not start a sentence.  Other words are compared without regard to case.
@@ -78,31 +79,41 @@ def template(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
     kinds = codes & 7
     before = np.concatenate(([STOP], kinds[:-1])) if len(kinds) else kinds
     replaced = (kinds == NUMBER) | ((kinds == UNIT) & (before == NUMBER)) | ((kinds == NAME) & (before != STOP))
-    codes = np.where(replaced, PLACEHOLDERS[kinds], codes >> 3)
+    plain = codes >> 3
     words = np.flatnonzero(kinds != STOP)
-    return codes[words], replaced[words], words, tokens
+    return plain[words], np.where(replaced, PLACEHOLDERS[kinds], plain)[words], replaced[words], words, tokens
+
+
+def _hashes(codes: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` codes."""
+    n = len(codes) - size + 1
+    hashes = np.zeros(n, dtype=np.uint64)
+    for i in range(size):
+        hashes = (hashes ^ codes[i:i + n].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(29)
+    return hashes.view(np.int64)
 
 
 def windows(text: str, size: int = WINDOW, passes=None) -> tuple[np.ndarray, np.ndarray, list[list[str]], int]:
-    """Windows of a text's template that have enough plain words and whose hash ``passes``.
+    """Windows of a text's template that have enough plain words, and windows of its words as they are.
 
-    Gives their positions, hashes and replaced values, and how many windows had enough plain words.
+    Gives positions, hashes and replaced values of those whose hash ``passes``,
+    and how many windows of the template had enough plain words.  Without
+    ``passes``, only these windows are given as they are too.
     """
-    codes, replaced, places, tokens = template(text)
-    n = len(codes) - size + 1
+    words, codes, replaced, places, tokens = template(text)
+    n = len(words) - size + 1
     if n < 1:
         return np.empty(0, np.int64), np.empty(0, np.int64), [], 0
-    hashes, plain = np.zeros(n, dtype=np.uint64), np.zeros(n, dtype=np.int64)
-    for i in range(size):
-        hashes = (hashes ^ codes[i:i + n].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-        hashes ^= hashes >> np.uint64(29)
-        plain += ~replaced[i:i + n]
-    at = np.flatnonzero(plain >= min(LEAST_WORDS, size))
-    total, hashes = len(at), hashes.view(np.int64)
+    changed = sum(replaced[i:i + n].astype(np.int64) for i in range(size))
+    usable = changed <= size - min(LEAST_WORDS, size)
+    by_template, by_words = _hashes(codes, size), _hashes(words, size)
+    # Where nothing is replaced, both hashes are the same.
+    at, as_is = np.flatnonzero(usable & (changed > 0)), np.arange(n) if passes else np.flatnonzero(usable)
     if passes:
-        at = at[passes(hashes[at]).astype(bool)]
-    slots = [[tokens[place] for place in places[p:p + size][replaced[p:p + size]]] for p in at.tolist()]
-    return at, hashes[at], slots, total
+        at, as_is = at[passes(by_template[at]).astype(bool)], as_is[passes(by_words).astype(bool)]
+    slots = [[tokens[place].casefold() for place in places[p:p + size][replaced[p:p + size]]] for p in at.tolist()]
+    return np.concatenate((at, as_is)), np.concatenate((by_template[at], by_words[as_is])), slots + [[]] * len(as_is), int(usable.sum())
 
 
 def _window_rows(rows: DataFrame, size: int, passes=None) -> DataFrame:
@@ -176,7 +187,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, simi
     """Documents that hold a benchmark item, one row per document and item.
 
     An item is held if at least ``similarity`` of its template windows match at
-    one place of the document with consistent values.  Result: ``doc_id,
+    one place of the document, word for word or with consistent values.  Result: ``doc_id,
     item_id, similarity`` and ``changed`` (numbers, names or units differ).
     NULL texts count as empty; items with no usable window are never found;
     rows that repeat an id are judged together; other columns are ignored.

@@ -136,6 +136,13 @@ def test_leak_with_words_put_in(spark):
     assert [(r.doc_id, r.similarity, r.changed) for r in found] == [(1, 192 / 196, False)]
 
 
+def test_leaks_in_another_case(spark):
+    item = "Der Bauer gibt dem Müller heute auf der Straße einen Sack Weizen und holt dann am Abend das Mehl für Brot und Kuchen ab"
+    docs = spark.createDataFrame([(1, item.lower()), (2, item.upper()), (3, item), (4, item.title())], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(9, item)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.similarity, r.changed) for r in found} == {(i, 1.0, False) for i in (1, 2, 3, 4)}
+
+
 def test_archives_round_trip(spark, tmp_dir):
     texts = ["a\r\n\r\nWARC/1.1\r\n", "é" * 5000, "", None, "same", "same", "\n", "x\n" * 700]
     pages = spark.createDataFrame([(i, f"http://h/{i}", t) for i, t in enumerate(texts)], "page_id long, url string, html string")
