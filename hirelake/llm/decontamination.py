@@ -84,58 +84,79 @@ def template(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray,
     return plain[words], np.where(replaced, PLACEHOLDERS[kinds], plain)[words], replaced[words], words, tokens
 
 
-def _hashes(codes: np.ndarray, size: int) -> np.ndarray:
-    """Hash of every run of ``size`` codes."""
-    n = len(codes) - size + 1
-    hashes = np.zeros(n, dtype=np.uint64)
-    for i in range(size):
-        hashes = (hashes ^ codes[i:i + n].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+def _hashes(codes: np.ndarray, size: int) -> list[np.ndarray]:
+    """Hashes of every run of one code, of two codes and so on up to ``size``."""
+    runs, hashes = [], np.zeros(len(codes) + 1, dtype=np.uint64)
+    for i in range(min(size, len(codes))):
+        hashes = (hashes[:-1] ^ codes[i:].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> np.uint64(29)
-    return hashes.view(np.int64)
+        runs.append(hashes.view(np.int64))
+    return runs
 
 
-def windows(text: str, size: int = WINDOW, passes=None) -> tuple[np.ndarray, np.ndarray, list[list[str]], int]:
+def windows(text: str, size: int = WINDOW, passes=None, lengths: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray, list[list[str]], int, int]:
     """Windows of a text's template that have enough plain words, and windows of its words as they are.
 
-    Gives positions, hashes and replaced values of those whose hash ``passes``,
-    and how many windows of the template had enough plain words.  Without
-    ``passes``, only these windows are given as they are too.
+    Gives positions, hashes and replaced values, the number of windows to judge
+    an item by, and their length.  With ``passes``, the text is searched: all
+    windows whose hash passes are given, and the first of equal runs of each of
+    the shorter ``lengths``.  Without, it is an item: one whose template has no
+    window with enough plain words is judged by its words as they are, and one
+    shorter than a window by all its words at once.
     """
     words, codes, replaced, places, tokens = template(text)
+    runs = _hashes(words, size)
     n = len(words) - size + 1
-    if n < 1:
-        return np.empty(0, np.int64), np.empty(0, np.int64), [], 0
-    changed = sum(replaced[i:i + n].astype(np.int64) for i in range(size))
-    usable = changed <= size - min(LEAST_WORDS, size)
-    by_template, by_words = _hashes(codes, size), _hashes(words, size)
-    # Where nothing is replaced, both hashes are the same.
-    at, as_is = np.flatnonzero(usable & (changed > 0)), np.arange(n) if passes else np.flatnonzero(usable)
-    if passes:
-        at, as_is = at[passes(by_template[at]).astype(bool)], as_is[passes(by_words).astype(bool)]
-    slots = [[tokens[place].casefold() for place in places[p:p + size][replaced[p:p + size]]] for p in at.tolist()]
-    return np.concatenate((at, as_is)), np.concatenate((by_template[at], by_words[as_is])), slots + [[]] * len(as_is), int(usable.sum())
-
-
-def _window_rows(rows: DataFrame, size: int, passes=None) -> DataFrame:
-    """``key, at, hash, slots, total`` of every window of ``rows`` (``key, text``) whose hash ``passes``."""
+    at, found, slots, judged = np.empty(0, np.int64), [], [], 1
+    if n > 0:
+        changed = sum(replaced[i:i + n].astype(np.int64) for i in range(size))
+        usable = changed <= size - min(LEAST_WORDS, size)
+        by_template = _hashes(codes, size)[-1]
+        # Where nothing is replaced, both hashes are the same.
+        at = np.flatnonzero(usable & (changed > 0))
+        if passes:
+            at = at[passes(by_template[at]).astype(bool)]
+        found.append((at, by_template[at]))
+        slots = [[tokens[place].casefold() for place in places[p:p + size][replaced[p:p + size]]] for p in at.tolist()]
+        as_is = np.flatnonzero(passes(runs[-1]) if passes else usable if usable.any() else np.ones(n))
+        found.append((as_is, runs[-1][as_is]))
+        judged = len(as_is)
+    elif runs and not passes:
+        found.append((np.zeros(1, np.int64), runs[-1]))
+    for length in lengths:
+        if length <= len(runs):
+            as_is = np.flatnonzero(passes(runs[length - 1]))
+            hashes, first = np.unique(runs[length - 1][as_is], return_index=True)
+            found.append((as_is[first], hashes))
+    if not found:
+        return at, at, [], 0, 0
+    at, hashes = map(np.concatenate, zip(*found))
+    return at, hashes, slots + [[]] * (len(at) - len(slots)), judged, len(runs)
+
+
+def _window_rows(rows: DataFrame, size: int, passes=None, lengths: tuple[int, ...] = ()) -> DataFrame:
+    """``key, at, hash, slots, total, length`` of every window of ``rows`` (``key, text``) whose hash ``passes``."""
     schema = T.StructType([rows.schema["key"], T.StructField("at", T.IntegerType()), T.StructField("hash", T.LongType()),
-                           T.StructField("slots", T.ArrayType(T.StringType())), T.StructField("total", T.IntegerType())])
+                           T.StructField("slots", T.ArrayType(T.StringType())), T.StructField("total", T.IntegerType()),
+                           T.StructField("length", T.IntegerType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            source, at, hashes, slots, total = [], [], [], [], []
+            source, at, hashes, slots, total, length = [], [], [], [], [], []
             for row, text in enumerate(batch.column("text")):
-                own_at, own_hashes, own_slots, own_total = windows(text.as_py(), size, passes)
+                own_at, own_hashes, own_slots, own_total, own_length = windows(text.as_py(), size, passes, lengths)
                 if len(own_at):
                     source += [row] * len(own_at)
                     at.append(own_at)
                     hashes.append(own_hashes)
                     slots += own_slots
                     total += [own_total] * len(own_at)
+                    length += [own_length] * len(own_at)
             if source:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("key").take(pa.array(source, pa.int64())), pa.array(np.concatenate(at), pa.int32()),
-                     pa.array(np.concatenate(hashes), pa.int64()), pa.array(slots, pa.list_(pa.string())), pa.array(total, pa.int32())],
+                     pa.array(np.concatenate(hashes), pa.int64()), pa.array(slots, pa.list_(pa.string())), pa.array(total, pa.int32()),
+                     pa.array(length, pa.int32())],
                     schema.names)
 
     return rows.mapInArrow(run, schema)
@@ -189,12 +210,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, simi
     An item is held if at least ``similarity`` of its template windows match at
     one place of the document, word for word or with consistent values.  Result: ``doc_id,
     item_id, similarity`` and ``changed`` (numbers, names or units differ).
-    NULL texts count as empty; items with no usable window are never found;
-    rows that repeat an id are judged together; other columns are ignored.
+    Items whose template says too little are compared by their words as they
+    are, and items shorter than a window are found only word for word.  NULL
+    texts count as empty; items without a word or number are never found; rows that repeat an id are judged together; other columns are ignored.
     """
     items = stored(_window_rows(benchmark.select(F.col(item_id_col).alias("key"), text_or_empty(item_text_col).alias("text")), window),
                    "benchmark_windows")
-    found = _window_rows(docs.select(F.col(id_col).alias("key"), text_or_empty(text_col).alias("text")), window, _hash_filter(items))
+    lengths = tuple(r.length for r in items.where(F.col("length") < window).select("length").distinct().collect())
+    found = _window_rows(docs.select(F.col(id_col).alias("key"), text_or_empty(text_col).alias("text")), window, _hash_filter(items), lengths)
     hit = F.struct(found["at"], found["slots"], items["at"].alias("item_at"), items["slots"].alias("item_slots"))
     shared = found.join(items, found["hash"] == items["hash"]).groupBy(
         found["key"].alias("doc_id"), items["key"].alias("item_id"), items["total"]).agg(

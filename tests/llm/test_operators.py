@@ -143,6 +143,14 @@ def test_leaks_in_another_case(spark):
     assert {(r.doc_id, r.similarity, r.changed) for r in found} == {(i, 1.0, False) for i in (1, 2, 3, 4)}
 
 
+def test_short_and_number_heavy_items(spark):
+    items = [(1, "Compute 12 + 35 * 7"), (2, "Add 1, 2, 3, 4, 5, 6 and 7"), (3, "Define entropy"), (4, "+ -"), (5, "")]
+    rows = [(1, "First compute 12 + 35 * 7 and then rest. Compute 12 + 35 * 7"), (2, "Now ADD 1, 2, 3, 4, 5, 6 and 7."), (3, "define Entropy"),
+            (4, "Compute 12 + 35 * 8, add 1, 2, 9, 4, 5, 8 and 7, define an entropy"), (5, "")]
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.similarity, r.changed) for r in found.collect()) == [(i, i, 1.0, False) for i in (1, 2, 3)]
+
+
 def test_archives_round_trip(spark, tmp_dir):
     texts = ["a\r\n\r\nWARC/1.1\r\n", "é" * 5000, "", None, "same", "same", "\n", "x\n" * 700]
     pages = spark.createDataFrame([(i, f"http://h/{i}", t) for i, t in enumerate(texts)], "page_id long, url string, html string")
