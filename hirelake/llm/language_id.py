@@ -197,7 +197,8 @@ def keep_identified(docs: DataFrame, model: Model, most_bits: float = 7.0, id_co
 
     Rejected are texts without letters, and texts of ``NOISE_CHARS`` characters
     or more that the best language's tree codes no better than noise: over
-    ``most_bits`` bits per byte.
+    ``most_bits`` bits per byte.  A model that learned no language cannot tell,
+    so every text with a letter stays.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     source = docs.select(F.struct("*").alias("doc"), text_or_empty(text_col).alias("text"))
@@ -205,7 +206,8 @@ def keep_identified(docs: DataFrame, model: Model, most_bits: float = 7.0, id_co
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = ((t, *shared.value.predict(t)) for t in batch.column("text").to_pylist())
-            known = [lang != UNKNOWN and (bits <= most_bits or len(t) < NOISE_CHARS) for t, lang, _, bits in found]
+            known = [lang != UNKNOWN and (bits <= most_bits or len(t) < NOISE_CHARS) or not shared.value.languages and any(map(str.isalpha, t))
+                     for t, lang, _, bits in found]
             yield pa.RecordBatch.from_struct_array(batch.column("doc")).filter(pa.array(known, pa.bool_()))
 
     return source.mapInArrow(run, docs.schema)

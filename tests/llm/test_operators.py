@@ -105,6 +105,11 @@ def test_language_held_out_accuracy(spark, data_root):
     assert {r.lang_pred for r in language_id.identify(odd, model).collect()} == {"und"}
 
 
+def test_documents_stay_when_no_language_is_labelled(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 !?", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in language_id.keep_identified(docs, language_id.train(docs)).collect()] == [1]
+
+
 def test_main_text(spark):
     html = ("<body><nav><a href=x>Menu</a></nav><article><h1>Title</h1><p>Caf&eacute;  is\nopen.<p>Second <b>part</b>.</article>"
             "<div class='comments'><p>Nice words, I like them.</p></div><footer>Imprint</footer>")
