@@ -21,8 +21,8 @@ from pyspark.sql import types as T
 
 from .tables import text_or_empty
 
-# Bounds of training: documents sampled per language, and languages learned (the most frequent ones).
-SAMPLE_DOCS, MAX_LANGUAGES = 2_000, 200
+# Documents sampled per language for training.
+SAMPLE_DOCS = 2_000
 ORDER = 3
 PADDING = b"\n" * ORDER
 # Bytes scored at a time, which bounds the memory that one very long text takes.
@@ -149,8 +149,7 @@ def train(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, lang_col: str = "
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"))
-    share = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).select(
-        "lang", (F.lit(sample_docs) / F.col("count")).alias("share"))
+    share = rows.groupBy("lang").count().select("lang", (F.lit(sample_docs) / F.col("count")).alias("share"))
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000
     sample = rows.join(F.broadcast(share), "lang").where(drawn).select("lang", "text")
 
@@ -163,9 +162,11 @@ def train(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, lang_col: str = "
                     ["lang", "gram", "n"])
 
     counts = sample.mapInArrow(run, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
-    langs = np.array(counts.column("lang").to_pylist(), dtype=object)
+    counts = counts.sort_by("lang")
+    langs = counts.column("lang").value_counts().to_pylist()
     grams, n = counts.column("gram").to_numpy(), counts.column("n").to_numpy()
-    return Model({x: (grams[langs == x], n[langs == x]) for x in set(langs)})
+    ends = np.cumsum([x["counts"] for x in langs], dtype=int)[:-1]
+    return Model({x["values"]: own for x, *own in zip(langs, np.split(grams, ends), np.split(n, ends))})
 
 
 def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -110,6 +110,13 @@ def test_documents_stay_when_no_language_is_labelled(spark):
     assert [r.doc_id for r in language_id.keep_identified(docs, language_id.train(docs)).collect()] == [1]
 
 
+def test_every_labelled_language_is_learned(spark):
+    rows = [(i, f"l{i:03}", f"{chr(0x4E00 + i) * 9} {i}") for i in range(230) for _ in range(2)] + [(999, "rare", "zyx zyx zyx")]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    model = language_id.train(docs)
+    assert len(model.languages) == 231 and model.predict("zyx zyx")[0] == "rare"
+
+
 def test_main_text(spark):
     html = ("<body><nav><a href=x>Menu</a></nav><article><h1>Title</h1><p>Caf&eacute;  is\nopen.<p>Second <b>part</b>.</article>"
             "<div class='comments'><p>Nice words, I like them.</p></div><footer>Imprint</footer>")
