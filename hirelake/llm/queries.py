@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from hirelake.session import scratch_path
 
-from . import decontamination, exact_dedup, language_id, main_text, packing, personal_data, simhash, token_counts, warc
+from . import decontamination, exact_dedup, language_id, main_text, packing, periodic_runs, personal_data, simhash
+from . import token_counts, warc
 from .tables import read
 
 
@@ -70,3 +71,14 @@ def packed_sequences(spark: SparkSession, d: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, d: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read(spark, d, "documents"), shingle=3, distance=2)
+
+
+def periodic_passages(docs: DataFrame) -> DataFrame:
+    """Per document, how many periodic runs of words it has, the one that repeats most often, and digests of all runs and of the text without them."""
+    more = lambda best, run: F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+    found = periodic_runs.collapse_runs(docs, least_words=24, least_periods=3).withColumn("most", F.reduce("runs", F.get("runs", F.lit(0)), more))
+    lines = F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
