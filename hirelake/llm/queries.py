@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from hirelake.session import scratch_path
 
-from . import decontamination, exact_dedup, language_id, main_text, packing, periodic_runs, personal_data, simhash
-from . import token_counts, warc
+from . import decontamination, exact_dedup, language_id, main_text, packing, periodic_runs
+from . import personal_data, simhash, token_counts, warc
 from .tables import read
 
 
