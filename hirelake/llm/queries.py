@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hirelake.session import scratch_path
 
 from . import decontamination, exact_dedup, language_id, main_text, packing, periodic_runs
-from . import personal_data, simhash, token_counts, warc
+from . import personal_data, repeated_passages, simhash, token_counts, warc
 from .tables import read
 
 
@@ -73,6 +73,12 @@ def near_duplicate_groups(spark: SparkSession, d: str) -> DataFrame:
     return simhash.near_duplicates(read(spark, d, "documents"), shingle=3, distance=2)
 
 
+def documents_without_repeats(spark: SparkSession, d: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that an earlier one has."""
+    left = repeated_passages.remove_repeats(read(spark, d, "documents"), length=50)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def periodic_passages(docs: DataFrame) -> DataFrame:
     """Per document, how many periodic runs of words it has, the one that repeats most often, and digests of all runs and of the text without them."""
     more = lambda best, run: F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
