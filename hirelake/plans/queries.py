@@ -25,7 +25,7 @@ from ..functions.text import clean_text
 from ..session import resumable_path, run_params, scratch_path
 from ..sources import exports, files
 from ..sources.schemas import ASSEMBLED
-from ..sources.tables import read_state, read_table, scan_postings as _scan_postings, stored, table_path, write_state
+from ..sources.tables import read_state, read_table, replaced_version, scan_postings as _scan_postings, stored, table_path, write_state
 from ..streaming import jobs as streams
 from . import backfill as _backfill
 from . import digest as _digest
@@ -423,7 +423,7 @@ def backfill_crawls(spark: SparkSession, d: str) -> DataFrame:
     """
     return _backfill.backfill_crawls(
         _t(spark, d, "search_pages"), _t(spark, d, "detail_pages"), _t(spark, d, "postings"), _t(spark, d, "city_forms"),
-        resumable_path(spark, "backfill_crawls", d),
+        resumable_path(spark, "backfill_crawls", d, replaced_version(spark, d, "search_pages", "detail_pages", "postings")),
     )
 
 
@@ -507,7 +507,7 @@ def stream_ingest_pages(spark: SparkSession, d: str) -> DataFrame:
 
 
 def incremental_run(spark: SparkSession, d: str) -> DataFrame:
-    """The store after ingesting and publishing whatever pages arrived since the last run.
+    """The store after ingesting and publishing whatever pages and receipts arrived since the last run.
 
     Progress and store states stay in the warehouse folder, so name one with
     ``hirelake.warehouse`` to resume in a later session.
@@ -515,6 +515,6 @@ def incremental_run(spark: SparkSession, d: str) -> DataFrame:
     return streams.incremental_run(
         spark, d, _t(spark, d, "search_pages"), _t(spark, d, "postings"), _t(spark, d, "model_attempts"),
         _t(spark, d, "delivery_receipts"), _t(spark, d, "city_forms"), _roles(spark, d), run_params(spark),
-        resumable_path(spark, "incremental_run", d),
+        resumable_path(spark, "incremental_run", d, replaced_version(spark, d, "detail_pages", "delivery_receipts", "postings")),
     )
 

@@ -80,9 +80,12 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return f"{warehouse_root(spark)}/{tail}/{uuid.uuid4().hex[:12]}"
 
 
-def resumable_path(spark: SparkSession, job: str, tables_dir: str) -> str:
-    """The folder under the warehouse where a job over one set of tables finds its earlier progress."""
-    return f"{warehouse_root(spark)}/{job}/{hashlib.sha256(tables_dir.encode()).hexdigest()[:12]}"
+def resumable_path(spark: SparkSession, job: str, tables_dir: str, version: str = "") -> str:
+    """The folder under the warehouse where a job over one set of tables finds its earlier progress.
+
+    ``version`` tells tables apart that replaced each other at the same path.
+    """
+    return f"{warehouse_root(spark)}/{job}/{hashlib.sha256(f'{tables_dir} {version}'.encode()).hexdigest()[:12]}"
 
 
 @dataclass(frozen=True)

@@ -63,6 +63,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_declared(spark, table_path(folder, name), TABLES[name])
 
 
+def replaced_version(spark: SparkSession, folder: str, *names: str) -> str:
+    """Changes when one of the named tables is a single file and was replaced.
+
+    Tables kept as folders grow by new files, which is no replacement.
+    """
+    paths = [table_path(folder, name) for name in names]
+    return str([files.signature(spark, path) for path in paths if not files.is_dir(spark, path)])
+
+
 SCAN_PARTITIONS_CONF = "hirelake.scan.partitions"
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 from collections.abc import Iterator
+from dataclasses import replace
 
 import pandas as pd
 from pyspark import StorageLevel
@@ -165,10 +166,34 @@ def resolved_attempts_stream(attempts: DataFrame) -> DataFrame:
     )
 
 
+def held_attempts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Attempt rows of the requests that the stream has not emitted, read from its saved state."""
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    operator = operators.where("operatorName = 'applyInPandasWithState'").first().operatorId
+    saved = spark.read.format("statestore").option("operatorId", operator).load(checkpoint)
+    held = saved.where("NOT value.groupState.emitted").select(
+        F.col("key.request_id").alias("request_id"),
+        F.explode(F.from_json("value.groupState.rows", "map<string, array<string>>")).alias("attempt", "row"))
+    return held.select("request_id", F.col("attempt").cast("int"), F.col("row")[0].cast("timestamp").alias("attempted_at"),
+                       *(F.col("row")[i + 1].alias(c) for i, c in enumerate(("outcome", "body", "posting_id", "task"))),
+                       F.lit(None).cast("int").alias("http_status"))
+
+
 def stream_attempts(spark: SparkSession, folder: str, out_dir: str, name: str = "model_attempts") -> DataFrame:
+    """Final outcomes of all requests whose attempts have arrived so far.
+
+    Most come from the stream's own output.  A request with a final attempt but a
+    lower one missing stays in the stream's state, since the missing row may still
+    arrive and change the answer; it is resolved from there, and from the
+    output once the stream emits it, so it is in the result once at any time.
+    """
     out = resolved_attempts_stream(stream_table(spark, folder, name, MODEL_ATTEMPTS))
     run_to_end(out.writeStream.format("parquet").option("path", f"{out_dir}/resolved"), f"{out_dir}/checkpoint")
-    return spark.read.parquet(f"{out_dir}/resolved").select(*enrich.RESOLVED_COLUMNS)
+    emitted = spark.read.schema(out.schema).parquet(f"{out_dir}/resolved").select(*enrich.RESOLVED_COLUMNS)
+    if not files.exists(spark, f"{out_dir}/checkpoint/state"):
+        return emitted
+    held = enrich.resolve_attempts(held_attempts(spark, f"{out_dir}/checkpoint")).where("final")
+    return emitted.unionByName(held.select(*enrich.RESOLVED_COLUMNS))
 
 
 # ---------------------------------------------------------------- store-updating streams
@@ -235,14 +260,41 @@ def stream_ingest_pages(spark: SparkSession, folder: str, search_pages: DataFram
     return newest_state(spark, store_root, postings)
 
 
+RUNS = "run_id string, as_of date, run_ts timestamp"
+
+
+def announce_run(spark: SparkSession, folder: str, params: RunParams) -> None:
+    """Add a run to the folder of runs, unless it is there already."""
+    path = f"{folder}/{params.as_of}_{params.run_id}.json"
+    if not files.exists(spark, path):
+        row = {"run_id": params.run_id, "as_of": str(params.as_of), "run_ts": params.run_ts.isoformat()}
+        files.write_text(spark, path, json.dumps(row))
+
+
+def run_of_batch(batch: DataFrame, params: RunParams) -> RunParams:
+    """The latest run announced in a batch, else the given one."""
+    latest = batch.where("run IS NOT NULL").agg(F.max(F.struct("run.run_ts", "run.as_of", "run.run_id")).alias("run")).first().run
+    if latest is None:
+        return params
+    return replace(params, as_of=latest.as_of, run_id=latest.run_id, run_ts=latest.run_ts.astimezone(dt.timezone.utc))
+
+
 def incremental_run(spark: SparkSession, folder: str, search_pages: DataFrame, postings: DataFrame,
                     attempts: DataFrame, receipts: DataFrame, city_forms: DataFrame, roles: Column,
-                    params: RunParams, out_dir: str, name: str = "detail_pages") -> DataFrame:
-    """Ingest and publish whatever posting pages arrived since the last run.
+                    params: RunParams, out_dir: str, pages_name: str = "detail_pages",
+                    receipts_name: str = "delivery_receipts") -> DataFrame:
+    """Ingest and publish whatever has arrived since the last run.
+
+    One stream reads posting pages, delivery receipts and announced runs, with one
+    checkpoint for all three.  So new receipts alone start a batch, and so does a
+    new day, on which postings are published and purged even if nothing arrived.
+    Calling it again for the same run without new files does nothing.
 
     Each micro-batch applies receipts, ingests its pages and runs the digest on
-    the result, writing the next store state; the outbox of the run is
-    rewritten by each batch from the state it leaves.
+    the result, writing the next store state; the outbox of the run is rewritten
+    by each batch from the state it leaves.  Receipts are applied from the whole
+    table, not from the batch alone: a posting may be purged, receive its receipt
+    late and be captured again.
     """
     store_root = f"{out_dir}/store"
     search_pages = links.stored_facts(search_pages)
@@ -250,23 +302,29 @@ def incremental_run(spark: SparkSession, folder: str, search_pages: DataFrame, p
     def apply(batch: DataFrame, batch_id: int) -> None:
         if committed(spark, store_root, batch_id):
             return
+        run = run_of_batch(batch, params)
         current = state.mark_sent(state_before(spark, store_root, batch_id, postings), receipts)
-        classified = classified_candidates(search_pages, batch, current).drop("html")
+        arrived = batch.where("page IS NOT NULL").select("page.*")
+        classified = classified_candidates(search_pages, arrived, current).drop("html")
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             assembled, rejected = split_candidates(classified, city_forms)
             rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
             scratch = f"{out_dir}/batches/{batch_id}"
-            ingested = write_state(state.insert_new(current, assembled, params.run_ts), f"{scratch}/ingested")
+            ingested = write_state(state.insert_new(current, assembled, run.run_ts), f"{scratch}/ingested")
             result = digest.daily_digest(
-                read_state(spark, ingested), attempts, receipts, roles, params,
+                read_state(spark, ingested), attempts, receipts, roles, run,
                 f"{scratch}/digest", f"{scratch}/digest_store", f"{out_dir}/outbox",
             )
             write_state(result.state, store_root, version=batch_id + 1)
         finally:
             classified.unpersist()
 
-    pages = stream_table(spark, folder, name, DETAIL_PAGES)
-    run_to_end(pages.writeStream.foreachBatch(apply), f"{out_dir}/checkpoint")
+    announce_run(spark, f"{out_dir}/runs", params)
+    sources = {"page": stream_table(spark, folder, pages_name, DETAIL_PAGES),
+               "receipt": stream_table(spark, folder, receipts_name, DELIVERY_RECEIPTS),
+               "run": spark.readStream.schema(RUNS).json(f"{out_dir}/runs")}
+    page, receipt, run = (source.select(F.struct("*").alias(name)) for name, source in sources.items())
+    arrivals = page.unionByName(receipt, allowMissingColumns=True).unionByName(run, allowMissingColumns=True)
+    run_to_end(arrivals.writeStream.foreachBatch(apply), f"{out_dir}/checkpoint")
     return newest_state(spark, store_root, postings)
-

@@ -1,6 +1,7 @@
 """End-to-end jobs and streams on the sample tables: idempotence, restart and stream-equals-batch."""
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
@@ -81,6 +82,20 @@ def test_stream_attempts_equals_batch(spark, sf001, tmp_dir):
     assert rows(got, cols) == rows(batch, cols) == rows(again, cols)
 
 
+def test_stream_attempts_resolves_a_gap_once(spark, tmp_dir):
+    """Attempts made up for this test: request 'gap' lacks its first attempt until the last file."""
+    schema = "request_id string, posting_id string, task string, attempt int, outcome string, http_status int, body string, attempted_at timestamp"
+    noon = dt.datetime(2026, 2, 27, 12)
+    row = lambda request, attempt, outcome: (request, "p", "relevance", attempt, outcome, None, "{}", noon + dt.timedelta(minutes=attempt))
+    add = lambda *rows: spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tmp_dir}/model_attempts.parquet")
+    run = lambda: sorted((r.request_id, r.outcome, r.attempts) for r in streams.stream_attempts(spark, tmp_dir, f"{tmp_dir}/out").collect())
+    add(row("whole", 1, "ok"), row("gap", 2, "ok"), row("open", 1, "rate_limited"))
+    first = [("gap", "ok", 1), ("whole", "ok", 1)]
+    assert run() == first and run() == first
+    add(row("gap", 1, "rate_limited"))
+    assert run() == [("gap", "ok", 2), ("whole", "ok", 1)]
+
+
 def test_stream_receipts_equals_mark_sent(spark, sf001, tmp_dir):
     postings = read_table(spark, sf001, "postings")
     got = streams.stream_receipts(spark, sf001, postings, f"{tmp_dir}/receipts")
@@ -111,3 +126,31 @@ def test_incremental_run_restarts_without_change(spark, sf001, tmp_dir):
     assert rows(again) == first
     assert again.select("url").distinct().count() == again.count()
     assert again.where(~F.col("is_relevant").eqNullSafe(True)).count() == 0
+
+
+def test_incremental_run_on_receipts_alone_and_on_a_new_day(spark, sf0001, tmp_dir):
+    t = {n: read_table(spark, sf0001, n) for n in
+         ["search_pages", "detail_pages", "postings", "model_attempts", "delivery_receipts", "city_forms", "target_roles"]}
+    roles = enrich.role_text(t["target_roles"])
+    for name in ("detail_pages", "delivery_receipts"):
+        t[name].write.parquet(f"{tmp_dir}/{name}.parquet")
+
+    def run(params):
+        receipts = read_table(spark, tmp_dir, "delivery_receipts")
+        return streams.incremental_run(spark, tmp_dir, t["search_pages"], t["postings"], t["model_attempts"], receipts,
+                                       t["city_forms"], roles, params, f"{tmp_dir}/run")
+
+    unsent = run(DEMO_RUN).where("NOT sent_to_telegram").first().id
+    versions = len(store_versions(spark, f"{tmp_dir}/run/store"))
+    assert run(DEMO_RUN).where(F.col("id") == unsent).first().sent_to_telegram is False
+    assert len(store_versions(spark, f"{tmp_dir}/run/store")) == versions
+
+    receipt = t["delivery_receipts"].limit(1).select(
+        F.lit(unsent).alias("posting_id"), F.lit(True).alias("ok"), F.lit(None).cast("string").alias("error"), "received_at")
+    receipt.write.mode("append").parquet(f"{tmp_dir}/delivery_receipts.parquet")
+    after = run(DEMO_RUN)
+    assert after.where(F.col("id") == unsent).first().sent_to_telegram is True
+    assert after.where("NOT sent_to_telegram").count() > 0
+
+    next_day = replace(DEMO_RUN, as_of=dt.date(2026, 2, 28), run_id="r20260228", run_ts=DEMO_RUN.run_ts + dt.timedelta(days=1))
+    assert run(next_day).where("NOT sent_to_telegram").count() == 0
