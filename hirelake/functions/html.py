@@ -35,11 +35,24 @@ BLOCK_TAGS = (
     "form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|tbody|td|tfoot|th|thead|tr|ul"
 )
 
+# An attribute's '=' with its value if quoted: quotes delimit a value only directly after '='.
+_VALUE = r"""=\s*+(?:"[^"]*+"|'[^']*+')?+"""
+# The rest of a tag up to its end; a '>' inside a quoted value does not end it.
+REST = rf"(?:[^>=]++|{_VALUE})*+>"
+# The part of an opening tag before one of its attributes.
+BEFORE = rf"(?:[^>=]|{_VALUE})*?"
+
 # Named character references of HTML5 by name, the common ones first since a map is searched in order.
 _NAMES = sorted((n for n in html5 if n.endswith(";")), key=lambda n: (n[:-1] not in name2codepoint, len(n), n))
 NAMED = "\x02".join(f"{name[:-1]}\x01{html5[name]}" for name in _NAMES)
 
-REFERENCE = r"^&(#[xX][0-9a-fA-F]{1,6}|#[0-9]{1,7}|[a-zA-Z][a-zA-Z0-9]*);"
+# The kinds of reference: a number, a name with its ';', and names that HTML accepts without one, the longest first.
+NUMBER = "^&#([xX][0-9a-fA-F]+|[0-9]+);?"
+NAME = "^&([a-zA-Z][a-zA-Z0-9]*);"
+UNCLOSED = f"^&({'|'.join(sorted((n for n in html5 if not n.endswith(';')), key=lambda n: (-len(n), n)))})"
+
+# Numbers 128 to 159 mean Windows-1252 characters.
+_WINDOWS = {chr(i): bytes([i]).decode("cp1252", "ignore") or chr(i) for i in range(128, 160)}
 
 
 def without_noise(html: str | Column) -> Column:
@@ -47,25 +60,33 @@ def without_noise(html: str | Column) -> Column:
     return F.regexp_replace(col(html), NOISE, "")
 
 
-def _code_point(ref: Column) -> Column:
-    """The character of '#NNN' or '#xHH'; U+FFFD where the number names none."""
-    is_hex = F.lower(F.substring(ref, 2, 1)) == F.lit("x")
-    digits = F.when(is_hex, F.conv(F.substring(ref, 3, 6), 16, 10)).otherwise(F.substring(ref, 2, 7))
-    number = digits.cast("int")
-    invalid = (number == 0) | number.between(0xD800, 0xDFFF) | (number > 0x10FFFF)
-    return F.when(invalid, F.lit("\ufffd")).otherwise(F.decode(F.unhex(F.lpad(F.hex(number), 8, "0")), "UTF-32"))
+def _character(ref: Column) -> Column:
+    """The character of a number 'NNN' or 'xHH'; U+FFFD where it names none, '' for control characters."""
+    digits = F.when(F.lower(F.substring(ref, 1, 1)) == "x", F.conv(F.regexp_extract(ref, "0*([0-9a-fA-F]{1,8})$", 1), 16, 10)).otherwise(
+        F.regexp_extract(ref, "0*([0-9]{1,10})$", 1))
+    too_long = F.length(F.regexp_replace(ref, "^[xX]?0*", "")) > 8
+
+    def of(n: Column) -> Column:
+        invalid = too_long | (n == 0) | n.between(0xD800, 0xDFFF) | (n > 0x10FFFF)
+        dropped = n.between(1, 8) | (n == 11) | n.between(14, 31) | (n == 127) | n.between(0xFDD0, 0xFDEF) | (n.bitwiseAND(F.lit(0xFFFE)) == 0xFFFE)
+        char = F.decode(F.unhex(F.lpad(F.hex(n), 8, "0")), "UTF-32")
+        return F.when(invalid, F.lit("\ufffd")).when(dropped, F.lit("")).otherwise(
+            F.translate(char, "".join(_WINDOWS), "".join(_WINDOWS.values())))
+
+    return let(digits.cast("long"), of)
 
 
 def decode_entities(c: str | Column) -> Column:
-    """Decode every character reference that ends in ';' in one pass, so '&amp;lt;' gives '&lt;'."""
+    """Decode every character reference in one pass, as browsers do, so '&amp;lt;' gives '&lt;'."""
     named = F.str_to_map(F.lit(NAMED), F.lit("\x02"), F.lit("\x01"))
 
     def piece(p: Column) -> Column:
-        def decode(ref: Column) -> Column:
-            char = F.when(ref.startswith("#"), _code_point(ref)).otherwise(F.try_element_at(named, ref))
-            return F.when((ref == F.lit("")) | char.isNull(), p).otherwise(
-                F.concat(char, p.substr(F.length(ref) + 3, F.length(p))))
-        return let(F.regexp_extract(p, REFERENCE, 1), decode)
+        number, name, start = (F.nullif(F.regexp_extract(p, pattern, 1), F.lit("")) for pattern in (NUMBER, NAME, UNCLOSED))
+        return F.coalesce(
+            F.concat(_character(number), F.regexp_replace(p, NUMBER, "")),
+            F.concat(F.try_element_at(named, name), p.substr(F.length(name) + 3, F.length(p))),
+            F.concat(F.try_element_at(named, start), p.substr(F.length(start) + 2, F.length(p))),
+            p)
 
     return F.array_join(F.transform(F.split(col(c), "(?=&)"), piece), "")
 
@@ -77,8 +98,8 @@ def decoded(t: Column) -> Column:
 def rendered_text(fragment: str | Column) -> Column:
     """Visible text of an HTML fragment, one line per block, each line stripped."""
     t = F.regexp_replace(col(fragment), r"[ \t\n\r\f]+", " ")
-    t = F.regexp_replace(t, rf"(?i)</?(?:{BLOCK_TAGS})\b[^>]*>", "\n")
-    t = F.regexp_replace(t, r"<[/!?a-zA-Z][^>]*>", "")
+    t = F.regexp_replace(t, rf"(?i)</?(?:{BLOCK_TAGS})\b{REST}", "\n")
+    t = F.regexp_replace(t, rf"<(?:/?[a-zA-Z]{REST}|[!?/][^>]*>)", "")
     t = F.regexp_replace(t, r"[ \t\r\f]+", " ")
     t = F.translate(decoded(t), NBSP, " ")
     lines = F.filter(F.transform(F.split(t, "\n"), lambda x: strip(x)), lambda x: x != F.lit(""))
@@ -89,10 +110,6 @@ def rendered_text(fragment: str | Column) -> Column:
 
 # ---------------------------------------------------------------- selectors
 
-# The rest of an opening tag up to its end; a '>' inside a quoted value does not end it.
-REST = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
-# The part of an opening tag before one of its attributes.
-BEFORE = r"""(?:[^>"']|"[^"]*+"|'[^']*+')*?"""
 
 def attr_equals(tag: str, attr: str, value: str) -> str:
     """Regex of an opening tag whose attribute equals value exactly, in any attribute order."""
@@ -100,6 +117,11 @@ def attr_equals(tag: str, attr: str, value: str) -> str:
     return rf"<(?i:{tag})\b{BEFORE}\s(?i:{attr})\s*=\s*(?:\"{v}\"|'{v}'|{v}(?=[\s>])){REST}"
 
 
+def has_attribute(attr: str) -> str:
+    """Regex of the beginning of any opening tag that has the attribute."""
+    return rf"<[a-zA-Z][a-zA-Z0-9]*\b{BEFORE}\s(?i:{attr})\s*="
+
+
 def has_class(tag: str, name: str) -> str:
     """Regex of an opening tag whose class list contains name."""
     n = name.replace(".", r"\.")
@@ -154,25 +176,36 @@ def element_inner(doc: str | Column, tag: str, opening: str, nests: bool) -> Col
     return let(lazy, choose)
 
 
-def all_elements_inner(doc: str | Column, opening: str) -> Column:
-    """Inner HTML of every element whose opening tag matches, in document order.
+def marked_elements(doc: str | Column, mark: str, openings: list[str]) -> Column:
+    """Every element whose opening tag matches one of the patterns, in document order, from one scan of the page.
+
+    The scan looks for ``mark`` only, a pattern that all these tags begin with.
 
-    ``opening`` must capture the tag name as its first group.  Elements may hold
-    others of the same name, matching ones included.
+    An array of ``opening`` (the element's text from its opening tag to the next
+    such tag) and ``inner`` (its inner HTML).  Elements may hold others of the same
+    name, matching ones included.
     """
-    lazy = rf"(?s)^{opening}(.*?)</(?i:\1)\s*>"
+    any_opening = "|".join(f"(?:{o})" for o in openings)
+    tag_of = rf"^<([a-zA-Z][a-zA-Z0-9]*)\b{REST}"
+    # An element that ends within its piece and holds no other of its name, as most do.
+    simple = rf"{tag_of}((?:[^<]++|<(?!/?(?i:\1)\b))*+)</(?i:\1)\s*>"
 
     def elements(pieces: Column) -> Column:
-        def inner(piece: Column, i: Column) -> Column:
-            tag = F.regexp_extract(piece, f"^{opening}", 1)
-            short = F.regexp_extract(piece, lazy, 2)
-            simple = piece.rlike(lazy) & ~F.regexp_like(short, F.concat(F.lit("(?i)<"), tag, F.lit(r"\b")))
-            rest = F.regexp_replace(F.array_join(F.slice(pieces, i + 1, F.size(pieces)), ""), f"^{opening}", "")
-            return F.when(piece.rlike(f"^{opening}"), F.when(simple, short).otherwise(_up_to_close(rest, tag)))
+        def element(piece: Column, i: Column) -> Column:
+            rest = F.regexp_replace(F.array_join(F.slice(pieces, i + 1, F.size(pieces)), ""), tag_of, "")
+            inner = F.when(piece.rlike(simple), F.regexp_extract(piece, simple, 2)).otherwise(
+                _up_to_close(rest, F.regexp_extract(piece, tag_of, 1)))
+            # The text before the first element is none.
+            return F.when(piece.rlike(f"^(?:{any_opening})"), F.struct(piece.alias("opening"), inner.alias("inner")))
+
+        return F.array_compact(F.transform(pieces, element))
+
+    return let(F.split(col(doc), f"(?={mark})"), elements)
 
-        return F.array_compact(F.transform(pieces, inner))
 
-    return let(F.split(col(doc), f"(?={opening})"), elements)
+def first_inner(elements: str | Column, opening: str) -> Column:
+    """Inner HTML of the first of ``marked_elements`` whose opening tag matches; NULL without one."""
+    return F.get(F.filter(col(elements), lambda e: e["opening"].rlike(f"^{opening}")), F.lit(0))["inner"]
 
 
 def opening_tags(doc: str | Column, tag: str) -> Column:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import scratch_path
@@ -85,6 +86,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(int(partitions)) if partitions and not df.isStreaming else df
 
 
+def after_spread(condition: Column) -> Column:
+    """The condition in a form that Spark does not evaluate before a ``spread``, on the few tasks of the scan."""
+    return F.when(F.spark_partition_id() >= 0, condition)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table to a new folder of the warehouse and read it back."""
     path = scratch_path(df.sparkSession, name)

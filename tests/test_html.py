@@ -16,6 +16,7 @@ SKILLS = [
     "<ul><li data-qa='skills-element'>C&plus;&plus;</li><li title=\"a > b\" data-qa=skills-element>R&amp;D</li></ul>",
     '<div data-qa="skills-element">outer <div data-qa="skills-element">inner</div> end</div><b>no</b>',
     '<DIV data-qa="skills-element"><div><div>deep</div></div> er</DIV><p data-qa="skills-elements">no</p>',
+    '<a data-qa="skills-element" title="R&D > 5">Team</a> <i title=it\'s data-qa="skills-element">caf&eacute</i><b title="x>y">no</b>',
     "<p>nothing</p>",
 ]
 
@@ -53,12 +54,13 @@ def test_skill_elements_equal_a_parser(spark):
 
 def inner_texts(spark, markups):
     df = spark.createDataFrame(list(enumerate(markups)), "i int, doc string")
-    texts = F.transform(H.all_elements_inner("doc", pages.SKILL), H.rendered_text)
+    texts = F.transform(H.marked_elements("doc", pages.MARK, [pages.SKILL]), lambda e: H.rendered_text(e["inner"]))
     return [r.t for r in df.select("i", texts.alias("t")).orderBy("i").collect()]
 
 
 def test_character_references_equal_unescape(spark):
-    texts = ["caf&eacute; &amp;lt; &lt;b&gt;", "&#1071;&#x44F;&#0;&#xD800;&#9999999;", "&unknown; & &;", "&NotEqualTilde;&nbsp;x", "&amp;amp;", "", "&&quot;"]
+    texts = ["caf&eacute; &amp;lt; &lt;b&gt;", "&#1071;&#x44F;&#0;&#xD800;&#9999999;", "&unknown; & &;", "&NotEqualTilde;&nbsp;x", "&amp;amp;", "", "&&quot;",
+             "caf&eacute &notit; &ampx &AMP", "&#8364 &#128; &#x99; &#x81; &#1; &#xFDD0; &#00065;", "&#x00000000041; &#99999999999999; &#x1FFFF;"]
     texts += [f"a&{name}z" for name in html.entities.html5 if name.endswith(";")]
     df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", H.decode_entities("t").alias("got"))
     assert {r.t: r.got for r in df.collect()} == {t: html.unescape(t) for t in texts}
