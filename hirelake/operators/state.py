@@ -82,8 +82,8 @@ def first_per_url(batch: DataFrame) -> DataFrame:
     return best.select(*[F.col(f"_best.{c}").alias(c) for c in ASSEMBLED_COLUMNS])
 
 
-def insert_new(postings: DataFrame, batch: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Insert unseen URLs as unjudged, unsent postings; stored rows always win.
+def new_rows(postings: DataFrame, batch: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """The batch's unseen URLs as unjudged, unsent postings; stored rows always win.
 
     Batch rows whose URL a stored row already has are dropped, then the first
     row per URL is kept.  The id is the hex SHA-256 of the URL, stable across
@@ -91,15 +91,19 @@ def insert_new(postings: DataFrame, batch: DataFrame, run_ts: dt.datetime) -> Da
     """
     candidates = batch.where(F.col("url").isNotNull() & (F.col("url") != ""))
     fresh = candidates.join(postings.select("url"), "url", "left_anti")
-    rows = first_per_url(fresh).select(
+    return first_per_url(fresh).select(
         F.sha2("url", 256).alias("id"),
         *[c for c in ASSEMBLED_COLUMNS if c != "fetched_at"],
         F.lit(run_ts).cast("timestamp").alias("processed_at"),
         F.lit(None).cast("boolean").alias("is_relevant"),
         *[F.lit(None).cast("string").alias(c) for c in SUMMARY_COLUMNS],
         F.lit(False).alias("sent_to_telegram"),
-    )
-    return postings.select(*POSTING_COLUMNS).unionByName(rows.select(*POSTING_COLUMNS))
+    ).select(*POSTING_COLUMNS)
+
+
+def insert_new(postings: DataFrame, batch: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """The store with the batch's ``new_rows``."""
+    return postings.select(*POSTING_COLUMNS).unionByName(new_rows(postings, batch, run_ts))
 
 
 # ---------------------------------------------------------------- keyed updates
@@ -154,6 +158,21 @@ def mark_sent(postings: DataFrame, receipts: DataFrame) -> DataFrame:
     return joined.select(*[flag.alias(c) if c == "sent_to_telegram" else F.col(c) for c in POSTING_COLUMNS])
 
 
+def _days(rows: DataFrame) -> list[dt.date | None]:
+    return [r.published_at for r in rows.select("published_at").distinct().collect()]
+
+
+def days_delivered(postings: DataFrame, receipts: DataFrame) -> list[dt.date | None]:
+    """Publication days with postings that the receipts newly mark as sent."""
+    return _days(postings.where(~F.col("sent_to_telegram").eqNullSafe(True)).join(delivered_ids(receipts), "id", "left_semi"))
+
+
+def days_of_digest(postings: DataFrame, receipts: DataFrame, as_of: dt.date) -> list[dt.date | None]:
+    """Publication days that a digest changes: the day itself, those with newly sent and those with purged postings."""
+    purged = mark_sent(postings, receipts).where(~(keeps_relevant() & keeps_fresh(as_of)))
+    return list({as_of, *days_delivered(postings, receipts), *_days(purged)})
+
+
 # ---------------------------------------------------------------- purges
 
 

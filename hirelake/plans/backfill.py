@@ -33,11 +33,12 @@ def backfill_crawls(search_pages: DataFrame, detail_pages: DataFrame, postings:
     waiting = [c for c in crawls.orderBy("began", "crawl_id").collect() if c.crawl_id not in done]
     facts = links.stored_facts(search_pages) if waiting else None
     for run, crawl in enumerate(waiting, start=len(done) + 1):
-        before = postings if run == 1 else read_state(spark, f"{store}/v{run - 1:08d}")
+        base = f"{store}/v{run - 1:08d}" if run > 1 else None
+        before = read_state(spark, base) if base else postings
         of_crawl = F.col("crawl_id") == crawl.crawl_id
         result = _ingest.ingest(
             facts.where(of_crawl), detail_pages.where(of_crawl), before, city_forms, crawl.ended,
-            store, f"{root}/quarantine/run{run:08d}", link_counts=True, version=run)
+            store, f"{root}/quarantine/run{run:08d}", link_counts=True, version=run, base=base)
         n = result.counts
         row = (run, crawl.crawl_id, n["found"], n["new"], n["saved"], n["new"] - n["saved"])
         spark.createDataFrame([row], RUNS).coalesce(1).write.mode("overwrite").parquet(f"{counts_path}/run{run:08d}")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..operators import enrich, render, state
 from ..session import RunParams
 from ..sources import exports, files
-from ..sources.tables import read_state, write_state
+from ..sources.tables import of_days, read_state, write_state
 
 
 @dataclass
@@ -65,12 +65,22 @@ def publish(postings: DataFrame, params: RunParams, outbox_root: str) -> DataFra
     return exports.read_outbox(postings.sparkSession, outbox_root, params.run_id)
 
 
+def _write_purged(rows: DataFrame, params: RunParams, store_root: str, base: str | None = None,
+                  days: list | None = None) -> tuple[str, dict[str, int]]:
+    """Write the rows that both purges leave; the state's path and how many rows each purge removed."""
+    relevant = state.keeps_relevant()
+    tally = rows.agg(F.count_if(~relevant).alias("purged_irrelevant"),
+                     F.count_if(relevant & ~state.keeps_fresh(params.as_of)).alias("purged_stale")).first().asDict()
+    return write_state(state.purge_store(rows, params.as_of), store_root, base=base, days=days), tally
+
+
 def daily_digest(postings: DataFrame, attempts: DataFrame, receipts: DataFrame, roles: Column,
-                 params: RunParams, run_dir: str, store_root: str, outbox_root: str) -> DigestResult:
+                 params: RunParams, run_dir: str, store_root: str, outbox_root: str, base: str | None = None) -> DigestResult:
     """Run the five steps and write the purged store once.
 
-    Counts come from the small tables each step writes (verdicts, summaries,
-    outbox) and one aggregate over the summarised state.
+    With ``base``, the path of the state that ``postings`` was read from, only the
+    days that change are written.  Counts come from the small tables each step
+    writes (verdicts, summaries, outbox) and one aggregate over those days.
     """
     spark: SparkSession = postings.sparkSession
     resolved = _materialise(enrich.resolve_attempts(attempts), f"{run_dir}/resolved_attempts")
@@ -80,19 +90,14 @@ def daily_digest(postings: DataFrame, attempts: DataFrame, receipts: DataFrame,
     summarised = summarise(judged, resolved, params, run_dir)
     outbox = publish(summarised, params, outbox_root)
 
-    relevant = state.keeps_relevant()
-    tally = summarised.agg(
-        F.count_if(~relevant).alias("irrelevant"),
-        F.count_if(relevant & ~state.keeps_fresh(params.as_of)).alias("stale"),
-    ).first()
+    days = state.days_of_digest(postings, receipts, params.as_of) if base else None
+    path, purged = _write_purged(of_days(summarised, days), params, store_root, base, days)
     counts = {
         "to_judge": spark.read.parquet(f"{run_dir}/relevance_verdicts").count(),
         "to_summarise": spark.read.parquet(f"{run_dir}/summaries").count(),
         "to_publish": outbox.count(),
-        "purged_irrelevant": int(tally["irrelevant"]),
-        "purged_stale": int(tally["stale"]),
+        **purged,
     }
-    path = write_state(state.purge_store(summarised, params.as_of), store_root)
     out = read_state(spark, path)
     files.write_text(spark, f"{path}/_counts.json", json.dumps(counts))
     return DigestResult(out, path, outbox, counts)
@@ -101,11 +106,6 @@ def daily_digest(postings: DataFrame, attempts: DataFrame, receipts: DataFrame,
 def purge(postings: DataFrame, params: RunParams, store_root: str) -> tuple[DataFrame, dict[str, int]]:
     """Purge the store and write its next state; counts rows removed by each rule."""
     spark = postings.sparkSession
-    before = postings.count()
-    relevant = state.purge_irrelevant(postings)
-    n_relevant = relevant.count()
-    path = write_state(state.purge_stale(relevant, params.as_of), store_root)
-    out = read_state(spark, path)
-    counts = {"purged_irrelevant": before - n_relevant, "purged_stale": n_relevant - out.count()}
+    path, counts = _write_purged(postings, params, store_root)
     files.write_text(spark, f"{path}/_counts.json", json.dumps(counts))
-    return out, counts
+    return read_state(spark, path), counts

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..operators import links, normalize, pages, state
 from ..sources import files
-from ..sources.tables import read_state, write_state
+from ..sources.tables import add_rows, read_state, write_state
 
 
 @dataclass
@@ -53,17 +53,33 @@ def candidate_postings(search_pages: DataFrame, detail_pages: DataFrame, posting
     return split_candidates(classified_candidates(search_pages, detail_pages, postings), city_forms)
 
 
+def insert(postings: DataFrame, batch: DataFrame, run_ts: dt.datetime, store_root: str,
+           version: int | None = None, base: str | None = None) -> tuple[str, dict[str, int]]:
+    """Write the store state with the batch's new postings; its path and how many were saved and how many have no date."""
+    rows = state.new_rows(postings, batch, run_ts)
+    if base:
+        path = add_rows(rows, store_root, base, version)
+    else:
+        path = write_state(postings.select(*rows.columns).unionByName(rows), store_root, version)
+    # Both sides are counted from file footers, without reading or joining rows again.
+    after = read_state(postings.sparkSession, path)
+    undated = lambda df: df.where(F.col("published_at").isNull()).count()
+    return path, {"saved": after.count() - postings.count(), "bad_dates": undated(after) - undated(postings)}
+
+
 def ingest(search_pages: DataFrame, detail_pages: DataFrame, postings: DataFrame, city_forms: DataFrame,
            run_ts: dt.datetime, store_root: str, quarantine_path: str, link_counts: bool = False,
-           version: int | None = None) -> IngestResult:
+           version: int | None = None, base: str | None = None) -> IngestResult:
     """Insert the postings of new URLs into the store and write its next state.
 
     The classified candidates (noise-free HTML, without the raw page) are
     persisted while the rejects and then the store are written, so the link
     joins and the page cleaning run once.  Only pages of new URLs are kept.
-    Counts of parsed, saved and badly dated rows are always taken; with
-    ``link_counts`` the found and new link counts are added too.  ``version``
-    fixes the number of the new store state.
+    Counts of parsed, saved and badly dated rows are always taken, the latter two
+    from the files of both states; with ``link_counts`` the found and new link counts are
+    added too.  ``version`` fixes the number of the new store state.  With
+    ``base``, the path of the state that ``postings`` was read from, only the new
+    rows are written.
     """
     spark = postings.sparkSession
     search_pages = links.stored_facts(search_pages)
@@ -72,14 +88,12 @@ def ingest(search_pages: DataFrame, detail_pages: DataFrame, postings: DataFrame
     try:
         assembled, rejected = split_candidates(classified, city_forms)
         rejected.write.mode("overwrite").parquet(quarantine_path)
-        path = write_state(state.insert_new(postings, assembled, run_ts), store_root, version)
+        path, tally = insert(postings, assembled, run_ts, store_root, version, base)
         parsed = classified.where(F.col("reason").isNull()).select("canonical_url").distinct().count()
     finally:
         classified.unpersist()
     out = read_state(spark, path)
-    added = out.join(postings.select("id"), "id", "left_anti")
-    tally = added.agg(F.count("*").alias("saved"), F.count_if(F.col("published_at").isNull()).alias("bad_dates")).first()
-    counts = {"parsed": parsed, "saved": int(tally["saved"]), "bad_dates": int(tally["bad_dates"])}
+    counts = {"parsed": parsed, **tally}
     if link_counts:
         counts["found"] = links.distinct_links(search_pages).select("url").distinct().count()
         counts["new"] = links.new_links(search_pages, postings).select("url").distinct().count()

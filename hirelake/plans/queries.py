@@ -251,10 +251,9 @@ def insert_new(spark: SparkSession, d: str) -> DataFrame:
     postings = _t(spark, d, "postings")
     batch = assemble_postings(spark, d)
     store = scratch_path(spark, "insert_new", "store")
-    path = write_state(state.insert_new(postings, batch, params.run_ts), store)
-    out = read_state(spark, path)
-    files.write_text(spark, f"{path}/_counts.json", json.dumps({"saved": out.count() - postings.count()}))
-    return out
+    path, counts = _ingest.insert(postings, batch, params.run_ts, store)
+    files.write_text(spark, f"{path}/_counts.json", json.dumps({"saved": counts["saved"]}))
+    return read_state(spark, path)
 
 
 def mark_sent(spark: SparkSession, d: str) -> DataFrame:

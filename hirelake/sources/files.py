@@ -41,6 +41,21 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths that match a pattern; none if the folder does not exist."""
+    fs, p = _fs(spark, pattern)
+    return [s.getPath().toString() for s in fs.globStatus(p) or []]
+
+
 def signature(spark: SparkSession, path: str) -> tuple[int, int]:
     """(modification time, length) of a path, which changes whenever it is rewritten."""
     fs, p = _fs(spark, path)

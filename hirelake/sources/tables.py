@@ -1,8 +1,19 @@
-"""Reading tables with declared schemas, and the versioned posting store."""
+"""Reading tables with declared schemas, and the versioned posting store.
+
+A store is a folder with one ``vNNNNNNNN`` folder per state.  A state names the
+folders that hold the rows of each publication day; the next one takes over
+those of unchanged days, so a small update writes the days that it changes and no
+others.  Nothing is ever overwritten: a state counts once its folder is
+complete, and until then the one before it is the newest.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import re
+import uuid
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,7 +144,7 @@ def scan_postings(spark: SparkSession, path: str) -> DataFrame:
             versions = store_versions(spark, path)
             if not versions:
                 raise IncompleteStore(f"{path}: none of the store's state folders is complete")
-            return read_declared(spark, versions[-1][1], POSTINGS)
+            return read_state(spark, versions[-1][1])
     return read_declared(spark, path, POSTINGS)
 
 
@@ -145,27 +156,89 @@ def next_version_path(spark: SparkSession, root: str) -> str:
     return f"{root.rstrip('/')}/v{(max(existing) + 1 if existing else 1):08d}"
 
 
-def write_state(df: DataFrame, root: str, version: int | None = None) -> str:
-    """Write a posting-store state to a new folder of the store and return its path.
+STATE_PARTITION = "published_at"
+DAYS_FILE = "_days.json"
+
+
+def of_days(df: DataFrame, days: list[dt.date | None] | None) -> DataFrame:
+    """The rows of the given publication days, None standing for undated ones; all rows without a list."""
+    if days is None:
+        return df
+    day = F.col(STATE_PARTITION)
+    return df.where(F.coalesce(day.isin([d for d in days if d]), F.lit(None in days)))
+
+
+def _state_days(spark: SparkSession, path: str) -> dict:
+    return json.loads(files.read_text(spark, f"{path}/{DAYS_FILE}"))
+
+
+def _day_folder(day: dt.date | None) -> str:
+    return f"{STATE_PARTITION}={day or '__HIVE_DEFAULT_PARTITION__'}"
+
+
+def _new_state_path(spark: SparkSession, root: str, version: int | None) -> str:
+    return f"{root.rstrip('/')}/v{version:08d}" if version is not None else next_version_path(spark, root)
+
+
+def _commit(spark: SparkSession, path: str, data: str, days: dict[str, list[str]]) -> str:
+    files.write_text(spark, f"{path}/{DAYS_FILE}", json.dumps({"data": data, "days": days}))
+    files.write_text(spark, f"{path}/_SUCCESS", "")
+    return path
+
+
+def _write_rows(df: DataFrame, data: str) -> dict[str, list[str]]:
+    """Write rows to new folders under ``data``, by day; the folder of each day.
+
+    Rows are gathered by day first (large days split), so the number of files
+    follows the data, not tasks times days.
+    """
+    spark, write_id = df.sparkSession, uuid.uuid4().hex[:12]
+    rows = df.select(*POSTINGS.names).hint("rebalance", STATE_PARTITION).withColumn("write_id", F.lit(write_id))
+    rows.write.mode("append").partitionBy(STATE_PARTITION, "write_id").parquet(data)
+    folders = files.glob(spark, f"{data}/{STATE_PARTITION}=*/write_id={write_id}")
+    return {folder.split("/")[-2]: ["/".join(folder.split("/")[-2:])] for folder in folders}
+
 
-    The folder counts only once Spark commits it (``_SUCCESS``), so a reader
-    never sees a half-written state.  With ``version`` the folder is fixed, which
-    makes a replayed micro-batch find its own earlier output.  States are
-    partitioned by ``published_at``, so the day's selections read only the
-    day's files; rows are gathered by day first (large days split), so the number
-    of files follows the data, not tasks times days.
+def write_state(df: DataFrame, root: str, version: int | None = None, base: str | None = None,
+                days: list[dt.date | None] | None = None) -> str:
+    """Write the next state of a posting store and return its path.
+
+    Without ``base``, ``df`` is the whole state.  With the path of the state that
+    it changes, ``df`` holds all rows of the given ``days`` and the other days are
+    taken over as they are.  ``version`` fixes the state's number, so that a
+    replayed micro-batch finds its own earlier state.
     """
     spark = df.sparkSession
-    path = f"{root.rstrip('/')}/v{version:08d}" if version is not None else next_version_path(spark, root)
-    (
-        df.select(*POSTINGS.names).hint("rebalance", STATE_PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "static")
-        .partitionBy(STATE_PARTITION).parquet(path)
-    )
-    return path
+    path = _new_state_path(spark, root, version)
+    if base is None:
+        data = f"{root.rstrip('/')}/days"
+        return _commit(spark, path, data, _write_rows(df, data))
+    before = _state_days(spark, base)
+    changed = {_day_folder(day) for day in days}
+    kept = {day: folders for day, folders in before["days"].items() if day not in changed}
+    return _commit(spark, path, before["data"], kept | (_write_rows(df, before["data"]) if days else {}))
 
 
-STATE_PARTITION = "published_at"
+def add_rows(rows: DataFrame, root: str, base: str, version: int | None = None) -> str:
+    """Write the state that has the given rows besides those of ``base``; only the new rows are written."""
+    spark = rows.sparkSession
+    before = _state_days(spark, base)
+    days = defaultdict(list, before["days"])
+    for day, folders in _write_rows(rows, before["data"]).items():
+        days[day] = days[day] + folders
+    return _commit(spark, _new_state_path(spark, root, version), before["data"], days)
+
+
+def take_over_state(spark: SparkSession, path: str, root: str, version: int) -> str:
+    """Make a state of another store the given state of this one, without writing rows."""
+    state = _state_days(spark, path)
+    return _commit(spark, _new_state_path(spark, root, version), state["data"], state["days"])
 
 
 def read_state(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(POSTINGS).parquet(path).select(*POSTINGS.names)
+    """The rows of a state, as one scan that reads only the days asked for."""
+    state = _state_days(spark, path)
+    folders = [f"{state['data']}/{folder}" for day in state["days"].values() for folder in day]
+    if not folders:
+        return spark.createDataFrame([], POSTINGS)
+    return spark.read.schema(POSTINGS).option("basePath", state["data"]).parquet(*folders).select(*POSTINGS.names)

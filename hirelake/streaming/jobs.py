@@ -24,11 +24,11 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from ..functions import replies as R
 from ..operators import enrich, links, state
 from ..plans import digest
-from ..plans.ingest import classified_candidates, split_candidates
+from ..plans.ingest import classified_candidates, insert, split_candidates
 from ..session import RunParams
 from ..sources import files
 from ..sources.schemas import DELIVERY_RECEIPTS, DETAIL_PAGES, MODEL_ATTEMPTS, SEARCH_PAGES
-from ..sources.tables import read_state, store_versions, table_path, write_state
+from ..sources.tables import of_days, read_state, store_versions, table_path, take_over_state, write_state
 
 WATERMARK = "30 days"
 
@@ -199,10 +199,10 @@ def stream_attempts(spark: SparkSession, folder: str, out_dir: str, name: str =
 # ---------------------------------------------------------------- store-updating streams
 
 
-def state_before(spark: SparkSession, store_root: str, batch_id: int, initial: DataFrame) -> DataFrame:
-    """The newest committed state older than this batch's own, else the starting store."""
-    older = [(v, p) for v, p in store_versions(spark, store_root) if v <= batch_id]
-    return read_state(spark, older[-1][1]) if older else initial
+def state_before(spark: SparkSession, store_root: str, batch_id: int, initial: DataFrame) -> tuple[DataFrame, str | None]:
+    """The newest committed state older than this batch's own and its path, else the starting store and None."""
+    older = [p for v, p in store_versions(spark, store_root) if v <= batch_id]
+    return (read_state(spark, older[-1]), older[-1]) if older else (initial, None)
 
 
 def committed(spark: SparkSession, store_root: str, batch_id: int) -> bool:
@@ -222,8 +222,9 @@ def stream_receipts(spark: SparkSession, folder: str, postings: DataFrame, out_d
     def apply(batch: DataFrame, batch_id: int) -> None:
         if committed(spark, store_root, batch_id):
             return
-        current = state_before(spark, store_root, batch_id, postings)
-        write_state(state.mark_sent(current, batch), store_root, version=batch_id + 1)
+        current, base = state_before(spark, store_root, batch_id, postings)
+        days = state.days_delivered(current, batch) if base else None
+        write_state(state.mark_sent(of_days(current, days), batch), store_root, batch_id + 1, base, days)
 
     receipts = stream_table(spark, folder, name, DELIVERY_RECEIPTS)
     run_to_end(receipts.writeStream.foreachBatch(apply), f"{out_dir}/checkpoint")
@@ -244,14 +245,14 @@ def stream_ingest_pages(spark: SparkSession, folder: str, search_pages: DataFram
     def apply(batch: DataFrame, batch_id: int) -> None:
         if committed(spark, store_root, batch_id):
             return
-        current = state_before(spark, store_root, batch_id, postings)
+        current, base = state_before(spark, store_root, batch_id, postings)
         classified = classified_candidates(search_pages, batch, current).drop("html")
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             assembled, rejected = split_candidates(classified, city_forms)
             rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
             now = dt.datetime.now(dt.timezone.utc)
-            write_state(state.insert_new(current, assembled, now), store_root, version=batch_id + 1)
+            insert(current, assembled, now, store_root, batch_id + 1, base)
         finally:
             classified.unpersist()
 
@@ -303,7 +304,7 @@ def incremental_run(spark: SparkSession, folder: str, search_pages: DataFrame, p
         if committed(spark, store_root, batch_id):
             return
         run = run_of_batch(batch, params)
-        current = state.mark_sent(state_before(spark, store_root, batch_id, postings), receipts)
+        current, base = state_before(spark, store_root, batch_id, postings)
         arrived = batch.where("page IS NOT NULL").select("page.*")
         classified = classified_candidates(search_pages, arrived, current).drop("html")
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
@@ -311,12 +312,12 @@ def incremental_run(spark: SparkSession, folder: str, search_pages: DataFrame, p
             assembled, rejected = split_candidates(classified, city_forms)
             rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
             scratch = f"{out_dir}/batches/{batch_id}"
-            ingested = write_state(state.insert_new(current, assembled, run.run_ts), f"{scratch}/ingested")
+            ingested, _ = insert(current, assembled, run.run_ts, f"{scratch}/ingested", base=base)
             result = digest.daily_digest(
                 read_state(spark, ingested), attempts, receipts, roles, run,
-                f"{scratch}/digest", f"{scratch}/digest_store", f"{out_dir}/outbox",
+                f"{scratch}/digest", f"{scratch}/digest_store", f"{out_dir}/outbox", base=ingested,
             )
-            write_state(result.state, store_root, version=batch_id + 1)
+            take_over_state(spark, result.state_path, store_root, batch_id + 1)
         finally:
             classified.unpersist()
 

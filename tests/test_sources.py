@@ -1,13 +1,15 @@
 """Sources and sinks: declared schemas, the versioned store, quarantine, CSV round trips and the outbox."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from hirelake.operators import state
 from hirelake.sources import exports, files
 from hirelake.sources.schemas import ASSEMBLED, DETAIL_PAGES, OUTBOX, POSTINGS
-from hirelake.sources.tables import SchemaMismatch, scan_postings, store_versions, table_path, write_state
+from hirelake.sources.tables import SchemaMismatch, of_days, read_state, scan_postings, store_versions, table_path, write_state
 
 AT = dt.datetime(2026, 2, 27, 8, 0, tzinfo=dt.timezone.utc)
 
@@ -27,6 +29,34 @@ def test_store_missing_reads_empty_and_bad_schema_fails(spark, tmp_dir, sf001):
     assert scan_postings(spark, root).count() == 3
 
 
+def test_updates_write_the_changed_days_only(spark, tmp_dir, sf001):
+    root = f"{tmp_dir}/store"
+    postings = scan_postings(spark, table_path(sf001, "postings"))
+    first = write_state(postings, root)
+    stored = read_state(spark, first)
+    late = stored.where("NOT sent_to_telegram AND published_at = DATE '2026-02-27'").limit(1)
+    receipt = spark.createDataFrame([(late.first().id, True)], "posting_id string, ok boolean")
+    days = state.days_delivered(stored, receipt)
+    assert days == [dt.date(2026, 2, 27)]
+    written = lambda: set(files.glob(spark, f"{root}/days/*/*"))
+    before = written()
+    second = write_state(state.mark_sent(of_days(stored, days), receipt), root, base=first, days=days)
+    assert [folder.split("/")[-2] for folder in written() - before] == ["published_at=2026-02-27"]
+    after = read_state(spark, second)
+    assert same_rows(after, state.mark_sent(postings, receipt)) and same_rows(read_state(spark, first), postings)
+
+    # Rows written by a run that stopped before its state was complete do not count.
+    write_state(after.limit(5), root, base=second, days=[dt.date(2026, 2, 26), None])
+    os.rename(f"{root}/v00000003/_SUCCESS", f"{root}/v00000003/stopped")
+    assert same_rows(scan_postings(spark, root), after)
+    assert write_state(of_days(after, []), root, base=second, days=[]).endswith("v00000004")
+    assert same_rows(scan_postings(spark, root), after)
+
+
+def same_rows(a, b):
+    return a.count() == b.count() and a.select(*b.columns).exceptAll(b).count() == 0
+
+
 def test_scan_pages_quarantines_broken_rows(spark, tmp_dir):
     rows = [(1, "u1", "ok", "<h1>", AT), (None, "u2", "ok", None, AT), (1, "u3", "weird", None, AT), (1, None, "error", None, AT)]
     spark.createDataFrame(rows, DETAIL_PAGES).write.parquet(f"{tmp_dir}/pages")

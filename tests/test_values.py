@@ -83,7 +83,7 @@ def test_funnel_equals_the_single_jobs(spark, sf0001):
 
 def test_inserted_rows_are_counted(spark, sf0001):
     out = q.insert_new(spark, sf0001)
-    state_folder = Path(urlparse(out.inputFiles()[0]).path).parents[1]
+    state_folder = Path(urlparse(out.inputFiles()[0]).path).parents[3] / "v00000001"
     counts = json.loads((state_folder / "_counts.json").read_text())
     assert counts == {"saved": out.count() - read_table(spark, sf0001, "postings").count()} and counts["saved"] > 0
 
