@@ -115,6 +115,49 @@ def posting_changes(detail_pages: DataFrame, postings: DataFrame, city_forms: Da
     ).select("id", "field", "stored_value", "captured_value", "captured_at")
 
 
+def store_changes(store_states: DataFrame) -> DataFrame:
+    """The inserts, updates and deletes that turn each run's store into the next run's.
+
+    ``run_ts, id, op`` and the row's values after the change, NULL for a delete.
+    Applied in run order to an empty table they give every run's store.  If a run
+    holds differing rows for one id, the greatest counts.
+    """
+    values = [c for c in store_states.columns if c not in ("run_ts", "id")]
+    rows = store_states.groupBy("run_ts", "id").agg(F.max(F.struct(*values)).alias("row"))
+    # One row per run, so one task numbers them.
+    runs = store_states.select("run_ts").distinct().withColumn("run", F.row_number().over(Window.orderBy("run_ts")))
+    by_id = Window.partitionBy("id").orderBy("run")
+    steps = rows.join(runs, "run_ts").select(
+        "run_ts", "run", "id", "row", F.lag("run").over(by_id).alias("before"), F.lag("row").over(by_id).alias("old"),
+        F.lead("run").over(by_id).alias("next"))
+    op = F.when(F.col("before").isNull() | (F.col("before") < F.col("run") - 1), "insert").when(~F.col("row").eqNullSafe(F.col("old")), "update")
+    written = steps.select("run_ts", "id", op.alias("op"), "row.*").where("op IS NOT NULL")
+    # A row that the next run lacks was deleted by that run, if there was one.
+    gone = steps.where("next IS NULL OR next > run + 1").select((F.col("run") + 1).alias("run"), "id").join(runs, "run")
+    return written.unionByName(gone.select("run_ts", "id", F.lit("delete").alias("op")), allowMissingColumns=True)
+
+
+def delivery_report(outbox_messages: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per posting offered: whether it was delivered, refused or never confirmed, and how often it was offered again.
+
+    ``repeats`` counts the runs that offered it after its delivery, which may have
+    reached readers twice.  Repeated rows change nothing.
+    """
+    failed = F.col("ok").eqNullSafe(False)
+    outcomes = receipts.select(F.col("posting_id").alias("id"), "ok", "error", "received_at").distinct().groupBy("id").agg(
+        F.min(F.when(F.col("ok"), F.col("received_at"))).alias("delivered_at"),
+        F.count_if(failed).alias("failures"),
+        F.max(F.when(failed, F.struct("received_at", "error")))["error"].alias("last_error"))
+    offers = outbox_messages.groupBy("id").agg(F.collect_set("run_ts").alias("runs"))
+    late = F.filter("runs", lambda run: run > F.col("delivered_at"))
+    status = F.when(F.col("delivered_at").isNotNull(), "delivered").when(F.col("failures") > 0, "refused").otherwise("unconfirmed")
+    count = lambda c: F.coalesce(c.cast("bigint"), F.lit(0).cast("bigint"))
+    return offers.join(outcomes, "id", "full").select(
+        "id", status.alias("status"), count(F.size(F.coalesce("runs", F.array()))).alias("offers"), "delivered_at",
+        count(F.col("failures")).alias("failures"), "last_error",
+        count(F.when(F.col("delivered_at").isNotNull() & F.col("runs").isNotNull(), F.size(late))).alias("repeats"))
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 # Each states, in DuckDB SQL over the tables registered as views, what the job of
 # the same name returns; the tests compare the two.
@@ -140,3 +183,36 @@ OUTBOX_DEDUP_SQL = """
 SELECT run_ts, id, chat_id, text, parse_mode FROM outbox_messages
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY run_ts, chat_id, text, parse_mode) = 1
 """
+
+STORE_CHANGES_SQL = """
+WITH runs AS (SELECT run_ts, row_number() OVER (ORDER BY run_ts) AS run FROM (SELECT DISTINCT run_ts FROM store_states)),
+kept AS (
+  SELECT * FROM store_states JOIN runs USING (run_ts)
+  QUALIFY row_number() OVER (PARTITION BY run_ts, id ORDER BY url DESC NULLS LAST, published_at DESC NULLS LAST, processed_at DESC NULLS LAST,
+    is_relevant DESC NULLS LAST, summary_duties DESC NULLS LAST, summary_requirements DESC NULLS LAST, summary_company DESC NULLS LAST,
+    sent_to_telegram DESC NULLS LAST) = 1)
+SELECT n.run_ts, n.id, CASE WHEN o.id IS NULL THEN 'insert' ELSE 'update' END AS op, n.url, n.published_at, n.processed_at, n.is_relevant,
+       n.summary_duties, n.summary_requirements, n.summary_company, n.sent_to_telegram
+FROM kept n LEFT JOIN kept o ON o.id = n.id AND o.run = n.run - 1
+WHERE o.id IS NULL OR (n.url, n.published_at, n.processed_at, n.is_relevant, n.summary_duties, n.summary_requirements, n.summary_company,
+  n.sent_to_telegram) IS DISTINCT FROM (o.url, o.published_at, o.processed_at, o.is_relevant, o.summary_duties, o.summary_requirements,
+  o.summary_company, o.sent_to_telegram)
+UNION ALL
+SELECT r.run_ts, o.id, 'delete', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
+FROM kept o JOIN runs r ON r.run = o.run + 1 WHERE NOT EXISTS (SELECT 1 FROM kept n WHERE n.id = o.id AND n.run = r.run)
+"""
+
+DELIVERY_REPORT_SQL = """
+WITH receipts AS (SELECT DISTINCT posting_id AS id, ok, error, received_at FROM delivery_receipts),
+offers AS (SELECT DISTINCT id, run_ts FROM outbox_messages),
+ids AS (SELECT id FROM receipts UNION SELECT id FROM offers),
+outcomes AS (
+  SELECT id, (SELECT min(received_at) FROM receipts r WHERE r.id = ids.id AND ok) AS delivered_at,
+         (SELECT count(*) FROM receipts r WHERE r.id = ids.id AND NOT ok) AS failures,
+         (SELECT error FROM receipts r WHERE r.id = ids.id AND NOT ok ORDER BY received_at DESC, error DESC NULLS LAST LIMIT 1) AS last_error
+  FROM ids)
+SELECT id, CASE WHEN delivered_at IS NOT NULL THEN 'delivered' WHEN failures > 0 THEN 'refused' ELSE 'unconfirmed' END AS status,
+       (SELECT count(*) FROM offers o WHERE o.id = outcomes.id) AS offers, delivered_at, failures, last_error,
+       (SELECT count(*) FROM offers o WHERE o.id = outcomes.id AND o.run_ts > delivered_at) AS repeats
+FROM outcomes
+"""

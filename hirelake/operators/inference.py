@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources import files
 from ..sources.schemas import MODEL_ATTEMPTS
 from ..sources.tables import stored
 from .enrich import MAX_ATTEMPTS, RETRY_DELAY_SECONDS, retry_schedule
@@ -100,6 +101,22 @@ def batch_inference(requests: DataFrame, model_factory: ModelFactory, partitions
     return reqs.mapInPandas(score, MODEL_ATTEMPTS)
 
 
+def sliced_inference(requests: DataFrame, model_factory: ModelFactory, folder: str, slices: int = 16) -> DataFrame:
+    """``batch_inference`` in slices that are written one by one, for models whose calls are costly.
+
+    Each finished slice is a complete folder under ``folder``.  After a failure,
+    call it again with the same requests and folder: finished slices are read
+    back and only the others go to the model.
+    """
+    spark = requests.sparkSession
+    slice_of = F.pmod(F.xxhash64("request_id"), F.lit(slices))
+    paths = [f"{folder}/slice{n:05d}" for n in range(slices)]
+    for n, path in enumerate(paths):
+        if not files.is_complete(spark, path):
+            batch_inference(requests.where(slice_of == n), model_factory).write.mode("append").parquet(path)
+    return spark.read.schema(MODEL_ATTEMPTS).parquet(*paths)
+
+
 def retry_rounds(log: DataFrame, prompts: DataFrame, model_factory: ModelFactory) -> DataFrame:
     """Re-issue the open requests of an attempt log round by round until each is final.
 

@@ -17,8 +17,8 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import enrich, history, links, market, metrics, normalize, pages, render, state
-from ..operators.inference import ModelFactory, batch_inference, retry_rounds
+from ..operators import enrich, history, links, market, metrics, normalize, pages, render, rolling, state
+from ..operators.inference import ModelFactory, retry_rounds, sliced_inference
 from ..functions import fields as FL
 from ..functions.dates import publication_date
 from ..functions.text import clean_text
@@ -189,6 +189,15 @@ def approx_distinct_links(spark: SparkSession, d: str) -> DataFrame:
     return links.approx_distinct_links(_t(spark, d, "search_pages"))
 
 
+def rolling_links(spark: SparkSession, d: str) -> DataFrame:
+    """Per crawl, an estimate of the distinct postings listed in the seven days up to it.
+
+    One summary per crawl stays in the warehouse, so a later call reads new crawls only.
+    """
+    folder = resumable_path(spark, "crawl_summaries", d, replaced_version(spark, d, "search_pages"))
+    return rolling.rolling_links(rolling.crawl_summaries(_t(spark, d, "search_pages"), folder))
+
+
 def crawl_health(spark: SparkSession, d: str) -> DataFrame:
     """Per crawl, captured search and posting pages counted by outcome."""
     return metrics.crawl_health(_t(spark, d, "search_pages"), _t(spark, d, "detail_pages"))
@@ -297,6 +306,19 @@ def store_history(spark: SparkSession, d: str) -> DataFrame:
     return history.store_history(_t(spark, d, "store_states"))
 
 
+def store_changes(spark: SparkSession, d: str) -> DataFrame:
+    """The inserts, updates and deletes between the stores of consecutive runs, written as one change set per run."""
+    changes = history.store_changes(_t(spark, d, "store_states"))
+    path = scratch_path(spark, "store_changes")
+    changes.repartition("run_ts").write.partitionBy("run_ts").parquet(path)
+    return spark.read.schema(changes.schema).parquet(path).select(*changes.columns)
+
+
+def delivery_report(spark: SparkSession, d: str) -> DataFrame:
+    """Per posting offered to the channel, whether it was delivered and how often it was offered again."""
+    return history.delivery_report(_t(spark, d, "outbox_messages"), _t(spark, d, "delivery_receipts"))
+
+
 def outbox_dedup(spark: SparkSession, d: str) -> DataFrame:
     """One message per posting id from the outboxes of all runs, the earliest."""
     return history.first_offers(_t(spark, d, "outbox_messages"))
@@ -362,13 +384,14 @@ def summary_lists(spark: SparkSession, d: str) -> DataFrame:
 
 
 def batch_inference_job(spark: SparkSession, d: str, model_factory: ModelFactory) -> DataFrame:
-    """Score today's relevance and summary requests with a model; the attempt log is written once and read back."""
+    """Score today's relevance and summary requests with a model, in slices; a failed job goes on where it stopped."""
     params = run_params(spark)
     postings = _t(spark, d, "postings")
     requests = enrich.relevance_requests(state.pending_relevance(postings, params.as_of), _roles(spark, d)).unionByName(
         enrich.summary_requests(state.pending_summary(postings, params.as_of))
     )
-    return stored(batch_inference(requests, model_factory), "attempts")
+    version = f"{params.run_id} {params.as_of} {replaced_version(spark, d, 'postings', 'target_roles')}"
+    return sliced_inference(requests, model_factory, resumable_path(spark, "model_attempts", d, version))
 
 
 def inference_retry_loop(spark: SparkSession, d: str, model_factory: ModelFactory) -> DataFrame:
