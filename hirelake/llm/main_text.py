@@ -22,41 +22,66 @@ from pyspark.sql import types as T
 
 from .tables import text_or_empty
 
-# Elements inside a line of text; any other element starts and ends a block.
-INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
-# Elements that never hold others, and elements whose content is no page text.  A head is not among the
-# latter: its end tag may be left out, and what it holds is skipped by itself.
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements that start and end a block; any other element stands inside a line of text.
+BLOCK = frozenset(
+    "address article aside blockquote body caption center datalist dd details dialog dir div dl dt fieldset figcaption figure footer "
+    "form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol optgroup option p pre search section select summary "
+    "table tbody td tfoot th thead tr ul".split())
+# Elements whose content is no page text.  A head is not among them: its end tag may be left out, and what
+# it holds is skipped by itself.
 RAW = "iframe|noscript|object|script|style|svg|template|textarea|title"
-# An opening tag of the first kind ends an open element of the second kind.
-CLOSES = {"li": "li", "dt": "dd", "dd": "dt", "tr": "tr", "td": "td", "th": "td", "option": "option", "p": "p"}
-
-_ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
+# Open elements that an opening tag ends, since their own end tags may be left out.
+CLOSES = {
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "optgroup": {"option", "optgroup"},
+    "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}, "tbody": {"td", "th", "tr", "thead", "tbody"},
+    "tfoot": {"td", "th", "tr", "thead", "tbody"},
+}
+
+# Quotes delimit a value only right after "="; a tag that never ends takes the rest of the page, as in browsers.
+_ATTRIBUTES = r"""(?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+"""
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/]){_ATTRIBUTES}(?<=/)>|<(?P<raw>{RAW})(?=[\s/>]){_ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|\Z)"
-    rf"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>{_ATTRIBUTES})>|<[!?/][^>]*>", re.I | re.S)
-_NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_WORDS = re.compile(r"[a-z]+")
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/]){_ATTRIBUTES}(?<=/)>|<(?P<raw>{RAW})(?=[\s/>]){_ATTRIBUTES}>.*?(?:</(?P=raw)(?=[\s/>])[^>]*>|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>{_ATTRIBUTES})(?:>|\Z)|<[!?/][^>]*>", re.I | re.S)
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+
+
+@dataclass(frozen=True, eq=False)
+class Element:
+    """An open block element; ``known`` holds the features of it and all around it."""
+
+    tag: str
+    attributes: str
+    parent: Element | None
+    known: frozenset[str]
 
 
 @dataclass(frozen=True)
 class Block:
     text: str
-    path: tuple[tuple[str, str], ...]  # enclosing elements: tag, attributes
-    linked: int  # characters inside links
+    inside: Element | None
+    linked: int  # characters inside links and buttons
+
+
+def _open(tag: str, attributes: str, parent: Element | None) -> Element:
+    known = parent.known if parent else frozenset()
+    own = {f"in {tag}"}
+    for values in _NAMES.findall(attributes):
+        own |= {f"named {word.lower().removesuffix('s')}" for word in _WORDS.findall("".join(values))}
+    return Element(tag, attributes, parent, known if own <= known else known | own)
 
 
 def blocks(html: str) -> list[Block]:
     """Leaf blocks in page order, references decoded and white space collapsed; empty ones are left out."""
     found: list[Block] = []
-    path: list[tuple[str, str]] = []
+    path: list[Element] = []
     parts: list[str] = []
     links = linked = 0
 
     def close() -> None:
         nonlocal linked
         if text := " ".join(unescape("".join(parts)).split()):
-            found.append(Block(text, tuple(path), linked))
+            found.append(Block(text, path[-1] if path else None, linked))
         parts.clear()
         linked = 0
 
@@ -69,22 +94,25 @@ def blocks(html: str) -> list[Block]:
         if not token["tag"]:
             continue
         tag, ends = token["tag"].lower(), bool(token["end"])
-        if tag in INLINE:
-            links = max(0, links - 1) if tag == "a" and ends else links + (tag == "a")
-            if tag == "br":
+        if tag not in BLOCK:
+            if tag in ("a", "button"):
+                links = max(0, links - 1) if ends else links + 1
+            elif tag == "br":
                 parts.append(" ")
             continue
         close()
         links = 0
         if ends:
             for i in range(len(path) - 1, -1, -1):
-                if path[i][0] == tag:
+                if path[i].tag == tag:
                     del path[i:]
                     break
-        elif tag not in VOID:
-            if path and path[-1][0] in (tag, CLOSES.get(tag)) and tag in CLOSES or path and path[-1][0] == "p":
+        elif tag != "hr":
+            if path and path[-1].tag == "p":
+                path.pop()
+            while path and path[-1].tag in CLOSES.get(tag, ()):
                 path.pop()
-            path.append((tag, token["attrs"]))
+            path.append(_open(tag, token["attrs"], path[-1] if path else None))
     parts.append(html[at:])
     close()
     return found
@@ -93,12 +121,9 @@ def blocks(html: str) -> list[Block]:
 def features(block: Block) -> list[str]:
     """What the field knows of a block."""
     text, out = block.text, {"any"}
-    for tag, attributes in block.path:
-        out.add(f"in {tag}")
-        for values in _NAMES.findall(attributes):
-            out |= {f"named {word}" for word in _WORDS.findall("".join(values).lower())}
-    if block.path:
-        out.add(f"is {block.path[-1][0]}")
+    if block.inside:
+        out |= block.inside.known
+        out.add(f"is {block.inside.tag}")
     share = block.linked / len(text)
     out.add("links " + ("most" if share > 0.6 else "some" if share > 0.1 else "none"))
     out.add(f"length {min(len(text), 400).bit_length()}")
@@ -184,18 +209,24 @@ def train(pages: list[tuple[list[Block], list[bool]]], rounds: int = 300, rate:
     return Field({name: (float(a), float(b)) for name, (a, b) in zip(names, w)}, steps)
 
 
+def _is_main(element: Element | None) -> bool:
+    """Whether the nearest marked element around a block is marked as main text."""
+    while element:
+        if "data-main" in element.attributes or "data-other" in element.attributes:
+            return "data-main" in element.attributes
+        element = element.parent
+    return False
+
+
 def labelled_pages(source: str | None = None) -> list[tuple[list[Block], list[bool]]]:
     """Pages from a file of ``page`` elements, whose main text lies in elements marked ``data-main``.
 
-    Without ``source``, the training pages that come with the library.
+    Parts of these that are no main text are marked ``data-other``.  Without
+    ``source``, the training pages that come with the library.
     """
     source = source or files(__package__).joinpath("labelled_pages.html").read_text("utf-8")
-    out = []
-    for page in re.findall(r"<page>(.*?)</page>", source, re.S):
-        found = blocks(page)
-        labels = [any("data-main" in attributes for _, attributes in block.path) for block in found]
-        out.append((found, labels))
-    return out
+    pages = [blocks(page) for page in re.findall(r"<page>(.*?)</page>", source, re.S)]
+    return [(page, [_is_main(block.inside) for block in page]) for page in pages]
 
 
 def extract(pages: DataFrame, field: Field | None = None, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
@@ -203,7 +234,9 @@ def extract(pages: DataFrame, field: Field | None = None, id_col: str = "page_id
 
     One row per input row: ``page_id, url, text, n_chars`` and ``n_blocks``, the
     number of blocks kept.  A NULL or empty page, or one without main text, has
-    empty text.  Without ``field`` one is trained on the library's own pages.
+    empty text.  Repeated rows each get their row, an empty table gives none, and
+    other columns are ignored.  Without ``field`` one is trained on the library's
+    own pages.
     """
     shared = pages.sparkSession.sparkContext.broadcast(field or train(labelled_pages()))
     source = pages.select(F.col(id_col).alias("page_id"), "url", text_or_empty(html_col).alias("html"))
