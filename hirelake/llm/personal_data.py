@@ -14,6 +14,8 @@ fails whenever the one at its start does; that keeps long runs linear.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,9 +36,13 @@ BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 DISCLOSURE = 0.8
 # Where a word starts and ends; the parts of an e-mail address are no words.
 START, END = r"(?<![^\s(\"'])", r"(?=[\s.,;:!?)\"']|\z)(?![^\s(\"']*@)"
-WORD = rf"{START}\p{{L}}{{2,}}+{END}"
+# What follows the first letter of a word: letters and digits, with single hyphens and apostrophes between them.
+MORE = r"(?:['’-]?[\p{L}\p{M}\p{N}])"
+WORD = rf"{START}\p{{L}}{MORE}++{END}"
 # Words that can disclose: of two letters only names, written with a capital or in a script without case.
-TERM = rf"{START}(?:\p{{L}}{{3,}}+|[\p{{Lu}}\p{{Lt}}\p{{Lo}}]\p{{L}}){END}"
+TERM = rf"{START}(?:\p{{L}}{MORE}{{2,}}+|[\p{{Lu}}\p{{Lt}}\p{{Lo}}]\p{{L}}){END}"
+# Elements that one step of a running total copies at most.
+BLOCK = 64
 
 
 def _digits(value: Column) -> Column:
@@ -61,24 +67,43 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(values: Column, merge: Callable[[Column, Column], Column], levels: int = 3) -> Column:
+    """For every element of an array of integers, all elements before it merged, starting from 0.
+
+    An array grows by copying, so totals are built in blocks, then over blocks.
+    """
+    def scan(block: Column, start: Column) -> Column:
+        return F.aggregate(block, F.array(start), lambda seen, v: F.array_append(seen, merge(F.element_at(seen, -1), v)))
+
+    def in_blocks(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), merge))
+        return F.flatten(F.zip_with(blocks, running(totals, merge, levels - 1), lambda block, start: F.slice(scan(block, start), 1, F.size(block))))
+
+    if levels == 1:
+        return _given(values, lambda v: F.slice(scan(v, F.lit(0)), 1, F.size(v)))
+    return _given(values, lambda v: F.when(F.size(v) <= BLOCK, F.slice(scan(v, F.lit(0)), 1, F.size(v))).otherwise(
+        _given(F.transform(F.sequence(F.lit(1), F.size(v), F.lit(BLOCK)), lambda i: F.slice(v, i, BLOCK)), in_blocks)))
+
+
 def matches(text: Column, pattern: Column, kind: str, order: int) -> Column:
     """Every match as (start, order, kind, end, value), positions in code points.
 
     The text between matches and the matches themselves alternate, so their
     lengths add up to the positions.
     """
-    span = "struct<start:int,order:int,kind:string,end:int,value:string>"
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"))
-
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
-        end = start + F.length(part["value"])
-        found = F.struct(start.alias("start"), F.lit(order).alias("order"), F.lit(kind).alias("kind"), end.alias("end"), part["value"].alias("value"))
-        return F.struct(F.coalesce(end, start).alias("at"),
-                        F.when(part["value"].isNull(), state["found"]).otherwise(F.array_append(state["found"], found)).alias("found"))
+    def located(parts: Column) -> Column:
+        lengths = F.transform(parts, lambda p: F.length(p["gap"]) + F.coalesce(F.length(p["value"]), F.lit(0)))
+        found = F.zip_with(parts, running(lengths, lambda a, b: a + b), lambda p, at: F.struct(
+            (at + F.length(p["gap"])).alias("start"), F.lit(order).alias("order"), F.lit(kind).alias("kind"),
+            (at + F.length(p["gap"]) + F.length(p["value"])).alias("end"), p["value"].alias("value")))
+        return F.filter(found, lambda m: m["value"].isNotNull())
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("found"))
-    return F.aggregate(parts, start, step, lambda state: state["found"])
+    return _given(F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("value")), located)
 
 
 def base_spans(text: Column) -> Column:
@@ -96,14 +121,15 @@ def _words(pattern: str) -> Column:
 
 
 def disclosing_terms(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """``id, text_key, terms``: per document, the terms that disclose an entity in it.
+    """``id, text_key, terms``: per document, a pattern of the terms that disclose an entity in it.
 
     ``docs`` has ``id, text_key, text`` for the whole corpus and ``spans`` the
     entities found in it.  With p the share of documents, a term t tells
     log(p(c,t) / (p(c) p(t))) about an entity c, which itself holds -log p(c).
 
     Entities that occur in the same documents are told by the same terms, so
-    they are counted as one.
+    they are counted as one.  The pattern branches by first letters, so that a
+    word is compared with few terms.
     """
     key = ["id", "text_key"]
     total = F.lit(docs.count())
@@ -125,7 +151,12 @@ def disclosing_terms(docs: DataFrame, spans: DataFrame) -> DataFrame:
     pairs = stored(join_nullsafe(terms, entities, key).where(discloses(F.least("n_entity", "n_term"))), "entity_terms")
     disclosing = pairs.groupBy("place", "n_entity", "term", "n_term").agg(F.sum("copies").alias("n_both")).where(
         discloses(F.col("n_both"))).select("place", "n_entity", "term")
-    return pairs.join(disclosing, ["place", "n_entity", "term"]).groupBy(*key).agg(F.array_sort(F.collect_set("term")).alias("terms"))
+    tree = pairs.join(disclosing, ["place", "n_entity", "term"]).repartition(*key).select(*key, F.col("term").alias("head"), F.lit("").alias("tail"))
+    for length in (8, 6, 4, 2, 0):
+        branches = F.collect_set(F.concat(F.expr(f"substring(head, {length + 1})"), "tail"))
+        tree = tree.groupBy(*key, F.substring("head", 1, length).alias("start")).agg(
+            F.concat(F.lit("(?:"), F.array_join(branches, "|"), F.lit(")")).alias("tail")).withColumnRenamed("start", "head")
+    return tree.select(*key, F.col("tail").alias("terms"))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -141,7 +172,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
     spans = stored(texts.select("id", "text_key", base_spans(F.col("text")).alias("spans")), "personal_data")
     terms = stored(disclosing_terms(texts, spans), "disclosing_terms")
-    pattern = F.concat(F.lit(f"(?iu){START}(?:"), F.array_join("terms", "|"), F.lit(f"){END}"))
+    pattern = F.concat(F.lit(f"(?iu){START}"), "terms", F.lit(END))
     disclosed = join_nullsafe(texts, terms, ["id", "text_key"]).dropDuplicates(["id", "text_key"]).select(
         "id", "text_key", matches(F.col("text"), pattern, "term", len(KINDS)).alias("terms"))
     none = F.array().cast(spans.schema["spans"].dataType)
@@ -165,14 +196,12 @@ def sanitize(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     rows = join_nullsafe(docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text")),
                          found, ["id", "text_key"], "left")
 
-    def step(state: Column, span: Column) -> Column:
-        kept = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
-        instead = F.when(span["kind"] == "term", "").otherwise(F.concat(F.lit("["), span["kind"], F.lit("]")))
-        new = span["start"] >= state["at"]
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(new, F.concat(state["parts"], F.array(kept, instead))).otherwise(state["parts"]).alias("parts"))
+    def instead(span: Column, at: Column) -> Column:
+        label = F.when(span["kind"] == "term", "").otherwise(F.concat(F.lit("["), span["kind"], F.lit("]")))
+        return F.when(span["start"] >= at, F.concat(F.substring(F.col("text"), at + 1, span["start"] - at), label)).otherwise("")
 
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    clean = F.aggregate("spans", begin, step, lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
+    ends = F.transform("spans", lambda s: s["end"])
+    clean = F.concat(F.array_join(F.zip_with("spans", running(ends, lambda a, b: F.greatest(a, b)), instead), ""),
+                     F.substring(F.col("text"), F.array_max(ends) + 1, F.length("text")))
     columns = [F.coalesce("clean", F.col(f"doc.{c}")).alias(c) if c == text_col else F.col(f"doc.{c}") for c in docs.columns]
     return rows.withColumn("clean", clean).select(*columns)
