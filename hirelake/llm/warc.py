@@ -22,6 +22,8 @@ from .tables import stored
 
 CHUNK_BYTES = 1 << 20
 VERSION, END = "WARC/1.1", "\r\n\r\n"
+# The standard's name for revisits whose payload equals that of the record they refer to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_ID = "urn:page:"
 HEX5 = 5  # hex digits whose 20 bits make four base-32 digits
 
@@ -78,6 +80,8 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, chunk_byte
         F.lit(VERSION),
         line("WARC-Type", F.when(~first, F.lit("continuation")).when(is_revisit, F.lit("revisit")).otherwise(F.lit("response"))),
         line("WARC-Record-ID", F.when(first, own_id).otherwise(F.concat(F.lit(f"<{RECORD_ID}"), F.col("page_id"), F.lit("#"), F.col("segment"), F.lit(">")))),
+        line("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        line("WARC-Profile", F.when(is_revisit, F.lit(SAME_PAYLOAD))),
         line("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]", "")),
         line("WARC-Refers-To", F.concat(F.lit(f"<{RECORD_ID}"), F.col("refers_to"), F.lit(">"))),
         line("WARC-Payload-Digest", F.when(first, F.concat(F.lit("sha1:"), F.col("digest")))),

@@ -175,6 +175,10 @@ def test_archives_round_trip(spark, tmp_dir):
         assert got[i].intact and got[i].payload_bytes == len(data)
         assert got[i].payload_digest == base64.b32encode(hashlib.sha1(data).digest()).decode()
     assert (got[4].record_type, got[4].refers_to, got[5].record_type) == ("revisit", "5", "response")
+    headers = spark.read.text(f"{tmp_dir}/w", lineSep="WARC/1.1").where("value like '%WARC-Type%'")
+    dated = r"WARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n"
+    assert headers.where(~headers.value.rlike(dated)).isEmpty()
+    assert headers.where("value like '%WARC-Type: revisit%' and value not like '%WARC-Profile: http%'").isEmpty()
 
 
 def test_chat_windows_round_trip(spark):
