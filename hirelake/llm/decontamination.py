@@ -68,20 +68,22 @@ class _Codes(dict):
 _CODES = _Codes()
 
 
-def template(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[str]]:
-    """A text's words and its template: a code per word, the same with placeholders, whether each is replaced, its place, and all tokens.
+def template(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[str]]:
+    """A text's words and its template: a code per word, the placeholder each may have, whether it is replaced, its place, and all tokens.
 
-    Replaced are numbers, units after a number, and capitalised words that do
-    not start a sentence.  Other words are compared without regard to case.
+    Replaced are numbers, units after a number, and capitalised words.  One that
+    starts a sentence may be a name or not, so whether it is replaced is left
+    open; the fourth array tells where.  Words are compared without regard to case.
     """
     tokens = _TOKEN.findall(text)
     codes = np.fromiter(map(_CODES.__getitem__, tokens), dtype=np.int64, count=len(tokens))
     kinds = codes & 7
     before = np.concatenate(([STOP], kinds[:-1])) if len(kinds) else kinds
     replaced = (kinds == NUMBER) | ((kinds == UNIT) & (before == NUMBER)) | ((kinds == NAME) & (before != STOP))
+    maybe = (kinds == NAME) & (before == STOP)
     plain = codes >> 3
     words = np.flatnonzero(kinds != STOP)
-    return plain[words], np.where(replaced, PLACEHOLDERS[kinds], plain)[words], replaced[words], words, tokens
+    return plain[words], PLACEHOLDERS[kinds[words]], replaced[words], maybe[words], words, tokens
 
 
 def _hashes(codes: np.ndarray, size: int) -> list[np.ndarray]:
@@ -94,6 +96,15 @@ def _hashes(codes: np.ndarray, size: int) -> list[np.ndarray]:
     return runs
 
 
+def _hash_at(codes: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the runs of ``size`` codes that start at the given places."""
+    hashes = np.zeros(len(at), dtype=np.uint64)
+    for i in range(size):
+        hashes = (hashes ^ codes[at + i].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(29)
+    return hashes.view(np.int64)
+
+
 def windows(text: str, size: int = WINDOW, passes=None, lengths: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray, list[list[str]], int, int]:
     """Windows of a text's template that have enough plain words, and windows of its words as they are.
 
@@ -102,23 +113,30 @@ def windows(text: str, size: int = WINDOW, passes=None, lengths: tuple[int, ...]
     windows whose hash passes are given, and the first of equal runs of each of
     the shorter ``lengths``.  Without, it is an item: one whose template has no
     window with enough plain words is judged by its words as they are, and one
-    shorter than a window by all its words at once.
+    shorter than a window by all its words at once.  Windows with a capitalised
+    word that starts a sentence are hashed both ways, with it and with a placeholder.
     """
-    words, codes, replaced, places, tokens = template(text)
+    words, placeholders, replaced, maybe, places, tokens = template(text)
     runs = _hashes(words, size)
     n = len(words) - size + 1
-    at, found, slots, judged = np.empty(0, np.int64), [], [], 1
+    found, slots, judged = [], [], 1
     if n > 0:
-        changed = sum(replaced[i:i + n].astype(np.int64) for i in range(size))
-        usable = changed <= size - min(LEAST_WORDS, size)
-        by_template = _hashes(codes, size)[-1]
-        # Where nothing is replaced, both hashes are the same.
-        at = np.flatnonzero(usable & (changed > 0))
-        if passes:
-            at = at[passes(by_template[at]).astype(bool)]
-        found.append((at, by_template[at]))
-        slots = [[tokens[place].casefold() for place in places[p:p + size][replaced[p:p + size]]] for p in at.tolist()]
-        as_is = np.flatnonzero(passes(runs[-1]) if passes else usable if usable.any() else np.ones(n))
+        most = size - min(LEAST_WORDS, size)
+        changed, open_ = (sum(which[i:i + n].astype(np.int64) for i in range(size)) for which in (replaced, maybe))
+        usable, both_ways = changed <= most, (open_ > 0) & (changed + open_ <= most)
+        if not passes:  # an item is judged by the windows that stay comparable when all its names change
+            judged_by = next(w for w in (changed + open_ <= most, usable, np.ones(n, dtype=bool)) if w.any())
+            usable &= judged_by
+        # Where nothing is replaced, the hash is that of the words as they are.
+        for gone, where in ((replaced, usable & (changed > 0)), (replaced | maybe, both_ways)):
+            at, codes = np.flatnonzero(where), np.where(gone, placeholders, words)
+            hashes = _hash_at(codes, at, size)
+            if passes:
+                kept = passes(hashes).astype(bool)
+                at, hashes = at[kept], hashes[kept]
+            found.append((at, hashes))
+            slots += [[tokens[place].casefold() for place in places[p:p + size][gone[p:p + size]]] for p in at.tolist()]
+        as_is = np.flatnonzero(passes(runs[-1]) if passes else judged_by)
         found.append((as_is, runs[-1][as_is]))
         judged = len(as_is)
     elif runs and not passes:
@@ -129,7 +147,7 @@ def windows(text: str, size: int = WINDOW, passes=None, lengths: tuple[int, ...]
             hashes, first = np.unique(runs[length - 1][as_is], return_index=True)
             found.append((as_is[first], hashes))
     if not found:
-        return at, at, [], 0, 0
+        return np.empty(0, np.int64), np.empty(0, np.int64), [], 0, 0
     at, hashes = map(np.concatenate, zip(*found))
     return at, hashes, slots + [[]] * (len(at) - len(slots)), judged, len(runs)
 
@@ -237,7 +255,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, simi
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
+    """The documents that hold no benchmark item, with all their columns.
+
+    Rows with the id of one that holds an item go too, a NULL id included.
+    """
     leaks = find_leaks(docs, benchmark, id_col=id_col, text_col=text_col)
     leaked = stored(leaks.select(F.col("doc_id").alias(id_col)).distinct(), "leaked_documents")
-    return docs.join(leaked, id_col, "left_anti").select(docs.columns)
+    return docs.join(leaked, docs[id_col].eqNullSafe(leaked[id_col]), "left_anti")

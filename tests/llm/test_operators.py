@@ -139,6 +139,25 @@ def test_reparameterised_question(spark):
     assert {(r.doc_id, r.item_id, r.changed) for r in found} == {(1, 9, True), (2, 9, False)}
 
 
+def test_word_problems_with_other_names_and_numbers(spark):
+    random.seed(21)
+    verbs, things = "buys sells finds loses paints counts".split(), "apples pears books stones boats lamps".split()
+
+    def story(frame, name, other, numbers):
+        steps = [f"{(name, other)[i % 2]} {verb} {n} old {thing} near the market." for i, ((verb, thing), n) in enumerate(zip(frame, numbers))]
+        return " ".join(steps) + f" How many things does {name} have in the end?"
+
+    frames = [[(random.choice(verbs), random.choice(things)) for _ in range(4)] for _ in range(20)]
+    items = [(i, story(f, "Tom", "Eve", (3, 4, 5, 6))) for i, f in enumerate(frames)]
+    docs = [(i, "A word before. " + story(f, "Ann", "Bob", (13, 24, 35, 46))) for i, f in enumerate(frames)]
+    docs += [(100, "The market opens at dawn. Old lamps are sold near the gate."), (None, items[0][1])]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.changed for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert all(found[i, i] for i in range(20)) and not any(doc == 100 for doc, _ in found)
+    assert [r.doc_id for r in decontamination.drop_leaks(docs, benchmark).collect()] == [100]
+
+
 def test_leak_with_words_put_in(spark):
     random.seed(8)
     item = ["".join(random.choices("abcdefgh", k=6)) for _ in range(200)]
