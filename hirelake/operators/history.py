@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import WS_CLASS, strip
 from ..functions.urls import canonical_url
-from ..sources.schemas import ASSEMBLED_COLUMNS
+from ..sources.schemas import ASSEMBLED_COLUMNS, POSTING_COLUMNS
 from ..sources.tables import spread, stored
 from . import normalize, pages
 from .state import SUMMARY_COLUMNS
@@ -82,6 +82,41 @@ def _one_spaced(c: str) -> Column:
     return strip(F.regexp_replace(F.col(c), f"(?U){WS_CLASS}+", " "))
 
 
+def captured_records(detail_pages: DataFrame, captures: DataFrame, city_forms: DataFrame) -> DataFrame:
+    """``link, fetched_at, captured``: the posting record of each capture named by canonical link and time.
+
+    Only these pages are read for their fields.  Of pages with the same link and
+    time, the least record in column order counts.
+    """
+    wanted = captures.select(F.col("link").alias("canonical_url"), "fetched_at").distinct()
+    found = spread(detail_pages).withColumn("canonical_url", canonical_url("url")).join(
+        wanted, ["canonical_url", "fetched_at"], "left_semi")
+    usable = pages.classify_pages(found).where(F.col("reason").isNull())
+    assembled = normalize.assemble_postings(pages.raw_fields(usable), city_forms)
+    return assembled.groupBy(F.col("canonical_url").alias("link"), "fetched_at").agg(
+        F.min(F.struct(*[c for c in ASSEMBLED_COLUMNS if c != "fetched_at"])).alias("captured"))
+
+
+def refresh_store(verdicts: DataFrame, detail_pages: DataFrame, postings: DataFrame, city_forms: DataFrame) -> DataFrame:
+    """The store with the fields of every posting as its newest usable capture states them.
+
+    ``verdicts`` are those of ``pages.valid_pages`` on ``detail_pages``.  The fields
+    from title to publication day are replaced, also where the page no longer
+    states a value; id, link, times, relevance, summaries and the delivery flag stay.
+    Postings without a usable capture stay as they are.
+    """
+    link = canonical_url("url").alias("link")
+    known = postings.select(link).distinct()
+    newest = stored(
+        verdicts.where("valid").select(link, "fetched_at").join(known, "link", "left_semi").groupBy("link").agg(
+            F.max("fetched_at").alias("fetched_at")), "newest_captures")
+    captured = captured_records(detail_pages, newest, city_forms).select("link", "captured")
+    fields = [c for c in ASSEMBLED_COLUMNS if c not in ("url", "fetched_at")]
+    return postings.withColumn("link", link).join(captured, "link", "left").select(*[
+        F.when(F.col("captured").isNotNull(), F.col(f"captured.{c}")).otherwise(F.col(c)).alias(c) if c in fields else F.col(c)
+        for c in POSTING_COLUMNS])
+
+
 def posting_changes(detail_pages: DataFrame, postings: DataFrame, city_forms: DataFrame) -> DataFrame:
     """Fields of stored postings that read differently on the site now: one row per id and field.
 
@@ -95,14 +130,7 @@ def posting_changes(detail_pages: DataFrame, postings: DataFrame, city_forms: Da
         captures.distinct().join(known, "link").where("fetched_at > processed_at")
         .groupBy("id", "link").agg(F.max("fetched_at").alias("fetched_at")), "newest_captures")
 
-    wanted = newest.select(F.col("link").alias("canonical_url"), "fetched_at").distinct()
-    found = spread(detail_pages).withColumn("canonical_url", canonical_url("url")).join(
-        wanted, ["canonical_url", "fetched_at"], "left_semi")
-    usable = pages.classify_pages(found).where(F.col("reason").isNull())
-    assembled = normalize.assemble_postings(pages.raw_fields(usable), city_forms)
-    captured = assembled.groupBy(F.col("canonical_url").alias("link"), "fetched_at").agg(
-        F.min(F.struct(*[c for c in ASSEMBLED_COLUMNS if c != "fetched_at"])).alias("captured"))
-
+    captured = captured_records(detail_pages, newest, city_forms)
     stored_rows = postings.withColumn("schedule", F.nullif("schedule", F.lit("NaN"))).select("id", F.struct(*COMPARED).alias("stored"))
     pairs = newest.join(captured, ["link", "fetched_at"]).join(stored_rows, "id")
     for side in ("stored", "captured"):

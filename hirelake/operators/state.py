@@ -21,7 +21,8 @@ from ..sources.schemas import ASSEMBLED_COLUMNS, POSTING_COLUMNS, READY_COLUMNS
 SUMMARY_COLUMNS = ["summary_duties", "summary_requirements", "summary_company"]
 
 
-def _day(as_of: dt.date) -> Column:
+def _day(as_of: dt.date | Column) -> Column:
+    """The day of a run; a column gives every row a day of its own."""
     return F.lit(as_of).cast("date")
 
 

@@ -17,7 +17,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import enrich, history, links, market, metrics, normalize, pages, render, rolling, state
+from ..operators import enrich, history, links, market, metrics, normalize, pages, render, rolling, state, trace
 from ..operators.inference import ModelFactory, retry_rounds, sliced_inference
 from ..functions import fields as FL
 from ..functions.dates import publication_date
@@ -28,6 +28,7 @@ from ..sources.schemas import ASSEMBLED
 from ..sources.tables import read_state, read_table, replaced_version, scan_postings as _scan_postings, stored, table_path, write_state
 from ..streaming import jobs as streams
 from . import backfill as _backfill
+from . import catch_up as _catch_up
 from . import digest as _digest
 from . import ingest as _ingest
 
@@ -461,6 +462,27 @@ def daily_digest(spark: SparkSession, d: str) -> DataFrame:
     return _digest_on(spark, d, _t(spark, d, "postings"), scratch_path(spark, "daily_digest")).state
 
 
+def catch_up_digests(spark: SparkSession, d: str) -> DataFrame:
+    """The messages of every day missed up to the run's day, published before anything is purged."""
+    return _catch_up.catch_up_digests(
+        _t(spark, d, "postings"), _t(spark, d, "model_attempts"), _t(spark, d, "delivery_receipts"), _roles(spark, d),
+        run_params(spark), resumable_path(spark, "catch_up_digests", d, f"{replaced_version(spark, d, 'postings')} {run_params(spark)}"))
+
+
+def refresh_store(spark: SparkSession, d: str) -> DataFrame:
+    """The store with its postings' fields read anew from their newest captured pages; writes the next store state."""
+    root, found = scratch_path(spark, "refresh_store"), _t(spark, d, "detail_pages")
+    verdicts = stored(pages.valid_pages(found), "page_verdicts")
+    verdicts.where(~F.col("valid")).write.parquet(f"{root}/quarantine")
+    return read_state(spark, write_state(history.refresh_store(verdicts, found, _t(spark, d, "postings"), _t(spark, d, "city_forms")), f"{root}/store"))
+
+
+def posting_trace(spark: SparkSession, d: str) -> DataFrame:
+    """Per posting link found: the terms that found it, how far it got and why it stopped there."""
+    return trace.posting_trace(_facts(spark, d), _t(spark, d, "detail_pages"), _t(spark, d, "postings"),
+                               _t(spark, d, "delivery_receipts"), run_params(spark).as_of)
+
+
 def judge_relevance(spark: SparkSession, d: str) -> DataFrame:
     """The store with the day's unjudged postings judged from logged replies."""
     params = run_params(spark)
