@@ -114,6 +114,20 @@ def test_repost_groups_match_a_full_comparison(spark):
     assert got == expected and len(expected) > 10
 
 
+def test_texts_of_the_same_sentences_leave_few_pairs(spark, monkeypatch):
+    draw = random.Random(5)
+    sentences = [" ".join(f"w{draw.randrange(200)}" for _ in range(8)) for _ in range(25)]
+    texts = [". ".join(draw.sample(sentences, 9)) for _ in range(300)]
+    rows = [{"id": f"{n:03}{again}", "company": "A", "description": t.split(" ", 1)[1] if again == "b" else t}
+            for n, t in enumerate(texts) for again in "ab"]
+    written = {}
+    store = reposts.stored
+    monkeypatch.setattr(reposts, "stored", lambda df, name: written.setdefault(name, store(df, name)))
+    groups = {r.id: r.group_id for r in reposts.repost_groups(frame(spark, POSTINGS, rows)).collect()}
+    assert all(groups[f"{n:03}a"] == groups[f"{n:03}b"] for n in range(300))
+    assert written["close_texts"].count() < 600  # of 179,700 pairs, nearly all with some runs in common
+
+
 def detail_page(url, title, day, crawl=1, salary="", description="Много  работы"):
     html = (f'<h1 data-qa="vacancy-title">{title}</h1><span data-qa="vacancy-salary-compensation-type-net">{salary}</span>'
             f'<div data-qa="vacancy-description">{description}</div>')
