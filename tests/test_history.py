@@ -11,6 +11,7 @@ from hirelake.operators import enrich, history, links, reposts
 from hirelake.plans import backfill
 from hirelake.sources.schemas import (CITY_FORMS, DETAIL_PAGES, MODEL_ATTEMPTS, MODEL_REQUESTS, OUTBOX_MESSAGES, POSTINGS,
                                       SEARCH_PAGES, STORE_STATES)
+from hirelake.sources.tables import read_state, store_versions
 
 
 def at(day, hour=0):
@@ -164,3 +165,21 @@ def test_backfill_resumes_after_any_run(crawls, tmp_dir):
     for _ in range(2):
         got = backfill.backfill_crawls(search, pages, stored, cities, tmp_dir)
         assert [tuple(r) for r in got.orderBy("run").collect()] == expected
+
+
+def test_backfill_takes_no_more_jobs_for_more_crawls(spark, tmp_dir):
+    def jobs(crawls, root):
+        links_ = [f"https://x.example/vacancy/{n}" for n in range(crawls + 1)]
+        search = frame(spark, SEARCH_PAGES, [search_page("a", links_[n:n + 2], crawl=n, day=n + 1) for n in range(crawls)])
+        pages = frame(spark, DETAIL_PAGES, [detail_page(links_[n + k], "A", n + 1, crawl=n) for n in range(crawls) for k in (0, 1)])
+        spark.sparkContext.setJobGroup(root, root)
+        try:
+            got = backfill.backfill_crawls(search, pages, frame(spark, POSTINGS, []), frame(spark, CITY_FORMS, []), root).collect()
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert sorted(tuple(r)[2:] for r in got) == [(2, 1, 1, 0)] * (crawls - 1) + [(2, 2, 2, 0)]
+        states = [read_state(spark, path).count() for _, path in store_versions(spark, f"{root}/store")]
+        assert states[-crawls:] == list(range(2, crawls + 2))
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(root))
+
+    assert jobs(9, f"{tmp_dir}/nine") <= jobs(2, f"{tmp_dir}/two") + 3
