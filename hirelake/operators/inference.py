@@ -125,10 +125,13 @@ def retry_rounds(log: DataFrame, prompts: DataFrame, model_factory: ModelFactory
     prompt``; a request without one is closed as failed.  Result: the grown log.
     """
     for _ in range(MAX_ATTEMPTS):
-        due = retry_schedule(log).join(prompts, ["posting_id", "task"], "left").withColumnRenamed("posting_id", "id")
-        due = stored(due, "due_requests")
-        if due.isEmpty():
+        still_open = stored(retry_schedule(log), "open_requests")
+        if still_open.isEmpty():
             break
+        # Prompts are long but compress well, so Spark takes them for small; merging keeps them from being gathered for a broadcast.
+        keys = ["posting_id", "task"]
+        asked = prompts.join(still_open.select(*keys).distinct(), keys, "left_semi").hint("merge")
+        due = stored(still_open.join(asked, keys, "left").withColumnRenamed("posting_id", "id"), "due_requests")
         made = batch_inference(due, model_factory, attempt_col="next_attempt").drop("attempted_at")
         made = made.join(due.select("request_id", F.col("due_at").alias("attempted_at")), "request_id")
         log = log.unionByName(stored(made.select(*MODEL_ATTEMPTS.names), "retry_round"))

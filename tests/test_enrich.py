@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from hirelake.operators import enrich
+from hirelake.operators import enrich, inference
 from hirelake.operators.inference import ModelReply, batch_inference, call_with_retries, envelope, retry_rounds
 from hirelake.sources.schemas import MODEL_ATTEMPTS
 
@@ -110,3 +110,21 @@ def test_summary_with_a_repeated_key(spark):
     replies = spark.createDataFrame([("p1", '{"about_company": "A", "about_company": "B"}')], "id string, reply string")
     row = enrich.parse_summaries(pending, replies).first()
     assert (row.about_company, row.parse_ok) == ("B", True)
+
+
+def test_retry_rounds_do_not_gather_prompts_for_a_broadcast(spark, monkeypatch):
+    attempts = [(f"r{n}", f"p{n}", "summary", 1, "network_error", None, None, dt.datetime(2026, 2, 1)) for n in range(3)]
+    prompts = spark.createDataFrame([(f"p{n}", "summary", "text " * 1000) for n in range(1, 50)], "posting_id string, task string, prompt string")
+    plans, store = {}, inference.stored
+
+    def recorded(df, name):
+        plans.setdefault(name, df._jdf.queryExecution().executedPlan().toString())
+        return store(df, name)
+
+    monkeypatch.setattr(inference, "stored", recorded)
+    grown = retry_rounds(spark.createDataFrame(attempts, MODEL_ATTEMPTS), store(prompts, "prompts"),
+                                 lambda: lambda prompt: ModelReply("ok", 200, prompt))
+    made = {r.request_id: (r.outcome, r.body) for r in grown.where("attempt = 2").collect()}
+    assert made == {"r0": ("other_error", None), "r1": ("ok", "text " * 1000), "r2": ("ok", "text " * 1000)}
+    joins = [line for line in plans["due_requests"].splitlines() if "LeftOuter" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
