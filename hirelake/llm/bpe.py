@@ -12,7 +12,7 @@ import json
 import os
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property
 from itertools import chain
 
 import regex
@@ -23,14 +23,14 @@ from tokenizers import Tokenizer
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Characters outside these ranges send a text to the library itself.
 UNUSUAL = regex.compile(r"[^\t\n\r\x20-\x7e\xa1-įĲ-ɏ‐-‧]")
-# Words and pieces that one worker remembers; beyond it, new ones are merged each time.
-REMEMBERED = 600_000
+# Words, and as many pieces, that one encoder remembers; beyond it, new ones are merged each time.
+REMEMBERED = 200_000
 
 
-def tokenizer_text(spark: SparkSession, name: str, folder: str | None = None):
-    """The tokenizer file's text, shipped to the executors once; ``folder`` defaults to TOKENIZER_DIR."""
+def tokenizer_file(spark: SparkSession, name: str, folder: str | None = None):
+    """The tokenizer file, shipped to the executors once, as a broadcast ``TokenizerFile``; ``folder`` defaults to TOKENIZER_DIR."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
-        return spark.sparkContext.broadcast(file.read())
+        return spark.sparkContext.broadcast(TokenizerFile(file.read()))
 
 
 def _byte_letters() -> dict[int, str]:
@@ -119,19 +119,35 @@ class Encoder(dict):
         return sum(map(len, self.parts(text))) // 4
 
 
-@lru_cache(maxsize=4)
 def load(text: str) -> Encoder:
-    """One encoder per worker process and tokenizer file."""
+    """An encoder for a tokenizer file's text."""
     return Encoder(text)
 
 
-def whole_tokens(text: str) -> dict[str, int]:
+class TokenizerFile:
+    """A tokenizer file's text with the encoder that each process builds from it.
+
+    A worker keeps the encoder with the broadcast value, for all tasks of a
+    job, and frees it when it turns to another job.
+    """
+
+    def __init__(self, text: str):
+        self.text = text
+
+    def __reduce__(self):
+        return TokenizerFile, (self.text,)
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        return load(self.text)
+
+
+def whole_tokens(encoder: Encoder) -> dict[str, int]:
     """Vocabulary strings proved to encode alone, as one piece, into the one token that they name.
 
     Not every vocabulary string does: merges may take another path, and some
     strings are split into several pieces first or are no complete characters.
     """
-    encoder = load(text)
     if encoder.split is None or encoder.lower:
         return {}
     back = {ord(letter): byte for byte, letter in LETTERS.items()}

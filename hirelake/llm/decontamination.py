@@ -43,7 +43,8 @@ _TOKEN = re.compile(r"\d+(?:[.,]\d+)*|[^\W\d_]+(?:['’][^\W\d_]+)*|[.!?\n]")
 STOP, NUMBER, UNIT, NAME, PLAIN = range(5)
 # What stands in a template for each kind of replaced word.
 PLACEHOLDERS = np.array([0, 3, 5, 7, 0])
-REMEMBERED = 500_000
+# Words that one worker remembers; most others are too rare to be worth their memory and are hashed each time.
+REMEMBERED = 50_000
 
 
 class _Codes(dict):

@@ -132,13 +132,13 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 4096, end_id: int = 2, f
     NULL text counts as empty and still has its end token; repeated rows are
     packed each; other columns are ignored; an empty input gives no pieces.
     """
-    file = bpe.tokenizer_text(docs.sparkSession, tokenizer, folder)
+    file = bpe.tokenizer_file(docs.sparkSession, tokenizer, folder)
     source = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
     longs = ["start", "length", "doc_tokens", "sequence_id", "offset"]
     schema = T.StructType([source.schema["doc_id"], *(T.StructField(c, T.LongType()) for c in longs), T.StructField("ids", T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = bpe.load(file.value)
+        encoder = file.value.encoder
         vocabulary = encoder.tokenizer.get_vocab()
         ends_sentence = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         ends_sentence[[i for t, i in vocabulary.items() if t.removesuffix("</w>")[-1:] in (".", "!", "?")]] = True

@@ -26,14 +26,14 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512, folder: str
     input are ignored; an empty input gives an empty result.  Result:
     ``doc_id, n_bytes, n_tokens, over_limit``.
     """
-    file = bpe.tokenizer_text(docs.sparkSession, tokenizer, folder)
-    whole = docs.sparkSession.sparkContext.broadcast(bpe.whole_tokens(file.value))
+    file = bpe.tokenizer_file(docs.sparkSession, tokenizer, folder)
+    whole = docs.sparkSession.sparkContext.broadcast(bpe.whole_tokens(file.value.encoder))
     source = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"),
                          F.octet_length(text_or_empty(text_col)).cast("long").alias("n_bytes"))
     schema = T.StructType([source.schema["doc_id"], T.StructField("n_bytes", T.LongType()), T.StructField("n_tokens", T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = bpe.load(file.value)
+        encoder = file.value.encoder
         encoder.pieces |= {piece: number.to_bytes(4, "little") for piece, number in whole.value.items()}
         for batch in batches:
             n = pa.array([encoder.count(t.as_py()) for t in batch.column("text")], pa.int64())

@@ -4,13 +4,16 @@ All texts, conversations, addresses and numbers below are made up for these test
 """
 
 import base64
+import gc
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 from collections import defaultdict
 
 import duckdb
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -96,6 +99,16 @@ def test_unusual_texts_are_encoded_like_the_library():
         assert encoder.count(text) == len(encoder.tokenizer.encode(text, add_special_tokens=False).ids), text
 
 
+def test_workers_free_the_tokenizer_after_its_job(spark, docs):
+    assert packing.pack(docs, "word_bpe_49k.json").count()
+
+    def encoders(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": [sum(type(x).__name__ == "Encoder" for x in gc.get_objects())]})
+
+    assert {r.n for r in spark.range(0, 8, 1, 8).mapInArrow(encoders, "n long").collect()} == {0}
+
+
 def test_language_held_out_accuracy(spark, data_root):
     docs = spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet"))
     model = language_id.train(docs.where("doc_id % 4 <> 0"))
@@ -182,6 +195,16 @@ def test_short_and_number_heavy_items(spark):
     assert sorted((r.doc_id, r.item_id, r.similarity, r.changed) for r in found.collect()) == [(i, i, 1.0, False) for i in (1, 2, 3)]
 
 
+def test_rare_words_take_no_lasting_memory():
+    tracemalloc.start()
+    for start in range(0, 200_000, 20_000):
+        words = (f"{i:06}".translate(str.maketrans("0123456789", "abcdefghij")) for i in range(start, start + 20_000))
+        decontamination.windows(" ".join(words))
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kept < 12_000_000
+
+
 def test_archives_round_trip(spark, tmp_dir):
     texts = ["a\r\n\r\nWARC/1.1\r\n", "é" * 5000, "", None, "same", "same", "\n", "x\n" * 700]
     pages = spark.createDataFrame([(i, f"http://h/{i}", t) for i, t in enumerate(texts)], "page_id long, url string, html string")
