@@ -24,7 +24,7 @@ BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 # Characters outside these ranges send a text to the library itself.
 UNUSUAL = regex.compile(r"[^\t\n\r\x20-\x7e\xa1-įĲ-ɏ‐-‧]")
 # Words, and as many pieces, that one encoder remembers; beyond it, new ones are merged each time.
-REMEMBERED = 200_000
+REMEMBERED = 340_000
 
 
 def tokenizer_file(spark: SparkSession, name: str, folder: str | None = None):
