op6_personal_data: shuffle only texts that hold personal data

Symptom: Finding personal data in 0.51 GB of documents wrote 1008 MB of shuffle files, about twice what it read.
Evidence: A join by document moved the texts of the whole corpus, though one document in twenty holds personal data. All words of those documents crossed a second shuffle, common ones too.
Fix: The first pass keeps the texts of documents with personal data, and only these are joined with their terms. Words too frequent to disclose even the most frequent entity are dropped before the join by document.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 557 -> 625 s, shuffle 0.32 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 1.31 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 169 -> 136 MB; at 6 GB of input CPU 3251 -> 3363 s, shuffle 9.55 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 24.35 -> 13.01 GB, longest task 42 -> 48 s, peak JVM execution memory of a task 310 -> 289 MB; with hot keys, at 0.6 GB of input CPU 364 -> 361 s, shuffle 0.13 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.40 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 147 -> 182 MB.

@@ -123,8 +123,9 @@ def _words(pattern: str) -> Column:
 def disclosing_terms(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """``id, text_key, terms``: per document, a pattern of the terms that disclose an entity in it.
 
-    ``docs`` has ``id, text_key, text`` for the whole corpus and ``spans`` the
-    entities found in it.  With p the share of documents, a term t tells
+    ``docs`` has the ``text`` of the whole corpus.  ``spans`` has ``row, id,
+    text_key, text, spans`` of the documents with entities, where ``row`` differs
+    for rows that repeat a document.  With p the share of documents, a term t tells
     log(p(c,t) / (p(c) p(t))) about an entity c, which itself holds -log p(c).
 
     Entities that occur in the same documents are told by the same terms, so
@@ -132,25 +133,30 @@ def disclosing_terms(docs: DataFrame, spans: DataFrame) -> DataFrame:
     word is compared with few terms.
     """
     key = ["id", "text_key"]
-    total = F.lit(docs.count())
+    total = docs.count()
     names = F.array_distinct(F.transform("spans", lambda s: F.lower(F.concat_ws(":", s["kind"], s["value"]))))
-    holders = spans.where(F.size("spans") > 0).groupBy(*key).agg(F.count("*").alias("copies"), F.any_value(names).alias("entities"))
-    entities = holders.select(*key, "copies", F.explode("entities").alias("entity"))
+    holders = spans.groupBy(*key).agg(F.min("row").alias("row"), F.count("*").alias("copies"), F.any_value(names).alias("entities"))
+    entities = holders.select("row", *key, "copies", F.explode("entities").alias("entity"))
     places = entities.groupBy("entity").agg(F.sum("copies").alias("n_entity"), F.bit_xor(F.xxhash64(*key)).alias("place"))
-    entities = stored(entities.join(places, "entity").select(*key, "copies", "place", "n_entity").distinct(), "entities")
-
-    frequencies = docs.select(_words(WORD)).groupBy("term").agg(F.count("*").alias("n_term"))
-    with_entities = join_nullsafe(docs, entities.select(*key).distinct(), key).dropDuplicates(key)
-    terms = with_entities.select(*key, _words(TERM)).join(frequencies, "term")
-
-    def discloses(n_both: Column) -> Column:
-        told = F.log(n_both * total / (F.col("n_entity") * F.col("n_term")))
-        return (F.col("n_entity") < total) & (told >= DISCLOSURE * F.log(total / F.col("n_entity")))
-
-    # Most pairs would not do even if the rarer of the two never occurred without the other.
-    pairs = stored(join_nullsafe(terms, entities, key).where(discloses(F.least("n_entity", "n_term"))), "entity_terms")
+    # What every document has tells nothing about any of them.
+    places = places.where(F.col("n_entity") < total)
+    entities = stored(entities.join(places, "entity").select("row", *key, "copies", "place", "n_entity").distinct(), "entities")
+
+    def discloses(n_both: Column, n_entity: Column) -> Column:
+        told = F.log(n_both * total / (n_entity * F.col("n_term")))
+        return told >= DISCLOSURE * F.log(total / n_entity)
+
+    def may_disclose(n_entity: Column) -> Column:
+        """Whether the term would do if the rarer of the two never occurred without the other."""
+        return discloses(F.least(n_entity, "n_term"), n_entity)
+
+    # The more frequent an entity, the more frequent are the terms that may disclose it.
+    most = F.lit(entities.agg(F.max("n_entity")).first()[0]).cast("long")
+    frequencies = docs.select(_words(WORD)).groupBy("term").agg(F.count("*").alias("n_term")).where(may_disclose(most))
+    terms = spans.select("row", _words(TERM)).join(frequencies, "term")
+    pairs = stored(terms.join(entities, "row").where(may_disclose(F.col("n_entity"))), "entity_terms")
     disclosing = pairs.groupBy("place", "n_entity", "term", "n_term").agg(F.sum("copies").alias("n_both")).where(
-        discloses(F.col("n_both"))).select("place", "n_entity", "term")
+        discloses(F.col("n_both"), F.col("n_entity"))).select("place", "n_entity", "term")
     tree = pairs.join(disclosing, ["place", "n_entity", "term"]).repartition(*key).select(*key, F.col("term").alias("head"), F.lit("").alias("tail"))
     for length in (8, 6, 4, 2, 0):
         branches = F.collect_set(F.concat(F.expr(f"substring(head, {length + 1})"), "tail"))
@@ -170,14 +176,17 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     text = text_or_empty(text_col)
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
-    spans = stored(texts.select("id", "text_key", base_spans(F.col("text")).alias("spans")), "personal_data")
-    terms = stored(disclosing_terms(texts, spans), "disclosing_terms")
+    spans = texts.select(F.monotonically_increasing_id().alias("row"), "id", "text_key", "text", base_spans(F.col("text")).alias("spans"))
+    # Only the documents with entities are looked at again, so only their texts are kept.
+    found = stored(spans.withColumn("text", F.when(F.size("spans") > 0, F.col("text"))), "personal_data")
+    private = found.where(F.size("spans") > 0)
+    terms = stored(disclosing_terms(texts, private), "disclosing_terms")
     pattern = F.concat(F.lit(f"(?iu){START}"), "terms", F.lit(END))
-    disclosed = join_nullsafe(texts, terms, ["id", "text_key"]).dropDuplicates(["id", "text_key"]).select(
-        "id", "text_key", matches(F.col("text"), pattern, "term", len(KINDS)).alias("terms"))
-    none = F.array().cast(spans.schema["spans"].dataType)
-    return join_nullsafe(spans, disclosed, ["id", "text_key"], "left").select(
-        F.col("id").alias("doc_id"), "text_key", F.col("spans").alias("base"), F.coalesce("terms", none).alias("terms"))
+    none = F.array().cast(found.schema["spans"].dataType)
+    disclosed = F.when(F.col("terms").isNotNull(), matches(F.col("text"), pattern, "term", len(KINDS))).otherwise(none)
+    columns = F.col("id").alias("doc_id"), "text_key", F.col("spans").alias("base")
+    return found.where(F.size("spans") == 0).select(*columns, none.alias("terms")).unionByName(
+        join_nullsafe(private, terms, ["id", "text_key"], "left").select(*columns, disclosed.alias("terms")))
 
 
 def joined(spans: Column) -> Column:

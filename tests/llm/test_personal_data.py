@@ -57,6 +57,37 @@ def test_names_with_hyphens_apostrophes_and_digits_disclose(spark):
     assert {r.doc_id: [s.value for s in r.terms] for r in found.collect() if r.terms} == {1: ["Jean-Luc", "Quenneville-Roy", "O'Hara2"]}
 
 
+def test_repeated_rows_null_ids_and_null_texts(spark):
+    rows = [(1, "Quenneville wrote to q@q.example"), (1, "Quenneville wrote to q@q.example"), (None, "Ostrowski has 10.0.0.7"),
+            (None, "Ostrowski has 10.0.0.7"), (None, None), (1, None), (2, "")] + [(10 + i, "the report wrote to has") for i in range(60)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string").repartition(5))
+    spans = [(r.doc_id, [s.value for s in r.base], [s.value for s in r.terms]) for r in found.collect()]
+    assert len(spans) == len(rows)
+    marked = [(1, ["q@q.example"], ["Quenneville"]), (None, ["10.0.0.7"], ["Ostrowski"])]
+    assert [spans.count(m) for m in marked] == [2, 2] and sum(bool(base or terms) for _, base, terms in spans) == 4
+
+
+def test_terms_of_a_rare_entity_beside_a_frequent_one(spark):
+    """A term may be common enough for the frequent entity and still too common for the rare one."""
+    rows = [(i, f"Desk {'Helpline' if i < 20 else 'report'} at help@q.example") for i in range(40)]
+    rows += [(100 + i, "Desk report at") for i in range(400)] + [(500, "Desk Helpline at a@b.example")]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in found.collect() if "Helpline" in [s.value for s in r.terms]} == set(range(20))
+
+
+def test_texts_without_personal_data_are_not_shuffled(spark):
+    docs = spark.createDataFrame([(1, "write to q@q.example")] + [(10 + i, "the report of today") for i in range(40)], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        plan = personal_data.find_personal_data(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffled = [part.partition("Scan ") for part in plan.split("Exchange hashpartitioning")[1:]]
+    with_text = [steps for steps, _, scan in shuffled if "text#" in scan.split("]")[0]]
+    assert with_text and all(re.search(r"Filter .*size\(spans#\d+, \w+\) > 0", steps) for steps in with_text)
+
+
 def test_sanitized_text_keeps_what_lies_between_spans(spark):
     text = "a@b.example, 10.0.0.7 " * 200 + "end"
     clean = personal_data.sanitize(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().text
