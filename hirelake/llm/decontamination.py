op7_decontamination: search short documents together

Symptom: Looking for benchmark items in 0.51 GB of documents took 441 CPU seconds a GB, 422 of them in Python.
Evidence: Nearly all of it fell to the stage that hashes windows of words. It started dozens of array operations for every document, each over a few hundred words, so starting them cost more than the hashing.
Fix: Documents are searched in groups of about 60,000 characters with one set of array operations. Windows that would reach from one document into the next are left out.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 491 -> 394 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 34 -> 26 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3415 -> 2450 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 79 -> 56 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 340 -> 224 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,8 @@ STOP, NUMBER, UNIT, NAME, PLAIN = range(5)
 PLACEHOLDERS = np.array([0, 3, 5, 7, 0])
 # Words that one worker remembers; most others are too rare to be worth their memory and are hashed each time.
 REMEMBERED = 50_000
+# Characters of the documents that are searched together, so that short ones do not each pay for starting every array operation.
+TOGETHER = 60_000
 
 
 class _Codes(dict):
@@ -69,88 +71,98 @@ class _Codes(dict):
 _CODES = _Codes()
 
 
-def template(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[str]]:
-    """A text's words and its template: a code per word, the placeholder each may have, whether it is replaced, its place, and all tokens.
+def template(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[str]]:
+    """The texts' words and templates: a code per word, the placeholder each may have, whether it is replaced, its place, its text's number, and all tokens.
 
     Replaced are numbers, units after a number, and capitalised words.  One that
     starts a sentence may be a name or not, so whether it is replaced is left
     open; the fourth array tells where.  Words are compared without regard to case.
     """
-    tokens = _TOKEN.findall(text)
+    tokens: list[str] = []
+    ends = [0]
+    for text in texts:
+        tokens += _TOKEN.findall(text)
+        tokens.append("\n")  # the next text starts a sentence
+        ends.append(len(tokens))
     codes = np.fromiter(map(_CODES.__getitem__, tokens), dtype=np.int64, count=len(tokens))
     kinds = codes & 7
-    before = np.concatenate(([STOP], kinds[:-1])) if len(kinds) else kinds
+    before = np.concatenate(([STOP], kinds[:-1]))
     replaced = (kinds == NUMBER) | ((kinds == UNIT) & (before == NUMBER)) | ((kinds == NAME) & (before != STOP))
     maybe = (kinds == NAME) & (before == STOP)
-    plain = codes >> 3
     words = np.flatnonzero(kinds != STOP)
-    return plain[words], PLACEHOLDERS[kinds[words]], replaced[words], maybe[words], words, tokens
+    source = np.repeat(np.arange(len(ends) - 1, dtype=np.int32), np.diff(ends))
+    return codes[words] >> 3, PLACEHOLDERS[kinds[words]], replaced[words], maybe[words], words, source[words], tokens
 
 
-def _hashes(codes: np.ndarray, size: int) -> list[np.ndarray]:
-    """Hashes of every run of one code, of two codes and so on up to ``size``."""
-    runs, hashes = [], np.zeros(len(codes) + 1, dtype=np.uint64)
-    for i in range(min(size, len(codes))):
-        hashes = (hashes[:-1] ^ codes[i:].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-        hashes ^= hashes >> np.uint64(29)
-        runs.append(hashes.view(np.int64))
-    return runs
-
-
-def _hash_at(codes: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
-    """Hashes of the runs of ``size`` codes that start at the given places."""
-    hashes = np.zeros(len(at), dtype=np.uint64)
+def _hashes(codes: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of every run of ``size`` codes."""
+    n = max(len(codes) - size + 1, 0)
+    codes, hashes = codes.view(np.uint64), np.zeros(n, dtype=np.uint64)
     for i in range(size):
-        hashes = (hashes ^ codes[at + i].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= codes[i:i + n]
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> np.uint64(29)
     return hashes.view(np.int64)
 
 
-def windows(text: str, size: int = WINDOW, passes=None, lengths: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray, list[list[str]], int, int]:
+def windows(*texts: str, size: int = WINDOW, passes=None,
+            lengths: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[list[str]], int, int]:
     """Windows of a text's template that have enough plain words, and windows of its words as they are.
 
-    Gives positions, hashes and replaced values, the number of windows to judge
-    an item by, and their length.  With ``passes``, the text is searched: all
-    windows whose hash passes are given, and the first of equal runs of each of
-    the shorter ``lengths``.  Without, it is an item: one whose template has no
-    window with enough plain words is judged by its words as they are, and one
-    shorter than a window by all its words at once.  Windows with a capitalised
-    word that starts a sentence are hashed both ways, with it and with a placeholder.
+    Gives numbers of texts, positions, hashes and replaced values, the number of
+    windows to judge an item by, and their length.  With ``passes``, the texts are
+    searched, all in the same array operations: all windows whose hash passes are
+    given, and the first of a text's equal runs of each of the shorter ``lengths``.
+    Without, the one text is an item: one whose template has no window with enough
+    plain words is judged by its words as they are, and one shorter than a window
+    by all its words at once.  Windows with a capitalised word that starts a
+    sentence are hashed both ways, with it and with a placeholder.
     """
-    words, placeholders, replaced, maybe, places, tokens = template(text)
-    runs = _hashes(words, size)
+    words, placeholders, replaced, maybe, places, source, tokens = template(texts)
+    length = min(size, len(words))
     n = len(words) - size + 1
     found, slots, judged = [], [], 1
     if n > 0:
         most = size - min(LEAST_WORDS, size)
-        changed, open_ = (sum(which[i:i + n].astype(np.int64) for i in range(size)) for which in (replaced, maybe))
-        usable, both_ways = changed <= most, (open_ > 0) & (changed + open_ <= most)
+        changed, open_ = (sum(which[i:i + n].astype(np.int32) for i in range(size)) for which in (replaced, maybe))
+        within = source[:n] == source[size - 1:]  # no window reaches into the next text
+        usable, both_ways = within & (changed <= most), within & (open_ > 0) & (changed + open_ <= most)
         if not passes:  # an item is judged by the windows that stay comparable when all its names change
-            judged_by = next(w for w in (changed + open_ <= most, usable, np.ones(n, dtype=bool)) if w.any())
+            judged_by = next(w for w in (changed + open_ <= most, usable, within) if w.any())
             usable &= judged_by
         # Where nothing is replaced, the hash is that of the words as they are.
         for gone, where in ((replaced, usable & (changed > 0)), (replaced | maybe, both_ways)):
-            at, codes = np.flatnonzero(where), np.where(gone, placeholders, words)
-            hashes = _hash_at(codes, at, size)
-            if passes:
-                kept = passes(hashes).astype(bool)
-                at, hashes = at[kept], hashes[kept]
-            found.append((at, hashes))
+            hashes = _hashes(np.where(gone, placeholders, words), size)
+            at = np.flatnonzero(where & passes(hashes) if passes else where)
+            found.append((at, hashes[at]))
             slots += [[tokens[place].casefold() for place in places[p:p + size][gone[p:p + size]]] for p in at.tolist()]
-        as_is = np.flatnonzero(passes(runs[-1]) if passes else judged_by)
-        found.append((as_is, runs[-1][as_is]))
+        hashes = _hashes(words, size)
+        as_is = np.flatnonzero(within & passes(hashes) if passes else judged_by)
+        found.append((as_is, hashes[as_is]))
         judged = len(as_is)
-    elif runs and not passes:
-        found.append((np.zeros(1, np.int64), runs[-1]))
-    for length in lengths:
-        if length <= len(runs):
-            as_is = np.flatnonzero(passes(runs[length - 1]))
-            hashes, first = np.unique(runs[length - 1][as_is], return_index=True)
-            found.append((as_is[first], hashes))
+    elif length and not passes:
+        found.append((np.zeros(1, np.int64), _hashes(words, length)))
+    for run in lengths:
+        hashes = _hashes(words, run)
+        as_is = np.flatnonzero(passes(hashes) & (source[:len(hashes)] == source[run - 1:]))
+        as_is = as_is[np.lexsort((hashes[as_is], source[as_is]))]
+        first = (np.diff(source[as_is], prepend=-1) != 0) | (np.diff(hashes[as_is], prepend=0) != 0)
+        found.append((as_is[first], hashes[as_is[first]]))
     if not found:
-        return np.empty(0, np.int64), np.empty(0, np.int64), [], 0, 0
+        return np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64), [], 0, 0
     at, hashes = map(np.concatenate, zip(*found))
-    return at, hashes, slots + [[]] * (len(at) - len(slots)), judged, len(runs)
+    return source[at], at - np.searchsorted(source, source[at]), hashes, slots + [[]] * (len(at) - len(slots)), judged, length
+
+
+def _together(texts: pa.Array, characters: int) -> Iterator[tuple[int, list[str]]]:
+    """The texts in order, as many at a time as it takes to have so many characters, each time with the number of the first."""
+    group, size = [], 0
+    for row, text in enumerate(texts, 1):
+        group.append(text.as_py())
+        size += len(group[-1])
+        if size >= characters or row == len(texts):
+            yield row - len(group), group
+            group, size = [], 0
 
 
 def _window_rows(rows: DataFrame, size: int, passes=None, lengths: tuple[int, ...] = ()) -> DataFrame:
@@ -162,10 +174,10 @@ def _window_rows(rows: DataFrame, size: int, passes=None, lengths: tuple[int, ..
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             source, at, hashes, slots, total, length = [], [], [], [], [], []
-            for row, text in enumerate(batch.column("text")):
-                own_at, own_hashes, own_slots, own_total, own_length = windows(text.as_py(), size, passes, lengths)
+            for row, texts in _together(batch.column("text"), TOGETHER if passes else 0):
+                own_source, own_at, own_hashes, own_slots, own_total, own_length = windows(*texts, size=size, passes=passes, lengths=lengths)
                 if len(own_at):
-                    source += [row] * len(own_at)
+                    source.append(own_source + row)
                     at.append(own_at)
                     hashes.append(own_hashes)
                     slots += own_slots
@@ -173,7 +185,7 @@ def _window_rows(rows: DataFrame, size: int, passes=None, lengths: tuple[int, ..
                     length += [own_length] * len(own_at)
             if source:
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("key").take(pa.array(source, pa.int64())), pa.array(np.concatenate(at), pa.int32()),
+                    [batch.column("key").take(pa.array(np.concatenate(source))), pa.array(np.concatenate(at), pa.int32()),
                      pa.array(np.concatenate(hashes), pa.int64()), pa.array(slots, pa.list_(pa.string())), pa.array(total, pa.int32()),
                      pa.array(length, pa.int32())],
                     schema.names)

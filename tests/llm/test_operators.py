@@ -195,6 +195,34 @@ def test_short_and_number_heavy_items(spark):
     assert sorted((r.doc_id, r.item_id, r.similarity, r.changed) for r in found.collect()) == [(i, i, 1.0, False) for i in (1, 2, 3)]
 
 
+def test_short_texts_share_array_operations():
+    item = "A farmer named Ben has 12 apples and sells 5 apples to Ann each day for 3 dollars"
+    texts = [item, "", "Sells apples. Tom sells apples", item.replace("12", "40"), "the", "Ann"] * 50
+    calls = []
+
+    def passes(hashes):
+        calls.append(len(hashes))
+        return hashes % 3 > 0
+
+    def found(*texts):
+        source, at, hashes, slots, _, _ = decontamination.windows(*texts, passes=passes, lengths=(1, 2))
+        return sorted(zip(source.tolist(), at.tolist(), hashes.tolist(), slots))
+
+    together = found(*texts)
+    assert len(calls) == 5
+    assert together == [(i, *window) for i, text in enumerate(texts) for _, *window in found(text)]
+
+
+def test_leaks_among_neighbours_repeated_ids_and_empty_rows(spark):
+    item = "Der Bauer gibt dem Nachbarn heute auf der Wiese einen Sack Weizen und holt dann am Abend das Mehl für Brot ab"
+    half = len(item) // 2
+    rows = [(1, item[:half]), (2, item[half:]), (3, None), (4, ""), (5, item), (5, item), (6, "Entropy"), (7, "Define"), (8, "entropy"),
+            (9, item[:half]), (9, item[half - 25:]), (None, item), (None, None), (10, "define entropy")]
+    items = spark.createDataFrame([(1, item), (2, "Define entropy"), (None, None)], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(5, 1), (9, 1), (None, 1), (10, 2)} and len(found) == 4
+
+
 def test_rare_words_take_no_lasting_memory():
     tracemalloc.start()
     for start in range(0, 200_000, 20_000):
